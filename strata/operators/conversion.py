@@ -63,12 +63,12 @@ def conversion_model_reciprocal(sessions: DataFrame) -> DataFrame:
         "total", F.col("converted").alias("n1"), (F.col("sessions") - F.col("converted")).alias("n0")
     )
     everything = Window.partitionBy()
-    c = c.select("*", F.sum("n1").over(everything).alias("N1"), F.sum("n0").over(everything).alias("N0"))
-    a = F.col("n0").cast("double") * F.col("N0")
-    b = F.col("n1").cast("double") * F.col("N1")
+    c = c.select("*", F.sum("n1").over(everything).alias("all1"), F.sum("n0").over(everything).alias("all0"))
+    a = F.col("n0").cast("double") * F.col("all0")
+    b = F.col("n1").cast("double") * F.col("all1")
     return c.where(F.col("n1") > 0).select(
         "total",
-        F.when((F.col("n0") == 0) | (F.col("N0") == 0) | (F.col("N1") == 0), F.lit(None))
+        F.when((F.col("n0") == 0) | (F.col("all0") == 0) | (F.col("all1") == 0), F.lit(None))
         .otherwise(a / (a + b))
         .cast("double")
         .alias("probability"),

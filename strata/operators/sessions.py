@@ -72,10 +72,10 @@ def goals_from_table(goals: DataFrame, max_goals: int = 10_000) -> list[Goal]:
     Goals are configuration (a handful of named funnels), so their size is
     checked before they are turned into literals of the plan.
     """
-    n = goals.count()
-    if n > max_goals:
-        raise ValueError(f"{n} goals exceed the limit of {max_goals}")
-    return [(r["goal"], list(r["steps"] or [])) for r in goals.select("goal", "steps").collect()]
+    rows = goals.select("goal", "steps").limit(max_goals + 1).collect()
+    if len(rows) > max_goals:
+        raise ValueError(f"more than {max_goals} goals")
+    return [(r["goal"], list(r["steps"] or [])) for r in rows]
 
 
 def _step_matches(goals: Sequence[Goal]) -> Column:
@@ -92,9 +92,11 @@ def matched_steps(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence[str
     """Greedy in-order funnel walk: ``(sessionid, goal, matched)`` for sessions with a match.
 
     Step ``j`` is matched by the first hit after the hit that matched step
-    ``j - 1`` whose URL starts with the step.  Round ``j`` joins the hits that
-    match step ``j`` to the positions of round ``j - 1`` and keeps the minimum
-    later hit, so each round is one join and one partially aggregated ``min``.
+    ``j - 1`` whose URL starts with the step.  The walk state of every
+    (session, goal) that matched step 1 is carried through one round per
+    further step: a left join to the hits matching that step, later than the
+    state's position, and a ``min`` over them.  The plan is a linear chain of
+    ``steps`` join + aggregate pairs; no session is collected into an array.
     Sessions without any matched step give no row.
     """
     goals = [(g, list(s)) for g, s in goals if len(s) > 0]
@@ -105,25 +107,32 @@ def matched_steps(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence[str
         hits.select("sessionid", hit_key(tiebreak).alias("key"), F.explode(_step_matches(goals)).alias("m"))
         .select("sessionid", F.col("m.goal").alias("goal"), F.col("m.step").alias("step"), "key")
     )
-    rounds = []
-    pos = (
-        cand.where(F.col("step") == 1).groupBy("sessionid", "goal").agg(F.min("key").alias("pos"))
+    state = (
+        cand.where(F.col("step") == 1)
+        .groupBy("sessionid", "goal")
+        .agg(F.min("key").alias("pos"))
+        .withColumn("matched", F.lit(1))
     )
-    rounds.append(pos.select("sessionid", "goal", F.lit(1).alias("matched")))
     for j in range(2, depth + 1):
-        nxt = (
-            cand.where(F.col("step") == j)
-            .join(pos, ["sessionid", "goal"])
-            .where(F.col("key") > F.col("pos"))
-            .groupBy("sessionid", "goal")
-            .agg(F.min("key").alias("pos"))
+        c = cand.where(F.col("step") == j).select(
+            F.col("sessionid").alias("c_sid"), F.col("goal").alias("c_goal"), F.col("key").alias("c_key")
         )
-        rounds.append(nxt.select("sessionid", "goal", F.lit(j).alias("matched")))
-        pos = nxt
-    out = rounds[0]
-    for r in rounds[1:]:
-        out = out.unionByName(r)
-    return out.groupBy("sessionid", "goal").agg(F.max("matched").alias("matched"))
+        cond = (
+            (F.col("sessionid") == F.col("c_sid"))
+            & (F.col("goal") == F.col("c_goal"))
+            & (F.col("matched") == j - 1)
+            & (F.col("c_key") > F.col("pos"))
+        )
+        nxt = state.join(c, cond, "left").groupBy("sessionid", "goal", "pos", "matched").agg(
+            F.min("c_key").alias("npos")
+        )
+        state = nxt.select(
+            "sessionid",
+            "goal",
+            F.coalesce(F.col("npos"), F.col("pos")).alias("pos"),
+            F.when(F.col("npos").isNotNull(), F.lit(j)).otherwise(F.col("matched")).alias("matched"),
+        )
+    return state.select("sessionid", "goal", F.col("matched").cast("int").alias("matched"))
 
 
 def _status(matched: Column, nsteps: Column) -> Column:
