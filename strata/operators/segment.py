@@ -1,11 +1,16 @@
 """K-means segmentation of documents on named numeric fields.
 
-Fitting uses Spark ML's ``KMeans`` (k-means|| initialisation) from several
-seeds and keeps the lowest cost.  The winner is then polished with Lloyd
-steps written as DataFrame aggregations until every point's nearest centre is
-the mean of its own cluster, so labels and centres agree exactly.  Labels are
-renumbered by centre in ascending order of the fields, and ties in distance go
-to the lower label.  Only the ``k`` centres ever reach the driver.
+Several restarts run side by side: every pass over the points serves all of
+them.  Seeding is k-means++ (each new centre is drawn with probability
+proportional to the squared distance to the nearest chosen one, as a
+weighted sample ``max_by(point, ln(u) / D^2)``), and each Lloyd step assigns
+every point to its nearest centre in every restart and averages per
+(restart, label) in one partially aggregated ``groupBy``.  A restart stops
+when its centres no longer move, i.e. every point's nearest centre is the mean
+of its own cluster.  The restart with the lowest total squared distance wins;
+its labels are renumbered by centre in ascending order of the fields, and ties
+in distance go to the lower label.  Only ``restarts * k`` centres ever reach
+the driver.
 """
 
 from __future__ import annotations
@@ -13,8 +18,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,65 +35,127 @@ def assemble_features(docs: DataFrame, fields: Sequence[str], key: str = "id") -
     )
 
 
+def _lit_centres(centres: Sequence[Sequence[float]]) -> Column:
+    """Centres as one constant ``array<array<double>>``."""
+    return F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
+
+
+def _distances(centres: Column) -> Column:
+    """Squared distances of the point to each centre (same order as ``centres``)."""
+    return F.transform(
+        centres,
+        lambda c: F.aggregate(
+            F.zip_with(F.col("features"), c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
+        ),
+    )
+
+
+def _nearest_of(centres: Column) -> Column:
+    """Label of the nearest centre, ties to the lower label."""
+    d = _distances(centres)
+    return F.array_min(F.transform(d, lambda x, j: F.struct(x.alias("d"), j.alias("label"))))["label"]
+
+
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    """Label of the nearest centre (squared Euclidean), ties to the lower label."""
-    cands = []
-    for j, c in enumerate(centres):
-        d = None
-        for i, ci in enumerate(c):
-            term = (F.col("features")[i] - F.lit(float(ci))) ** 2
-            d = term if d is None else d + term
-        cands.append(F.struct(d.alias("d"), F.lit(j).alias("label")))
-    return (F.least(*cands) if len(cands) > 1 else cands[0])["label"]
+    return _nearest_of(_lit_centres(centres))
+
+
+def _min_dist(centres: Column) -> Column:
+    return F.array_min(_distances(centres))
+
+
+def _uniform(seed: int, restart: int, step: int) -> Column:
+    """A uniform draw in (0, 1) per point, from a hash of the point: independent of partitioning."""
+    h = F.pmod(F.xxhash64(F.lit(seed), F.lit(restart), F.lit(step), F.col("features")), F.lit(1 << 53))
+    return (h.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
+
+
+def _seed_centres(points: DataFrame, k: int, restarts: int, seed: int) -> list[list[list[float]]]:
+    """k-means++ seeding for all restarts; one pass over the points per centre."""
+    first = points.agg(
+        *[F.max_by("features", _uniform(seed, r, 0)).alias(f"r{r}") for r in range(restarts)]
+    ).collect()[0]
+    centres = [[list(first[f"r{r}"])] for r in range(restarts)]
+    for j in range(1, k):
+        chosen = F.array(*[_lit_centres(centres[r]) for r in range(restarts)])
+        staged = points.select("features", F.transform(chosen, _min_dist).alias("d2"))
+        picks = []
+        for r in range(restarts):
+            d2 = F.col("d2")[r]
+            picks.append(F.max_by("features", F.when(d2 > 0, F.log(_uniform(seed, r, j)) / d2)).alias(f"r{r}"))
+        row = staged.agg(*picks).collect()[0]
+        for r in range(restarts):
+            nxt = row[f"r{r}"]
+            # every point coincides with a chosen centre: reuse one, the cluster stays empty
+            centres[r].append(list(nxt) if nxt is not None else list(centres[r][0]))
+    return centres
+
+
+def _settled(old: Sequence[Sequence[float]], new: Sequence[Sequence[float]], tol: float = 1e-9) -> bool:
+    """Centres moved by no more than rounding noise (sums are re-associated across partitions)."""
+    return all(abs(a - b) <= tol * max(1.0, abs(a)) for co, cn in zip(old, new) for a, b in zip(co, cn))
+
 
+def _costs(pts: DataFrame, centres: dict[int, list[list[float]]]) -> dict[int, float]:
+    runs = sorted(centres)
+    grid = F.array(*[_lit_centres(centres[r]) for r in runs])
+    row = pts.select(F.transform(grid, _min_dist).alias("m")).agg(
+        *[F.sum(F.col("m")[i]).alias(f"r{i}") for i in range(len(runs))]
+    ).collect()[0]
+    return {r: float(row[f"r{i}"] or 0.0) for i, r in enumerate(runs)}
 
-def _sorted(centres: Sequence[Sequence[float]]) -> list[list[float]]:
-    return sorted([list(map(float, c)) for c in centres])
 
+def fit_centres(points: DataFrame, k: int, max_iter: int = 100, restarts: int = 10,
+                seed: int = 1, trial_iter: int = 10, finalists: int = 3) -> tuple[list[list[float]], float]:
+    """Sorted centres and total squared distance of the best restart (``points.features``).
 
-def fit_centres(points: DataFrame, k: int, max_iter: int = 100, seeds: Sequence[int] = (1, 2, 3, 4),
-                polish_iter: int = 50) -> tuple[list[list[float]], float]:
-    """Centres (sorted) and cost of the best seeded k-means fit, polished to a fixed point."""
-    vec = points.select(array_to_vector("features").alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
+    All restarts run ``trial_iter`` Lloyd steps; the ``finalists`` with the
+    lowest cost at that point (Lloyd's cost never rises) continue to
+    convergence.
+    """
+    pts = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        best = None
-        for s in seeds:
-            model = KMeans(k=k, maxIter=max_iter, seed=s, featuresCol="v").fit(vec)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[1]:
-                best = ([list(c) for c in model.clusterCenters()], cost)
+        centres = _seed_centres(pts, k, restarts, seed)
+        dims = len(centres[0][0])
+        active = set(range(restarts))
+        dropped: set[int] = set()
+        for step in range(max_iter):
+            if step == trial_iter and len(active) > finalists:
+                trial = _costs(pts, {r: centres[r] for r in range(restarts)})
+                keep = sorted(range(restarts), key=lambda r: (trial[r], r))[:finalists]
+                active &= set(keep)
+                dropped = set(range(restarts)) - set(keep)
+            if not active:
+                break
+            runs = sorted(active)
+            grid = F.array(*[_lit_centres(centres[r]) for r in runs])
+            labelled = pts.select("features", F.posexplode(F.transform(grid, _nearest_of)).alias("i", "label"))
+            rows = (
+                labelled.groupBy("i", "label")
+                .agg(*[F.avg(F.col("features")[d]).alias(f"c{d}") for d in range(dims)])
+                .collect()
+            )
+            new = {r: [list(c) for c in centres[r]] for r in runs}
+            for row in rows:
+                new[runs[row["i"]]][row["label"]] = [row[f"c{d}"] for d in range(dims)]
+            for r in runs:
+                if _settled(centres[r], new[r]):
+                    active.discard(r)
+                centres[r] = new[r]
+        contenders = [r for r in range(restarts) if r not in dropped]
+        costs = _costs(pts, {r: centres[r] for r in contenders})
     finally:
-        vec.unpersist()
-    centres = _sorted(best[0])
-    dims = len(centres[0])
-    for _ in range(polish_iter):
-        rows = (
-            points.select(_nearest(centres).alias("label"), "features")
-            .groupBy("label")
-            .agg(*[F.avg(F.col("features")[i]).alias(f"c{i}") for i in range(dims)])
-            .collect()
-        )
-        new = [list(c) for c in centres]
-        for r in rows:
-            new[r["label"]] = [r[f"c{i}"] for i in range(dims)]
-        new = _sorted(new)
-        if new == centres:
-            break
-        centres = new
-    cost_row = points.select(
-        F.sum(F.least(*[
-            sum(((F.col("features")[i] - F.lit(c[i])) ** 2 for i in range(dims)), F.lit(0.0)) for c in centres
-        ]) if len(centres) > 1 else sum(((F.col("features")[i] - F.lit(centres[0][i])) ** 2 for i in range(dims)), F.lit(0.0))).alias("cost")
-    ).collect()
-    return centres, float(cost_row[0]["cost"] or 0.0)
+        pts.unpersist()
+    best = min(contenders, key=lambda r: (costs[r], r))
+    return sorted(centres[best]), costs[best]
 
 
 def cluster_documents(docs: DataFrame, fields: Sequence[str], k: int, max_iter: int = 100, key: str = "id",
-                      seeds: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
+                      restarts: int = 10, seed: int = 1) -> DataFrame:
     """``key``, ``features`` and ``cluster`` (NULL for incomplete documents)."""
     feats = assemble_features(docs, fields, key)
     complete = feats.where(F.col("features").isNotNull())
-    centres, _ = fit_centres(complete, k, max_iter, seeds)
+    centres, _ = fit_centres(complete, k, max_iter, restarts, seed)
     return feats.select(
         key, "features", F.when(F.col("features").isNotNull(), _nearest(centres)).cast("int").alias("cluster")
     )

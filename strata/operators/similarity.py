@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.context import checkpoint_root
+
 
 def item_support(ratings: DataFrame) -> DataFrame:
     """Each rating with ``support`` = number of ratings of its item."""
@@ -27,35 +29,63 @@ def item_support(ratings: DataFrame) -> DataFrame:
     return ratings.join(counts, "item").select("user", "item", "rating", "support")
 
 
-def corated_pairs(ratings: DataFrame, chunk: int = 2000) -> DataFrame:
-    """Per user, every item pair with ``item1 < item2``: ``user, item1, item2, rating1, rating2``.
+def item_dictionary(ratings: DataFrame) -> DataFrame:
+    """``item, iid, support``: a long id per item that follows the items' string order.
 
-    Requires one rating per (user, item).
+    Ids come from ``monotonically_increasing_id`` over the range-sorted items,
+    so they increase with the string order, and the table is checkpointed so
+    every use sees the same ids.  Pairing and aggregating on fixed-width ids
+    keeps the quadratic stage's rows small.
     """
-    r = ratings.select("user", "item", "rating")
+    checkpoint_root(ratings.sparkSession)
+    return (
+        ratings.groupBy("item")
+        .agg(F.count(F.lit(1)).alias("support"))
+        .orderBy("item")
+        .select("item", F.monotonically_increasing_id().alias("iid"), "support")
+        .checkpoint()
+    )
+
+
+def _encoded_pairs(ratings: DataFrame, dictionary: DataFrame, chunk: int) -> DataFrame:
+    """``user, i1, i2, rating1, rating2`` over item ids with ``i1 < i2``."""
+    r = ratings.select("user", "item", "rating").join(dictionary.select("item", "iid"), "item").select(
+        "user", "iid", "rating"
+    )
     per_user = r.groupBy("user").agg(F.count(F.lit(1)).alias("m"))
     buckets = F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(chunk))).cast("int")
     r = r.join(per_user.select("user", buckets.alias("nb")), "user")
     left = r.select(
-        "user", F.col("item").alias("item1"), F.col("rating").alias("rating1"),
-        F.pmod(F.xxhash64("item"), F.col("nb")).cast("int").alias("b"),
+        "user", F.col("iid").alias("i1"), F.col("rating").alias("rating1"),
+        F.pmod(F.xxhash64("iid"), F.col("nb")).cast("int").alias("b"),
     )
     right = r.select(
-        "user", F.col("item").alias("item2"), F.col("rating").alias("rating2"),
+        "user", F.col("iid").alias("i2"), F.col("rating").alias("rating2"),
         F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("b"),
     )
-    return (
-        left.join(right, ["user", "b"])
-        .where(F.col("item1") < F.col("item2"))
-        .select("user", "item1", "item2", "rating1", "rating2")
+    return left.join(right, ["user", "b"]).where(F.col("i1") < F.col("i2")).select(
+        "user", "i1", "i2", "rating1", "rating2"
     )
 
 
+def corated_pairs(ratings: DataFrame, chunk: int = 2000) -> DataFrame:
+    """Per user, every item pair with ``item1 < item2``: ``user, item1, item2, rating1, rating2``.
+
+    Requires one rating per (user, item).
+    """
+    d = item_dictionary(ratings)
+    pairs = _encoded_pairs(ratings, d, chunk)
+    n1 = d.select(F.col("iid").alias("i1"), F.col("item").alias("item1"))
+    n2 = d.select(F.col("iid").alias("i2"), F.col("item").alias("item2"))
+    return pairs.join(n1, "i1").join(n2, "i2").select("user", "item1", "item2", "rating1", "rating2")
+
+
 def pair_statistics(ratings: DataFrame, chunk: int = 2000) -> DataFrame:
     """Sufficient statistics per co-rated pair, plus both item supports."""
-    pairs = corated_pairs(ratings, chunk)
+    d = item_dictionary(ratings)
+    pairs = _encoded_pairs(ratings, d, chunk)
     x, y = F.col("rating1").cast("bigint"), F.col("rating2").cast("bigint")
-    stats = pairs.groupBy("item1", "item2").agg(
+    stats = pairs.groupBy("i1", "i2").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(x * y).alias("sum_xy"),
         F.sum(x).alias("sum_x"),
@@ -63,10 +93,9 @@ def pair_statistics(ratings: DataFrame, chunk: int = 2000) -> DataFrame:
         F.sum(x * x).alias("sum_xx"),
         F.sum(y * y).alias("sum_yy"),
     )
-    supports = ratings.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
-    s1 = supports.select(F.col("item").alias("item1"), F.col("support").alias("support1"))
-    s2 = supports.select(F.col("item").alias("item2"), F.col("support").alias("support2"))
-    return stats.join(s1, "item1").join(s2, "item2").select(
+    s1 = d.select(F.col("iid").alias("i1"), F.col("item").alias("item1"), F.col("support").alias("support1"))
+    s2 = d.select(F.col("iid").alias("i2"), F.col("item").alias("item2"), F.col("support").alias("support2"))
+    return stats.join(s1, "i1").join(s2, "i2").select(
         "item1", "item2", "n", "sum_xy", "sum_x", "sum_y", "sum_xx", "sum_yy", "support1", "support2"
     )
 
