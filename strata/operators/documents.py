@@ -24,9 +24,9 @@ from strata.functions.json import (
 from strata.functions.text import parse_decimal, parse_integer
 
 
-def distinct_documents(collection: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per document id; repeated deliveries are identical rows."""
-    return collection.dropDuplicates([key])
+def distinct_documents(collection: DataFrame, key: str = "doc_id", source: str = "source") -> DataFrame:
+    """One row per document id; repeated deliveries are identical rows, removed by ``distinct``."""
+    return collection.select(key, source).distinct()
 
 
 def parse_documents(collection: DataFrame, key: str = "doc_id", source: str = "source") -> DataFrame:

@@ -16,12 +16,15 @@ from strata.functions.text import split_tokens
 def transactions(baskets: DataFrame) -> DataFrame:
     """One row per distinct transaction with a customer: ``txn_id, user, items, created``.
 
+    Re-delivered transactions are identical rows and are removed by ``distinct``.
+
     ``items`` are the line's tokens (split on runs of spaces and tabs, empty
     tokens dropped, case kept) in line order, repeats included.
     """
     return (
         baskets.where(F.col("user").isNotNull())
-        .dropDuplicates(["txn_id"])
+        .select("txn_id", "user", "line", "created")
+        .distinct()
         .select("txn_id", "user", split_tokens(F.col("line")).alias("items"), "created")
     )
 
@@ -32,7 +35,7 @@ def clean_baskets(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
     Normalised: one row per transaction and distinct item with its quantity.
     Quarantine: transactions without customer or without any item, with a reason.
     """
-    t = baskets.dropDuplicates(["txn_id"]).select(
+    t = baskets.select("txn_id", "user", "line", "created").distinct().select(
         "txn_id", "user", "line", split_tokens(F.col("line")).alias("items"), "created"
     )
     reason = F.when(F.col("user").isNull(), F.lit("missing customer")).when(

@@ -24,14 +24,19 @@ from pyspark.sql import functions as F
 from strata.functions.text import parse_decimal
 
 
-def assemble_features(docs: DataFrame, fields: Sequence[str], key: str = "id") -> DataFrame:
-    """``key`` and ``features`` (doubles in the requested order, unscaled; NULL if any is missing)."""
+def assemble_features(docs: DataFrame, fields: Sequence[str], key: str = "id", keep_fields: bool = False) -> DataFrame:
+    """``key`` and ``features`` (doubles in the requested order, unscaled; NULL if any is missing).
+
+    Repeated documents are identical rows and are removed by ``distinct``.
+    With ``keep_fields`` each field's own reading (NULL if unreadable) is kept too.
+    """
     vals = [parse_decimal(F.col(f)) for f in fields]
     complete = F.lit(True)
     for v in vals:
         complete = complete & v.isNotNull()
-    return docs.dropDuplicates([key]).select(
-        F.col(key).alias(key), F.when(complete, F.array(*vals)).alias("features")
+    kept = [v.alias(f) for f, v in zip(fields, vals)] if keep_fields else []
+    return docs.select(key, *fields).distinct().select(
+        F.col(key).alias(key), *kept, F.when(complete, F.array(*vals)).alias("features")
     )
 
 
@@ -151,11 +156,12 @@ def fit_centres(points: DataFrame, k: int, max_iter: int = 100, restarts: int =
 
 
 def cluster_documents(docs: DataFrame, fields: Sequence[str], k: int, max_iter: int = 100, key: str = "id",
-                      restarts: int = 10, seed: int = 1) -> DataFrame:
+                      restarts: int = 10, seed: int = 1, keep_fields: bool = False) -> DataFrame:
     """``key``, ``features`` and ``cluster`` (NULL for incomplete documents)."""
-    feats = assemble_features(docs, fields, key)
+    feats = assemble_features(docs, fields, key, keep_fields)
     complete = feats.where(F.col("features").isNotNull())
     centres, _ = fit_centres(complete, k, max_iter, restarts, seed)
+    kept = list(fields) if keep_fields else []
     return feats.select(
-        key, "features", F.when(F.col("features").isNotNull(), _nearest(centres)).cast("int").alias("cluster")
+        key, *kept, "features", F.when(F.col("features").isNotNull(), _nearest(centres)).cast("int").alias("cluster")
     )

@@ -37,15 +37,17 @@ def hit_key(tiebreak: Sequence[str] = TIEBREAK) -> Column:
 def prepare_hits(pageviews: DataFrame, id_col: str = "hit_id", ts_col: str = "timestamp") -> DataFrame:
     """One row per distinct hit id with a readable time ``t``.
 
-    Re-delivered hits are identical rows, so de-duplicating on the id is
-    enough.  Hits whose time is not an integer (after trimming) are dropped.
+    Re-delivered hits are identical rows, so a row-level ``distinct`` (a hash
+    aggregate, no sort) removes them.  Hits whose time is not an integer
+    (after trimming) are dropped.
     """
     return (
         pageviews.select(
-            id_col, "sessionid", "userid", "pageurl", "referrer", parse_integer(F.col(ts_col)).alias("t")
+            F.col(id_col).alias("hit_id"), "sessionid", "userid", "pageurl", "referrer",
+            parse_integer(F.col(ts_col)).alias("t"),
         )
         .where(F.col("t").isNotNull())
-        .dropDuplicates([id_col])
+        .distinct()
     )
 
 

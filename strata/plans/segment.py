@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators import segment as seg
 from strata.sources.tables import read_table
@@ -22,7 +21,5 @@ def cluster_documents(spark: SparkSession, base: str, fields=("lat", "lon", "acc
 
 
 def location_segmentation(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    out = seg.cluster_documents(_geo(spark, base), ["lat", "lon"], k)
-    geo = seg.assemble_features(_geo(spark, base), ["lat"]).select("id", F.col("features")[0].alias("lat"))
-    lon = seg.assemble_features(_geo(spark, base), ["lon"]).select("id", F.col("features")[0].alias("lon"))
-    return out.select("id", "cluster").join(geo, "id").join(lon, "id").select("id", "lat", "lon", "cluster")
+    out = seg.cluster_documents(_geo(spark, base), ["lat", "lon"], k, keep_fields=True)
+    return out.select("id", "lat", "lon", "cluster")

@@ -20,6 +20,10 @@ PAGEVIEW_SPEC = [
     ("referrer", "referrer", "string"),
 ]
 
+# Re-delivered page views, baskets and documents are identical rows, so the jobs
+# de-duplicate them with a row-level distinct (hash aggregate) rather than a
+# keyed dropDuplicates (sort aggregate).
+
 CHECKOUT = "checkout"
 
 
@@ -33,7 +37,7 @@ def _goals(spark: SparkSession, base: str) -> list[ses.Goal]:
 
 def extract_fields(spark: SparkSession, base: str) -> DataFrame:
     """Six typed page-view columns per distinct hit, by :data:`PAGEVIEW_SPEC`."""
-    pv = read_table(spark, base, "pageviews").dropDuplicates(["hit_id"])
+    pv = read_table(spark, base, "pageviews").distinct()
     return _extract(pv, PAGEVIEW_SPEC, key="hit_id")
 
 
@@ -113,9 +117,9 @@ def goal_conversion_report(spark: SparkSession, base: str, goal: str = CHECKOUT,
 
 def goal_conversion_job(spark: SparkSession, base: str, goal: str = CHECKOUT, score_at: int = 10):
     """(report, score) for one goal; both lazy DataFrames sharing one plan prefix."""
-    pv = read_table(spark, base, "pageviews").dropDuplicates(["hit_id"])
+    pv = read_table(spark, base, "pageviews").distinct()
     typed = _extract(pv, PAGEVIEW_SPEC, key="hit_id").withColumnRenamed("timestamp", "t")
-    hits = typed.where(F.col("t").isNotNull())
+    hits = typed.where(F.col("t").isNotNull()).drop("visittime")
     summary = ses.summarize_sessions(hits)
     status = ses.funnel_status(hits, _goals(spark, base), goal, sessions=summary.select("sessionid"))
     sessions = summary.join(status.select("sessionid", "flowstatus"), "sessionid")
