@@ -90,7 +90,8 @@ def _step_matches(goals: Sequence[Goal]) -> Column:
     return F.filter(F.array(*cands), lambda x: x.isNotNull())
 
 
-def matched_steps(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence[str] = TIEBREAK) -> DataFrame:
+def matched_steps(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence[str] = TIEBREAK,
+                  chunk: int = 100_000) -> DataFrame:
     """Greedy in-order funnel walk: ``(sessionid, goal, matched)`` for sessions with a match.
 
     Step ``j`` is matched by the first hit after the hit that matched step
@@ -99,6 +100,11 @@ def matched_steps(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence[str
     further step: a left join to the hits matching that step, later than the
     state's position, and a ``min`` over them.  The plan is a linear chain of
     ``steps`` join + aggregate pairs; no session is collected into an array.
+
+    A session with more than ``chunk`` candidate hits (a robot, a reused id)
+    would make one long task of every round, so its candidates are spread over
+    ``ceil(n / chunk)`` salt buckets and its state row is replicated once per
+    bucket; the ``min`` after the join merges the buckets again.
     Sessions without any matched step give no row.
     """
     goals = [(g, list(s)) for g, s in goals if len(s) > 0]
@@ -109,23 +115,36 @@ def matched_steps(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence[str
         hits.select("sessionid", hit_key(tiebreak).alias("key"), F.explode(_step_matches(goals)).alias("m"))
         .select("sessionid", F.col("m.goal").alias("goal"), F.col("m.step").alias("step"), "key")
     )
+    hot = (
+        cand.groupBy("sessionid").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > chunk)
+        .select("sessionid", F.ceil(F.col("n") / F.lit(chunk)).cast("int").alias("nb"))
+    )
+    cand = cand.join(hot, "sessionid", "left").select(
+        "sessionid", "goal", "step", "key",
+        F.pmod(F.xxhash64(F.col("key")), F.coalesce(F.col("nb"), F.lit(1))).cast("int").alias("salt"),
+        F.coalesce(F.col("nb"), F.lit(1)).alias("nb"),
+    )
     state = (
         cand.where(F.col("step") == 1)
         .groupBy("sessionid", "goal")
-        .agg(F.min("key").alias("pos"))
+        .agg(F.min("key").alias("pos"), F.max("nb").alias("nb"))
         .withColumn("matched", F.lit(1))
     )
     for j in range(2, depth + 1):
         c = cand.where(F.col("step") == j).select(
-            F.col("sessionid").alias("c_sid"), F.col("goal").alias("c_goal"), F.col("key").alias("c_key")
+            F.col("sessionid").alias("c_sid"), F.col("goal").alias("c_goal"), F.col("salt").alias("c_salt"),
+            F.col("key").alias("c_key"),
         )
+        replicas = state.select("*", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("salt"))
         cond = (
             (F.col("sessionid") == F.col("c_sid"))
             & (F.col("goal") == F.col("c_goal"))
+            & (F.col("salt") == F.col("c_salt"))
             & (F.col("matched") == j - 1)
             & (F.col("c_key") > F.col("pos"))
         )
-        nxt = state.join(c, cond, "left").groupBy("sessionid", "goal", "pos", "matched").agg(
+        nxt = replicas.join(c, cond, "left").groupBy("sessionid", "goal", "pos", "matched", "nb").agg(
             F.min("c_key").alias("npos")
         )
         state = nxt.select(
@@ -133,6 +152,7 @@ def matched_steps(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence[str
             "goal",
             F.coalesce(F.col("npos"), F.col("pos")).alias("pos"),
             F.when(F.col("npos").isNotNull(), F.lit(j)).otherwise(F.col("matched")).alias("matched"),
+            "nb",
         )
     return state.select("sessionid", "goal", F.col("matched").cast("int").alias("matched"))
 

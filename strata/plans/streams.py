@@ -31,8 +31,11 @@ TRACK_TOPICS = ("track.web", "track.app")
 TRACK_PATTERN = r"track\..*"
 
 
-def _records(spark: SparkSession, base: str, topics=None, pattern=None) -> DataFrame:
-    return topic_stream(spark, table_path(base, "topic_records"), topics=topics, pattern=pattern)
+def _records(spark: SparkSession, base: str, topics=None, pattern=None, max_files_per_trigger=None) -> DataFrame:
+    return topic_stream(
+        spark, table_path(base, "topic_records"), topics=topics, pattern=pattern,
+        max_files_per_trigger=max_files_per_trigger,
+    )
 
 
 def _run_split(spark, stream, name, parts, trigger=None):
@@ -168,7 +171,7 @@ def stream_distinct_count(spark: SparkSession, base: str, lg_k: int = 12, trigge
     return latest.select(F.hll_sketch_estimate("sketch").cast("bigint").alias("distinct"))
 
 
-def _frequency_sketch(spark, base, eps, delta, seed, trigger=None):
+def _frequency_sketch(spark, base, eps, delta, seed, trigger=None, max_files_per_trigger=None):
     """Run the Count-Min job; returns (sketch, seen classes, width, depth)."""
     width, depth = count_min_shape(eps, delta)
     root = work_path(spark, "frequency_sketch")
@@ -186,7 +189,7 @@ def _frequency_sketch(spark, base, eps, delta, seed, trigger=None):
         write_batch(classes.select("clas").distinct(), seen, batch_id)
         classes.unpersist()
 
-    stream = _records(spark, base, topics=[MESSAGE_TOPIC])
+    stream = _records(spark, base, topics=[MESSAGE_TOPIC], max_files_per_trigger=max_files_per_trigger)
     finish(start_batches(stream, handle, f"{root}/_checkpoint", trigger or AVAILABLE_NOW))
     sketch = snaps.before(1 << 62)
     if sketch is None:
@@ -196,15 +199,15 @@ def _frequency_sketch(spark, base, eps, delta, seed, trigger=None):
 
 
 def stream_frequency_sketch(spark: SparkSession, base: str, eps: float = 0.001, delta: float = 0.001,
-                            seed: int = 1, trigger=None) -> DataFrame:
-    sketch, classes, width, depth = _frequency_sketch(spark, base, eps, delta, seed, trigger)
+                            seed: int = 1, trigger=None, max_files_per_trigger=None) -> DataFrame:
+    sketch, classes, width, depth = _frequency_sketch(spark, base, eps, delta, seed, trigger, max_files_per_trigger)
     return count_min_estimates(sketch, classes, width, depth, seed)
 
 
 def stream_heavy_hitters(spark: SparkSession, base: str, k: int = 5, share: float = 0.001, eps: float = 0.001,
-                         delta: float = 0.001, seed: int = 1, trigger=None) -> DataFrame:
+                         delta: float = 0.001, seed: int = 1, trigger=None, max_files_per_trigger=None) -> DataFrame:
     """Top ``k`` classes by Count-Min estimate among those holding at least ``share`` of messages."""
-    sketch, classes, width, depth = _frequency_sketch(spark, base, eps, delta, seed, trigger)
+    sketch, classes, width, depth = _frequency_sketch(spark, base, eps, delta, seed, trigger, max_files_per_trigger)
     total = sketch.where(F.col("row") < 0).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"))
     est = count_min_estimates(sketch, classes, width, depth, seed)
     heavy = est.join(F.broadcast(total), F.col("estimate") >= F.lit(share) * F.col("n"))
@@ -214,7 +217,7 @@ def stream_heavy_hitters(spark: SparkSession, base: str, k: int = 5, share: floa
 
 
 def live_index_with_support(spark: SparkSession, base: str, field: str = "action", broadcast_limit: int = 1_000_000,
-                            trigger=None) -> DataFrame:
+                            trigger=None, max_files_per_trigger=None) -> DataFrame:
     """Index tracking records enriched with ``_field``, ``_valu`` and the running count ``_supp``.
 
     Per batch: count the batch's values, add the previous running counts
@@ -257,6 +260,6 @@ def live_index_with_support(spark: SparkSession, base: str, field: str = "action
         )
         recs.unpersist()
 
-    stream = _records(spark, base, topics=list(TRACK_TOPICS))
+    stream = _records(spark, base, topics=list(TRACK_TOPICS), max_files_per_trigger=max_files_per_trigger)
     finish(start_batches(stream, handle, f"{root}/_checkpoint", trigger or AVAILABLE_NOW))
     return read_batches(spark, out, "topic string, kpartition int, offset bigint, fields map<string,string>").drop("batch_id")

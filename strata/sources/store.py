@@ -9,21 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
 
 
 def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty table with a declared schema unless it exists."""
     if not _exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

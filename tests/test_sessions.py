@@ -116,3 +116,11 @@ def test_projection_reaches_scan(spark, sf001):
     plan = web.session_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "visittime" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
+
+
+def test_salted_walk_matches_plain_walk(spark, sf001):
+    hits = ses.prepare_hits(spark.read.parquet(f"{sf001}/pageviews.parquet"))
+    goals = web._goals(spark, sf001)
+    plain = ses.matched_steps(hits, goals).collect()
+    salted = ses.matched_steps(hits, goals, chunk=3).collect()
+    assert bag(plain) == bag(salted)

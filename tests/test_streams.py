@@ -121,3 +121,48 @@ def test_restart_counts_each_record_once(spark, sf001, tmp_path):
     exact = {r.clas: r["count"] for r in jobs.stream_class_counts(spark, sf001).collect()}
     assert after_two == exact
     assert all(after_one[c] <= after_two[c] for c in after_one)
+
+
+def _landing(tmp_path, batches):
+    """Made-up broker records, one parquet file per intended micro-batch."""
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "base" / "topic_records.parquet"
+    folder.mkdir(parents=True)
+    offset = 0
+    for i, payloads in enumerate(batches):
+        rows = []
+        for p in payloads:
+            body = {"action": p} if isinstance(p, str) else {"clas": p}
+            rows.append(("track.web" if isinstance(p, str) else "msg.main", offset, json.dumps(body).encode()))
+            offset += 1
+        rows.append(("track.web", offset, b"oops"))
+        offset += 1
+        table = pa.table({
+            "topic": [r[0] for r in rows], "kpartition": pa.array([0] * len(rows), pa.int32()),
+            "offset": pa.array([r[1] for r in rows], pa.int64()), "key": pa.array([None] * len(rows), pa.string()),
+            "value": pa.array([r[2] for r in rows], pa.binary()),
+            "ts": pa.array([None] * len(rows), pa.timestamp("us", tz="UTC")),
+        })
+        path = folder / f"batch{i}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    return str(tmp_path / "base")
+
+
+def test_running_support_across_batches(spark, tmp_path):
+    base = _landing(tmp_path, [["a", "a", "b"], ["a", "c", "c", "c", "c"]])
+    got = sorted((r.offset, r.fields["_valu"], int(r.fields["_supp"]))
+                 for r in jobs.live_index_with_support(spark, base, max_files_per_trigger=1).collect())
+    assert got == [(0, "a", 2), (1, "a", 2), (2, "b", 1), (4, "a", 3), (5, "c", 4), (6, "c", 4), (7, "c", 4), (8, "c", 4)]
+
+
+def test_sketches_across_batches(spark, tmp_path):
+    base = _landing(tmp_path, [[1, 1, 2], [1, 3, 3, 3, 3]])
+    est = {r.clas: r.estimate for r in jobs.stream_frequency_sketch(spark, base, max_files_per_trigger=1).collect()}
+    assert est == {1: 3, 2: 1, 3: 4}
+    top = [(r.clas, r["count"]) for r in jobs.stream_heavy_hitters(spark, base, k=2, max_files_per_trigger=1).collect()]
+    assert top == [(3, 4), (1, 3)]
