@@ -7,28 +7,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def scan_file_tree(spark: SparkSession, root: str, max_depth: int = 12) -> DataFrame:
+def _read_files(spark: SparkSession, pattern: str, recursive: bool = False) -> DataFrame | None:
+    reader = spark.read.format("binaryFile")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    try:
+        return reader.load(pattern)
+    except AnalysisException:  # the pattern matches nothing
+        return None
+
+
+def scan_file_tree(spark: SparkSession, root: str, max_depth: int = 16) -> DataFrame:
     """``path`` (relative to ``root``) and ``content`` of every file below ``root``.
 
-    Spark's recursive listing skips folders whose names start with ``_`` or
-    ``.`` (``_sent_mail`` would vanish), so the tree is read with one glob per
-    depth instead; globbing does not hide such names.  A glob of depth ``d``
-    also lists the children of matched folders, so each glob keeps only the
-    files at exactly depth ``d``.  Contents are decoded as UTF-8, line ends kept.
+    Spark's recursive listing skips files and folders whose names start with
+    ``_`` or ``.`` (``_sent_mail`` would vanish).  So the tree is read once
+    recursively, and then once per depth with a glob that matches only such
+    hidden names; each hidden folder found is listed with its subtree.  The
+    pieces never overlap: the recursive listings stop at hidden names, and
+    each hidden name is matched at exactly one depth.  Contents are decoded
+    as UTF-8, line ends kept.
+
+    File scans never open empty files, so those come from the file listing
+    the readers already hold (``inputFiles``): listed paths without a scanned
+    row are added with empty content.  Only paths are shuffled for that.
     """
     root = root.rstrip("/")
-    parts = []
-    for d in range(1, max_depth + 1):
-        try:
-            df = spark.read.format("binaryFile").load(root + "/*" * d)
-        except AnalysisException:  # nothing at this depth: the tree ends here
-            break
-        rel = F.expr(f"substring(path, instr(path, '{root}/') + {len(root) + 1})")
-        parts.append(
-            df.select(rel.alias("path"), F.col("content"))
-            .where(F.size(F.split("path", "/")) == d)
-        )
-    out = parts[0]
+    parts = [_read_files(spark, root, recursive=True)]
+    for d in range(max_depth):
+        for hidden in ("_*", ".*"):
+            parts.append(_read_files(spark, root + "/*" * d + "/" + hidden, recursive=True))
+    parts = [p for p in parts if p is not None]
+    if not parts:
+        return spark.createDataFrame([], "path string, content string")
+    out = parts[0].select("path", "content")
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("path", F.decode("content", "UTF-8").alias("content"))
+        out = out.unionByName(p.select("path", "content"))
+    rel = F.expr(f"substring(path, instr(path, '{root}/') + {len(root) + 1})")
+    scanned = out.select(rel.alias("path"), F.decode("content", "UTF-8").alias("content"))
+    listed = spark.createDataFrame([(f,) for p in parts for f in p.inputFiles()], "path string").select(rel.alias("path"))
+    empty = listed.join(scanned.select("path"), "path", "left_anti").select("path", F.lit("").alias("content"))
+    return scanned.unionByName(empty)

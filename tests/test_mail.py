@@ -124,9 +124,11 @@ def test_load_is_idempotent(spark, sf001, tmp_path):
 
 
 def test_file_tree_lists_hidden_folders(spark, tmp_path):
-    for rel, text in [("m/a/sent/1.", "x\r\ny"), ("m/a/_sent_mail/1.", "z"), ("m/b/sent/archive/2.", "w")]:
+    files = [("m/a/sent/1.", "x\r\ny"), ("m/a/_sent_mail/1.", "z"), ("m/b/sent/archive/2.", "w"),
+             ("m/a/sent/3.", ""), ("m/.hidden/4.", "v")]
+    for rel, text in files:
         p = tmp_path / "tree" / rel
         p.parent.mkdir(parents=True, exist_ok=True)
         p.write_bytes(text.encode())
     got = {r.path: r.content for r in jobs.scan_tree(spark, str(tmp_path / "tree")).collect()}
-    assert got == {"m/a/sent/1.": "x\r\ny", "m/a/_sent_mail/1.": "z", "m/b/sent/archive/2.": "w"}
+    assert got == dict(files)
