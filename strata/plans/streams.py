@@ -15,7 +15,7 @@ from pyspark.sql import Window
 
 from strata.context import work_path
 from strata.sources.tables import table_path
-from strata.sources.topics import topic_stream
+from strata.sources.topics import start_topic_sink, topic_stream
 from strata.streaming import messages as msg
 from strata.streaming.runner import AVAILABLE_NOW, finish, read_batches, start_batches, write_batch
 from strata.streaming.state import (
@@ -87,14 +87,21 @@ def stream_decode_messages(spark: SparkSession, base: str, trigger=None) -> Data
     return read_batches(spark, f["messages"], DECODED).unionByName(read_batches(spark, f["quarantine"], DECODED)).drop("batch_id")
 
 
-def stream_publish_messages(spark: SparkSession, base: str, trigger=None) -> DataFrame:
-    """Decoded messages re-encoded as JSON records for an outgoing topic."""
-    f = _run_split(
-        spark, _records(spark, base, topics=[MESSAGE_TOPIC]), "published_messages",
-        {"topic": lambda b: msg.encode_messages(msg.decode_messages(b).where(F.col("error").isNull()))},
-        trigger,
-    )
-    return read_batches(spark, f["topic"], "kpartition int, offset bigint, key string, value string").drop("batch_id")
+def stream_publish_messages(spark: SparkSession, base: str, trigger=None, fmt: str = "parquet",
+                            location: str | None = None, topic: str = "msg.out") -> DataFrame:
+    """Decoded messages re-encoded as UTF-8 JSON records and written to an outgoing topic.
+
+    With ``fmt="kafka"`` the records go to ``topic`` on the broker at
+    ``location``; by default they land as files below the checkpoint folder,
+    which is what is returned.
+    """
+    decoded = msg.decode_messages(_records(spark, base, topics=[MESSAGE_TOPIC])).where(F.col("error").isNull())
+    root = work_path(spark, "published_messages")
+    target = location or f"{root}/topic"
+    finish(start_topic_sink(msg.encode_messages(decoded), target, f"{root}/_checkpoint", topic, fmt, trigger))
+    if fmt == "kafka":
+        return spark.createDataFrame([], "kpartition int, offset bigint, key string, value string")
+    return spark.read.schema("kpartition int, offset bigint, key string, value string").parquet(target)
 
 
 def message_stream_index(spark: SparkSession, base: str, trigger=None) -> DataFrame:

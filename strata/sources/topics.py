@@ -56,3 +56,25 @@ def topic_stream(
     if topics is not None:
         return df.where(F.col("topic").isin(list(topics)))
     return df
+
+
+def start_topic_sink(
+    records: DataFrame,
+    location: str,
+    checkpoint: str,
+    topic: str | None = None,
+    fmt: str = "parquet",
+    trigger: dict | None = None,
+    options: dict[str, str] | None = None,
+):
+    """Write a stream of ``key``/``value`` records to a topic (Kafka) or a landing folder.
+
+    The checkpoint makes the write resume after a stop without duplicates
+    (the file sink commits each batch once; Kafka gets at-least-once delivery
+    keyed by ``key``, as the Kafka sink guarantees).
+    """
+    w = records.writeStream.option("checkpointLocation", checkpoint).options(**(options or {}))
+    w = w.trigger(**(trigger or {"availableNow": True}))
+    if fmt == "kafka":
+        return w.format("kafka").option("kafka.bootstrap.servers", location).option("topic", topic).start()
+    return w.format(fmt).start(location)
