@@ -57,6 +57,12 @@ def collection_subject_report(spark: SparkSession, base: str, needle: str = "Re"
     return docs.sql_then_filter(spark, _collection(spark, base), SUBJECT_SQL, "subject", needle)
 
 
+def sql_then_filter(spark: SparkSession, base: str, sql: str = SUBJECT_SQL, column: str = "subject",
+                    needle: str = "Re") -> DataFrame:
+    """Run SQL over the inferred document table, then keep rows whose column contains ``needle``."""
+    return docs.sql_then_filter(spark, _collection(spark, base), sql, column, needle)
+
+
 def quarantine_bad_documents(spark: SparkSession, base: str) -> DataFrame:
     """Write good documents to a collection and rejects to a quarantine; report both."""
     good, bad = docs.split_valid(_collection(spark, base))

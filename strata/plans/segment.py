@@ -20,6 +20,11 @@ def cluster_documents(spark: SparkSession, base: str, fields=("lat", "lon", "acc
     return seg.cluster_documents(_geo(spark, base), list(fields), k).select("id", "cluster")
 
 
+def segment_by_location(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """K-means on (lat, lon) with plain Euclidean distance in degrees; every document labelled."""
+    return location_segmentation(spark, base, k)
+
+
 def location_segmentation(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     out = seg.cluster_documents(_geo(spark, base), ["lat", "lon"], k, keep_fields=True)
     return out.select("id", "lat", "lon", "cluster")

@@ -155,6 +155,21 @@ def _update_counts(spark, stream, key, name, trigger=None):
     return f"{root}/updates"
 
 
+def stream_index_messages(spark: SparkSession, base: str, trigger=None) -> DataFrame:
+    """Messages appended to a collection as ``mid, text, timestamp`` text, class dropped."""
+    return message_stream_index(spark, base, trigger)
+
+
+def stream_ingest_raw(spark: SparkSession, base: str, pattern: str = TRACK_PATTERN, trigger=None) -> DataFrame:
+    """Payloads of topics matching a whitelist stored unchanged, each marked accepted or not."""
+    return raw_topic_ingest(spark, base, pattern, trigger)
+
+
+def stream_enrich_support(spark: SparkSession, base: str, field: str = "action", trigger=None) -> DataFrame:
+    """Every accepted record re-emitted with ``_field``, ``_valu`` and the running count ``_supp``."""
+    return live_index_with_support(spark, base, field, trigger=trigger)
+
+
 def stream_value_counts(spark: SparkSession, base: str, field: str = "action", trigger=None) -> DataFrame:
     values = msg.string_field(_records(spark, base, topics=list(TRACK_TOPICS)), field).where(F.col("valu").isNotNull())
     folder = _update_counts(spark, values.select(F.col("valu").alias("value")), "value", "value_counts", trigger)
