@@ -38,9 +38,14 @@ def _records(spark: SparkSession, base: str, topics=None, pattern=None, max_file
     )
 
 
-def _run_split(spark, stream, name, parts, trigger=None):
+def _root(spark: SparkSession, name: str, root: str | None) -> str:
+    """The job's folder: ``root`` when given (a rerun resumes from its checkpoint), else a fresh one."""
+    return root.rstrip("/") if root else work_path(spark, name)
+
+
+def _run_split(spark, stream, name, parts, trigger=None, root=None):
     """foreachBatch job writing several outputs per batch; returns their folders."""
-    root = work_path(spark, name)
+    root = _root(spark, name, root)
     folders = {p: f"{root}/{p}" for p in parts}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -53,12 +58,13 @@ def _run_split(spark, stream, name, parts, trigger=None):
     return folders
 
 
-def stream_source(spark: SparkSession, base: str, topics=TRACK_TOPICS, transform=None, trigger=None) -> DataFrame:
+def stream_source(spark: SparkSession, base: str, topics=TRACK_TOPICS, transform=None, trigger=None,
+                  root: str | None = None) -> DataFrame:
     """Values of the listed topics as text (invalid bytes replaced), keys dropped."""
     s = msg.apply_transform(_records(spark, base, topics=list(topics)), transform).select(
         "topic", "kpartition", "offset", msg.lenient_text(F.col("value")).alias("value")
     )
-    root = work_path(spark, "stream_source")
+    root = _root(spark, "stream_source", root)
     q = (
         s.writeStream.format("parquet").option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(**(trigger or AVAILABLE_NOW)).start(f"{root}/out")
@@ -75,20 +81,20 @@ def stream_transform(spark: SparkSession, base: str, transform=None) -> DataFram
 DECODED = "kpartition int, offset bigint, mid string, clas bigint, text string, timestamp bigint, error string"
 
 
-def stream_decode_messages(spark: SparkSession, base: str, trigger=None) -> DataFrame:
+def stream_decode_messages(spark: SparkSession, base: str, trigger=None, root: str | None = None) -> DataFrame:
     f = _run_split(
         spark, _records(spark, base, topics=[MESSAGE_TOPIC]), "decoded_messages",
         {
             "messages": lambda b: msg.decode_messages(b).where(F.col("error").isNull()),
             "quarantine": lambda b: msg.decode_messages(b).where(F.col("error").isNotNull()),
         },
-        trigger,
+        trigger, root,
     )
     return read_batches(spark, f["messages"], DECODED).unionByName(read_batches(spark, f["quarantine"], DECODED)).drop("batch_id")
 
 
 def stream_publish_messages(spark: SparkSession, base: str, trigger=None, fmt: str = "parquet",
-                            location: str | None = None, topic: str = "msg.out") -> DataFrame:
+                            location: str | None = None, topic: str = "msg.out", root: str | None = None) -> DataFrame:
     """Decoded messages re-encoded as UTF-8 JSON records and written to an outgoing topic.
 
     With ``fmt="kafka"`` the records go to ``topic`` on the broker at
@@ -96,7 +102,7 @@ def stream_publish_messages(spark: SparkSession, base: str, trigger=None, fmt: s
     which is what is returned.
     """
     decoded = msg.decode_messages(_records(spark, base, topics=[MESSAGE_TOPIC])).where(F.col("error").isNull())
-    root = work_path(spark, "published_messages")
+    root = _root(spark, "published_messages", root)
     target = location or f"{root}/topic"
     finish(start_topic_sink(msg.encode_messages(decoded), target, f"{root}/_checkpoint", topic, fmt, trigger))
     if fmt == "kafka":
@@ -104,51 +110,51 @@ def stream_publish_messages(spark: SparkSession, base: str, trigger=None, fmt: s
     return spark.read.schema("kpartition int, offset bigint, key string, value string").parquet(target)
 
 
-def message_stream_index(spark: SparkSession, base: str, trigger=None) -> DataFrame:
+def message_stream_index(spark: SparkSession, base: str, trigger=None, root: str | None = None) -> DataFrame:
     f = _run_split(
         spark, _records(spark, base, topics=[MESSAGE_TOPIC]), "message_index",
         {
             "collection": lambda b: msg.index_messages(b).where(F.col("error").isNull()).drop("error"),
             "quarantine": lambda b: msg.index_messages(b).where(F.col("error").isNotNull()),
         },
-        trigger,
+        trigger, root,
     )
     return read_batches(
         spark, f["collection"], "kpartition int, offset bigint, mid string, text string, timestamp string"
     ).drop("batch_id")
 
 
-def stream_index_json(spark: SparkSession, base: str, topics=TRACK_TOPICS, trigger=None) -> DataFrame:
+def stream_index_json(spark: SparkSession, base: str, topics=TRACK_TOPICS, trigger=None, root: str | None = None) -> DataFrame:
     f = _run_split(
         spark, _records(spark, base, topics=list(topics)), "json_index",
         {
             "collection": lambda b: msg.index_json(b).where(F.col("error").isNull()).drop("error"),
             "quarantine": lambda b: msg.index_json(b).where(F.col("error").isNotNull()),
         },
-        trigger,
+        trigger, root,
     )
     return read_batches(
         spark, f["collection"], "topic string, kpartition int, offset bigint, fields map<string,string>"
     ).drop("batch_id")
 
 
-def raw_topic_ingest(spark: SparkSession, base: str, pattern: str = TRACK_PATTERN, trigger=None) -> DataFrame:
+def raw_topic_ingest(spark: SparkSession, base: str, pattern: str = TRACK_PATTERN, trigger=None, root: str | None = None) -> DataFrame:
     f = _run_split(
         spark, _records(spark, base, pattern=pattern), "raw_ingest",
         {
             "collection": lambda b: msg.raw_payloads(b).where(F.col("accepted")),
             "rejected": lambda b: msg.raw_payloads(b).where(~F.col("accepted")),
         },
-        trigger,
+        trigger, root,
     )
     schema = "topic string, kpartition int, offset bigint, accepted boolean, payload string, error string"
     out = read_batches(spark, f["collection"], schema).unionByName(read_batches(spark, f["rejected"], schema))
     return out.select("topic", "kpartition", "offset", "accepted", "payload")
 
 
-def _update_counts(spark, stream, key, name, trigger=None):
+def _update_counts(spark, stream, key, name, trigger=None, root=None):
     """Streaming count per key in the state store; returns the folder of per-batch updates."""
-    root = work_path(spark, name)
+    root = _root(spark, name, root)
     agg = stream.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
     finish(start_batches(agg, lambda b, i: write_batch(b, f"{root}/updates", i), f"{root}/_checkpoint",
                          trigger or AVAILABLE_NOW, output_mode="update"))
@@ -170,22 +176,25 @@ def stream_enrich_support(spark: SparkSession, base: str, field: str = "action",
     return live_index_with_support(spark, base, field, trigger=trigger)
 
 
-def stream_value_counts(spark: SparkSession, base: str, field: str = "action", trigger=None) -> DataFrame:
+def stream_value_counts(spark: SparkSession, base: str, field: str = "action", trigger=None,
+                        root: str | None = None) -> DataFrame:
     values = msg.string_field(_records(spark, base, topics=list(TRACK_TOPICS)), field).where(F.col("valu").isNotNull())
-    folder = _update_counts(spark, values.select(F.col("valu").alias("value")), "value", "value_counts", trigger)
+    folder = _update_counts(spark, values.select(F.col("valu").alias("value")), "value", "value_counts", trigger, root)
     return latest_by_key(read_batches(spark, folder, "value string, count bigint"), "value", "count")
 
 
-def stream_class_counts(spark: SparkSession, base: str, trigger=None) -> DataFrame:
-    classes = msg.accepted_classes(_records(spark, base, topics=[MESSAGE_TOPIC]))
-    folder = _update_counts(spark, classes, "clas", "class_counts", trigger)
+def stream_class_counts(spark: SparkSession, base: str, trigger=None, root: str | None = None,
+                        max_files_per_trigger=None) -> DataFrame:
+    classes = msg.accepted_classes(_records(spark, base, topics=[MESSAGE_TOPIC], max_files_per_trigger=max_files_per_trigger))
+    folder = _update_counts(spark, classes, "clas", "class_counts", trigger, root)
     return latest_by_key(read_batches(spark, folder, "clas bigint, count bigint"), "clas", "count")
 
 
-def stream_distinct_count(spark: SparkSession, base: str, lg_k: int = 12, trigger=None) -> DataFrame:
+def stream_distinct_count(spark: SparkSession, base: str, lg_k: int = 12, trigger=None,
+                          root: str | None = None) -> DataFrame:
     """HyperLogLog of accepted classes in the state store; the latest batch's estimate."""
     classes = msg.accepted_classes(_records(spark, base, topics=[MESSAGE_TOPIC]))
-    root = work_path(spark, "distinct_classes")
+    root = _root(spark, "distinct_classes", root)
     agg = classes.agg(F.hll_sketch_agg("clas", lg_k).alias("sketch"))
     finish(start_batches(agg, lambda b, i: write_batch(b, f"{root}/updates", i), f"{root}/_checkpoint",
                          trigger or AVAILABLE_NOW, output_mode="update"))
@@ -193,10 +202,10 @@ def stream_distinct_count(spark: SparkSession, base: str, lg_k: int = 12, trigge
     return latest.select(F.hll_sketch_estimate("sketch").cast("bigint").alias("distinct"))
 
 
-def _frequency_sketch(spark, base, eps, delta, seed, trigger=None, max_files_per_trigger=None):
+def _frequency_sketch(spark, base, eps, delta, seed, trigger=None, max_files_per_trigger=None, root=None):
     """Run the Count-Min job; returns (sketch, seen classes, width, depth)."""
     width, depth = count_min_shape(eps, delta)
-    root = work_path(spark, "frequency_sketch")
+    root = _root(spark, "frequency_sketch", root)
     snaps = Snapshots(spark, f"{root}/sketch", "row int, col int, count bigint")
     seen = f"{root}/seen"
 
@@ -221,15 +230,17 @@ def _frequency_sketch(spark, base, eps, delta, seed, trigger=None, max_files_per
 
 
 def stream_frequency_sketch(spark: SparkSession, base: str, eps: float = 0.001, delta: float = 0.001,
-                            seed: int = 1, trigger=None, max_files_per_trigger=None) -> DataFrame:
-    sketch, classes, width, depth = _frequency_sketch(spark, base, eps, delta, seed, trigger, max_files_per_trigger)
+                            seed: int = 1, trigger=None, max_files_per_trigger=None,
+                            root: str | None = None) -> DataFrame:
+    sketch, classes, width, depth = _frequency_sketch(spark, base, eps, delta, seed, trigger, max_files_per_trigger, root)
     return count_min_estimates(sketch, classes, width, depth, seed)
 
 
 def stream_heavy_hitters(spark: SparkSession, base: str, k: int = 5, share: float = 0.001, eps: float = 0.001,
-                         delta: float = 0.001, seed: int = 1, trigger=None, max_files_per_trigger=None) -> DataFrame:
+                         delta: float = 0.001, seed: int = 1, trigger=None, max_files_per_trigger=None,
+                         root: str | None = None) -> DataFrame:
     """Top ``k`` classes by Count-Min estimate among those holding at least ``share`` of messages."""
-    sketch, classes, width, depth = _frequency_sketch(spark, base, eps, delta, seed, trigger, max_files_per_trigger)
+    sketch, classes, width, depth = _frequency_sketch(spark, base, eps, delta, seed, trigger, max_files_per_trigger, root)
     total = sketch.where(F.col("row") < 0).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"))
     est = count_min_estimates(sketch, classes, width, depth, seed)
     heavy = est.join(F.broadcast(total), F.col("estimate") >= F.lit(share) * F.col("n"))
@@ -239,14 +250,14 @@ def stream_heavy_hitters(spark: SparkSession, base: str, k: int = 5, share: floa
 
 
 def live_index_with_support(spark: SparkSession, base: str, field: str = "action", broadcast_limit: int = 1_000_000,
-                            trigger=None, max_files_per_trigger=None) -> DataFrame:
+                            trigger=None, max_files_per_trigger=None, root: str | None = None) -> DataFrame:
     """Index tracking records enriched with ``_field``, ``_valu`` and the running count ``_supp``.
 
     Per batch: count the batch's values, add the previous running counts
     (snapshot of the batch before), store the new snapshot, and join it to the
     batch's records.  A record's count includes its whole batch.
     """
-    root = work_path(spark, "live_index")
+    root = _root(spark, "live_index", root)
     snaps = Snapshots(spark, f"{root}/counts", "valu string, count bigint")
     out, quarantine = f"{root}/collection", f"{root}/quarantine"
     names = ["_field", "_valu", "_supp"]

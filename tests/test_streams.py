@@ -166,3 +166,15 @@ def test_sketches_across_batches(spark, tmp_path):
     assert est == {1: 3, 2: 1, 3: 4}
     top = [(r.clas, r["count"]) for r in jobs.stream_heavy_hitters(spark, base, k=2, max_files_per_trigger=1).collect()]
     assert top == [(3, 4), (1, 3)]
+
+
+def test_jobs_resume_from_their_root(spark, tmp_path):
+    base = _landing(tmp_path, [[1, 1, 2]])
+    root = str(tmp_path / "job")
+    first = {r.clas: r["count"] for r in jobs.stream_class_counts(spark, base, root=root).collect()}
+    again = {r.clas: r["count"] for r in jobs.stream_class_counts(spark, base, root=root).collect()}
+    assert first == again == {1: 2, 2: 1}
+    idx_root = str(tmp_path / "index")
+    n1 = jobs.message_stream_index(spark, base, root=idx_root).count()
+    n2 = jobs.message_stream_index(spark, base, root=idx_root).count()
+    assert n1 == n2
