@@ -43,16 +43,21 @@ def _root(spark: SparkSession, name: str, root: str | None) -> str:
     return root.rstrip("/") if root else work_path(spark, name)
 
 
-def _run_split(spark, stream, name, parts, trigger=None, root=None):
-    """foreachBatch job writing several outputs per batch; returns their folders."""
+def _run_split(spark, stream, name, decode, parts, trigger=None, root=None):
+    """foreachBatch job: decode each batch once, then write several outputs from it.
+
+    The decoded batch is persisted so every output filters materialised
+    columns (a filter on a decoded column would otherwise be pushed below the
+    decoding and parse every record again).  Returns the output folders.
+    """
     root = _root(spark, name, root)
     folders = {p: f"{root}/{p}" for p in parts}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        decoded = decode(batch).persist()
         for p, fn in parts.items():
-            write_batch(fn(batch), folders[p], batch_id)
-        batch.unpersist()
+            write_batch(fn(decoded), folders[p], batch_id)
+        decoded.unpersist()
 
     finish(start_batches(stream, handle, f"{root}/_checkpoint", trigger or AVAILABLE_NOW))
     return folders
@@ -83,10 +88,10 @@ DECODED = "kpartition int, offset bigint, mid string, clas bigint, text string,
 
 def stream_decode_messages(spark: SparkSession, base: str, trigger=None, root: str | None = None) -> DataFrame:
     f = _run_split(
-        spark, _records(spark, base, topics=[MESSAGE_TOPIC]), "decoded_messages",
+        spark, _records(spark, base, topics=[MESSAGE_TOPIC]), "decoded_messages", msg.decode_messages,
         {
-            "messages": lambda b: msg.decode_messages(b).where(F.col("error").isNull()),
-            "quarantine": lambda b: msg.decode_messages(b).where(F.col("error").isNotNull()),
+            "messages": lambda d: d.where(F.col("error").isNull()),
+            "quarantine": lambda d: d.where(F.col("error").isNotNull()),
         },
         trigger, root,
     )
@@ -112,10 +117,10 @@ def stream_publish_messages(spark: SparkSession, base: str, trigger=None, fmt: s
 
 def message_stream_index(spark: SparkSession, base: str, trigger=None, root: str | None = None) -> DataFrame:
     f = _run_split(
-        spark, _records(spark, base, topics=[MESSAGE_TOPIC]), "message_index",
+        spark, _records(spark, base, topics=[MESSAGE_TOPIC]), "message_index", msg.index_messages,
         {
-            "collection": lambda b: msg.index_messages(b).where(F.col("error").isNull()).drop("error"),
-            "quarantine": lambda b: msg.index_messages(b).where(F.col("error").isNotNull()),
+            "collection": lambda d: d.where(F.col("error").isNull()).drop("error"),
+            "quarantine": lambda d: d.where(F.col("error").isNotNull()),
         },
         trigger, root,
     )
@@ -126,10 +131,10 @@ def message_stream_index(spark: SparkSession, base: str, trigger=None, root: str
 
 def stream_index_json(spark: SparkSession, base: str, topics=TRACK_TOPICS, trigger=None, root: str | None = None) -> DataFrame:
     f = _run_split(
-        spark, _records(spark, base, topics=list(topics)), "json_index",
+        spark, _records(spark, base, topics=list(topics)), "json_index", msg.index_json,
         {
-            "collection": lambda b: msg.index_json(b).where(F.col("error").isNull()).drop("error"),
-            "quarantine": lambda b: msg.index_json(b).where(F.col("error").isNotNull()),
+            "collection": lambda d: d.where(F.col("error").isNull()).drop("error"),
+            "quarantine": lambda d: d.where(F.col("error").isNotNull()),
         },
         trigger, root,
     )
@@ -140,10 +145,10 @@ def stream_index_json(spark: SparkSession, base: str, topics=TRACK_TOPICS, trigg
 
 def raw_topic_ingest(spark: SparkSession, base: str, pattern: str = TRACK_PATTERN, trigger=None, root: str | None = None) -> DataFrame:
     f = _run_split(
-        spark, _records(spark, base, pattern=pattern), "raw_ingest",
+        spark, _records(spark, base, pattern=pattern), "raw_ingest", msg.raw_payloads,
         {
-            "collection": lambda b: msg.raw_payloads(b).where(F.col("accepted")),
-            "rejected": lambda b: msg.raw_payloads(b).where(~F.col("accepted")),
+            "collection": lambda d: d.where(F.col("accepted")),
+            "rejected": lambda d: d.where(~F.col("accepted")),
         },
         trigger, root,
     )
