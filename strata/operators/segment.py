@@ -1,7 +1,8 @@
 """K-means segmentation of documents on named numeric fields.
 
 Several restarts run side by side: every pass over the points serves all of
-them.  Seeding is k-means++ (each new centre is drawn with probability
+them.  A Lloyd step measures distances with numpy inside ``mapInPandas`` and
+returns only per-partition sums per (restart, label), which Spark adds up.  Seeding is k-means++ (each new centre is drawn with probability
 proportional to the squared distance to the nearest chosen one, as a
 weighted sample ``max_by(point, ln(u) / D^2)``), and each Lloyd step assigns
 every point to its nearest centre in every restart and averages per
@@ -17,6 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +99,36 @@ def _seed_centres(points: DataFrame, k: int, restarts: int, seed: int) -> list[l
     return centres
 
 
+def _partial_sums(centres: dict[int, list[list[float]]], dims: int):
+    """mapInPandas step: per partition, sums and counts of points by (restart, nearest label).
+
+    Distances to all centres of all restarts are one numpy broadcast per
+    Arrow batch; only ``restarts * k`` partial rows leave each partition, and
+    Spark adds the partials up.
+    """
+    runs = sorted(centres)
+    grid = np.array([centres[r] for r in runs], dtype=float)  # (runs, k, dims)
+
+    def step(batches):
+        acc = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(float)  # (n, dims)
+            d = ((x[:, None, None, :] - grid[None]) ** 2).sum(-1)  # (n, runs, k)
+            lab = d.argmin(-1)  # first minimum: ties go to the lower label
+            for i in range(len(runs)):
+                for j in np.unique(lab[:, i]):
+                    sel = x[lab[:, i] == j]
+                    key = (i, int(j))
+                    s0, c0 = acc.get(key, (np.zeros(dims), 0))
+                    acc[key] = (s0 + sel.sum(0), c0 + len(sel))
+        rows = [(i, j, list(map(float, sm)), int(c)) for (i, j), (sm, c) in acc.items()]
+        yield pd.DataFrame(rows, columns=["i", "label", "sums", "n"])
+
+    return step
+
+
 def _settled(old: Sequence[Sequence[float]], new: Sequence[Sequence[float]], tol: float = 1e-9) -> bool:
     """Centres moved by no more than rounding noise (sums are re-associated across partitions)."""
     return all(abs(a - b) <= tol * max(1.0, abs(a)) for co, cn in zip(old, new) for a, b in zip(co, cn))
@@ -133,16 +166,17 @@ def fit_centres(points: DataFrame, k: int, max_iter: int = 100, restarts: int =
             if not active:
                 break
             runs = sorted(active)
-            grid = F.array(*[_lit_centres(centres[r]) for r in runs])
-            labelled = pts.select("features", F.posexplode(F.transform(grid, _nearest_of)).alias("i", "label"))
+            partials = pts.mapInPandas(
+                _partial_sums({r: centres[r] for r in runs}, dims), "i int, label int, sums array<double>, n long"
+            )
             rows = (
-                labelled.groupBy("i", "label")
-                .agg(*[F.avg(F.col("features")[d]).alias(f"c{d}") for d in range(dims)])
+                partials.groupBy("i", "label")
+                .agg(*[F.sum(F.col("sums")[d]).alias(f"s{d}") for d in range(dims)], F.sum("n").alias("n"))
                 .collect()
             )
             new = {r: [list(c) for c in centres[r]] for r in runs}
             for row in rows:
-                new[runs[row["i"]]][row["label"]] = [row[f"c{d}"] for d in range(dims)]
+                new[runs[row["i"]]][row["label"]] = [row[f"s{d}"] / row["n"] for d in range(dims)]
             for r in runs:
                 if _settled(centres[r], new[r]):
                     active.discard(r)
