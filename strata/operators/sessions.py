@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import parse_integer, url_host
+from strata.sources.store import materialize
 
 # Order of hits within a session after the time: ties fall to these columns.
 TIEBREAK = ("pageurl", "userid", "referrer", "hit_id")
@@ -120,11 +121,12 @@ def matched_steps(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence[str
         .where(F.col("n") > chunk)
         .select("sessionid", F.ceil(F.col("n") / F.lit(chunk)).cast("int").alias("nb"))
     )
-    cand = cand.join(hot, "sessionid", "left").select(
+    # Every round reads the candidates; writing them once computes them once.
+    cand = materialize(cand.join(hot, "sessionid", "left").select(
         "sessionid", "goal", "step", "key",
         F.pmod(F.xxhash64(F.col("key")), F.coalesce(F.col("nb"), F.lit(1))).cast("int").alias("salt"),
         F.coalesce(F.col("nb"), F.lit(1)).alias("nb"),
-    )
+    ), "funnel_candidates")
     state = (
         cand.where(F.col("step") == 1)
         .groupBy("sessionid", "goal")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.context import checkpoint_root
+from strata.sources.store import materialize
 
 
 def item_support(ratings: DataFrame) -> DataFrame:
@@ -33,17 +33,16 @@ def item_dictionary(ratings: DataFrame) -> DataFrame:
     """``item, iid, support``: a long id per item that follows the items' string order.
 
     Ids come from ``monotonically_increasing_id`` over the range-sorted items,
-    so they increase with the string order, and the table is checkpointed so
+    so they increase with the string order, and the table is written once so
     every use sees the same ids.  Pairing and aggregating on fixed-width ids
     keeps the quadratic stage's rows small.
     """
-    checkpoint_root(ratings.sparkSession)
-    return (
+    return materialize(
         ratings.groupBy("item")
         .agg(F.count(F.lit(1)).alias("support"))
         .orderBy("item")
-        .select("item", F.monotonically_increasing_id().alias("iid"), "support")
-        .checkpoint()
+        .select("item", F.monotonically_increasing_id().alias("iid"), "support"),
+        "item_dictionary",
     )
 
 

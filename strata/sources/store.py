@@ -41,6 +41,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint folder and return it read back.
+
+    Cuts the lineage of data that several later steps read (each of them
+    would otherwise recompute it), and pins values that must not change
+    between those reads.
+    """
+    from strata.context import work_path
+
+    return write_table(df, work_path(df.sparkSession, name))
+
+
 def append_new(df: DataFrame, path: str, key: Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Append rows whose key is not yet in the table; returns the whole table."""
     spark = df.sparkSession
