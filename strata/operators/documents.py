@@ -101,12 +101,6 @@ def scan_filtered(collection: DataFrame, predicate: Column, columns: Sequence[Co
     return d.where(predicate).select(*columns)
 
 
-def numeric_field(name: str, path: str | None = None) -> Column:
-    """A top-level JSON number of a parsed document as a long, else NULL."""
-    v = F.try_variant_get(F.col("doc"), f"$.{path or name}", "variant")
-    return F.when(json_type_name(v) == "number", F.try_variant_get(v, "$", "bigint"))
-
-
 def document_field_profile(collection: DataFrame) -> DataFrame:
     """Per top-level key: documents holding it, JSON nulls, JSON types seen, and bad documents.
 

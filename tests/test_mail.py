@@ -124,6 +124,7 @@ def test_load_is_idempotent(spark, sf001, tmp_path):
 
 
 def test_file_tree_lists_hidden_folders(spark, tmp_path):
+    # Made-up files, including an empty one and one in a hidden folder.
     files = [("m/a/sent/1.", "x\r\ny"), ("m/a/_sent_mail/1.", "z"), ("m/b/sent/archive/2.", "w"),
              ("m/a/sent/3.", ""), ("m/.hidden/4.", "v")]
     for rel, text in files:

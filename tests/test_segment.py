@@ -5,6 +5,7 @@ from strata.plans import segment as jobs
 
 
 def test_fixture_clusters(spark):
+    # Made-up locations: two tight groups, one point without lon, one with a comma decimal.
     docs = spark.createDataFrame(
         [("g1", "0", "0"), ("g2", "0", "2"), ("g3", "2", "1"), ("g4", "50", "10"), ("g5", "50", "12"),
          ("g6", "53", "11"), ("g7", "1", None), ("g8", " 1,5", "2")],
