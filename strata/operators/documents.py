@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions import fence
 from strata.functions.json import (
-    is_json_object,
     json_type_name,
     text_map,
     value_text,
@@ -30,10 +30,15 @@ def distinct_documents(collection: DataFrame, key: str = "doc_id", source: str =
 
 
 def parse_documents(collection: DataFrame, key: str = "doc_id", source: str = "source") -> DataFrame:
-    """Adds ``doc`` (VARIANT, NULL for bad sources) and ``valid``."""
-    return collection.select(
-        F.col(key).alias("doc_id"), F.col(source).alias("source"), is_json_object(F.col(source)).alias("valid")
-    ).withColumn("doc", F.when(F.col("valid"), F.try_parse_json(F.col("source"))))
+    """Adds ``doc`` (VARIANT, NULL for bad sources) and ``valid``; each source is parsed once."""
+    parsed = collection.select(
+        F.col(key).alias("doc_id"), F.col(source).alias("source"), F.try_parse_json(F.col(source)).alias("v")
+    )
+    valid = F.coalesce(
+        F.schema_of_variant(F.col("v")).startswith("OBJECT") & F.regexp_like(F.col("source"), F.lit(r"\}\s*$")),
+        F.lit(False),
+    )
+    return fence(parsed.select("doc_id", "source", valid.alias("valid"), F.when(valid, F.col("v")).alias("doc")))
 
 
 def scan_documents(collection: DataFrame) -> DataFrame:

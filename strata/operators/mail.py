@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions import fence
 from strata.functions.text import split_list, strip_ws
 
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -99,7 +100,7 @@ def parse_mails(files: DataFrame, path: str = "path", raw: str = "raw") -> DataF
     def keep(c: Column) -> Column:
         return F.when(F.col("ok"), c)
 
-    return fields.select(
+    return fence(fields.select(
         "path", "ok", "reason",
         keep(F.col("message_id")).alias("message_id"),
         keep(F.col("from")).alias("from"),
@@ -109,7 +110,7 @@ def parse_mails(files: DataFrame, path: str = "path", raw: str = "raw") -> DataF
         keep(F.col("date")).alias("date"),
         keep(F.col("subject")).alias("subject"),
         keep(F.col("body")).alias("body"),
-    )
+    ))
 
 
 def in_folder(path: Column, folder: str) -> Column:
@@ -130,7 +131,11 @@ def good_mails(parsed: DataFrame) -> DataFrame:
 
 
 def distinct_messages(mails: DataFrame) -> DataFrame:
-    """One row per message id, fields taken from the copy with the smallest path."""
+    """One row per message id, fields taken from the copy with the smallest path.
+
+    Project the needed columns first: the ``min`` over a struct carries every
+    column it holds through the shuffle.
+    """
     cols = [c for c in mails.columns if c not in ("message_id", "path")]
     w = mails.groupBy("message_id").agg(F.min(F.struct("path", *cols)).alias("m"))
     return w.select("message_id", "m.*")
@@ -138,7 +143,7 @@ def distinct_messages(mails: DataFrame) -> DataFrame:
 
 def sender_volume(mails: DataFrame) -> DataFrame:
     """Distinct messages and recipients addressed per lower-cased sender."""
-    m = distinct_messages(mails)
+    m = distinct_messages(mails.select("path", "message_id", "from", "to", "x_cc", "x_bcc"))
     return m.groupBy(F.lower("from").alias("sender")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.size("to") + F.size("x_cc") + F.size("x_bcc")).cast("bigint").alias("recipients"),
@@ -147,7 +152,7 @@ def sender_volume(mails: DataFrame) -> DataFrame:
 
 def recipient_edges(mails: DataFrame) -> DataFrame:
     """Sender -> recipient edges per list kind, weighted by distinct messages."""
-    m = distinct_messages(mails)
+    m = distinct_messages(mails.select("path", "message_id", "from", "to", "x_cc", "x_bcc"))
     kinds = F.array(
         F.struct(F.lit("to").alias("kind"), F.col("to").alias("a")),
         F.struct(F.lit("cc").alias("kind"), F.col("x_cc").alias("a")),
@@ -163,7 +168,8 @@ def recipient_edges(mails: DataFrame) -> DataFrame:
 def duplicates(mails: DataFrame) -> DataFrame:
     """Messages filed at two or more paths, with the sorted paths."""
     return (
-        mails.groupBy("message_id")
+        mails.select("message_id", "path")
+        .groupBy("message_id")
         .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("path")).alias("paths"))
         .where(F.col("copies") >= 2)
     )
