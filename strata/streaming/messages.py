@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions import fence
 from strata.functions.json import is_json_object, json_type_name
 
 MESSAGE_FIELDS = ("mid", "clas", "text", "timestamp")
@@ -123,7 +124,7 @@ def raw_payloads(records: DataFrame) -> DataFrame:
 def accepted_classes(records: DataFrame) -> DataFrame:
     """``clas`` of every record whose value is a JSON object with an integer ``clas``."""
     d = with_document(records)
-    return d.select(json_integer(F.col("doc"), "clas").alias("clas")).where(F.col("clas").isNotNull())
+    return fence(d.select(json_integer(F.col("doc"), "clas").alias("clas"))).where(F.col("clas").isNotNull())
 
 
 def string_field(records: DataFrame, field: str) -> DataFrame:
