@@ -72,33 +72,86 @@ def _min_dist(centres: Column) -> Column:
     return F.array_min(_distances(centres))
 
 
-def _uniform(seed: int, restart: int, step: int) -> Column:
-    """A uniform draw in (0, 1) per point, from a hash of the point: independent of partitioning."""
-    h = F.pmod(F.xxhash64(F.lit(seed), F.lit(restart), F.lit(step), F.col("features")), F.lit(1 << 53))
-    return (h.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
+def _candidates(centres: list[list[list[float]]], step: int, seed: int):
+    """mapInPandas step of k-means++: each partition's best candidate per restart.
+
+    A point's key is ``ln(u) / D^2`` (``u`` uniform, ``D^2`` the squared
+    distance to the restart's nearest chosen centre; ``u`` alone for the first
+    centre), so the overall maximum is a draw proportional to ``D^2``.
+    The returned function refers to nothing but numpy and pandas, so tasks can
+    run it without importing this package.
+    """
+    restarts = len(centres)
+    mask = (1 << 64) - 1
+
+    def uniform(h: np.ndarray, salt: int) -> np.ndarray:
+        # splitmix64 finaliser over the Spark-side hash of the point: the draw
+        # does not depend on how the data is partitioned
+        z = h.astype(np.uint64) + np.uint64((salt * 0x9E3779B97F4A7C15) & mask)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        z = z ^ (z >> np.uint64(31))
+        return ((z >> np.uint64(11)).astype(float) + 0.5) / float(1 << 53)
+
+    def pick(batches):
+        best = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(float)
+            h = pdf["h"].to_numpy()
+            for r in range(restarts):
+                u = uniform(h, seed * 1_000_003 + r * 1009 + step)
+                if step == 0:
+                    key = u
+                else:
+                    c = np.array(centres[r], dtype=float)
+                    d2 = ((x[:, None, :] - c[None]) ** 2).sum(-1).min(1)
+                    with np.errstate(divide="ignore"):
+                        key = np.where(d2 > 0, np.log(u) / np.where(d2 > 0, d2, 1.0), -np.inf)
+                i = int(np.argmax(key))
+                if np.isfinite(key[i]) and (r not in best or key[i] > best[r][0]):
+                    best[r] = (float(key[i]), list(map(float, x[i])))
+        yield pd.DataFrame([(r, k, f) for r, (k, f) in best.items()], columns=["r", "key", "features"])
+
+    return pick
 
 
 def _seed_centres(points: DataFrame, k: int, restarts: int, seed: int) -> list[list[list[float]]]:
     """k-means++ seeding for all restarts; one pass over the points per centre."""
-    first = points.agg(
-        *[F.max_by("features", _uniform(seed, r, 0)).alias(f"r{r}") for r in range(restarts)]
-    ).collect()[0]
-    centres = [[list(first[f"r{r}"])] for r in range(restarts)]
-    for j in range(1, k):
-        chosen = F.array(*[_lit_centres(centres[r]) for r in range(restarts)])
-        staged = points.select("features", F.transform(chosen, _min_dist).alias("d2"))
-        picks = []
-        for r in range(restarts):
-            d2 = F.col("d2")[r]
-            picks.append(F.max_by("features", F.when(d2 > 0, F.log(_uniform(seed, r, j)) / d2)).alias(f"r{r}"))
-        row = staged.agg(*picks).collect()[0]
+    hashed = points.select("features", F.xxhash64("features").alias("h"))
+    centres: list[list[list[float]]] = [[] for _ in range(restarts)]
+    for j in range(k):
+        rows = (
+            hashed.mapInPandas(_candidates(centres, j, seed), "r int, key double, features array<double>")
+            .groupBy("r")
+            .agg(F.max_by("features", "key").alias("f"))
+            .collect()
+        )
+        found = {row["r"]: list(row["f"]) for row in rows}
         for r in range(restarts):
-            nxt = row[f"r{r}"]
             # every point coincides with a chosen centre: reuse one, the cluster stays empty
-            centres[r].append(list(nxt) if nxt is not None else list(centres[r][0]))
+            centres[r].append(found.get(r, centres[r][0] if centres[r] else None))
     return centres
 
 
+def _cost_sums(centres: dict[int, list[list[float]]]):
+    """mapInPandas step: per partition, the total squared distance to the nearest centre per restart."""
+    runs = sorted(centres)
+    grid = np.array([centres[r] for r in runs], dtype=float)
+
+    def cost(batches):
+        acc = np.zeros(len(runs))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(float)
+            acc += ((x[:, None, None, :] - grid[None]) ** 2).sum(-1).min(-1).sum(0)
+        yield pd.DataFrame({"i": np.arange(len(runs), dtype=np.int32), "cost": acc})
+
+    return cost
+
+
 def _partial_sums(centres: dict[int, list[list[float]]], dims: int):
     """mapInPandas step: per partition, sums and counts of points by (restart, nearest label).
 
@@ -129,6 +182,21 @@ def _partial_sums(centres: dict[int, list[list[float]]], dims: int):
     return step
 
 
+def _lloyd_step(pts: DataFrame, centres: dict[int, list[list[float]]], dims: int) -> dict[int, list[list[float]]]:
+    """One Lloyd step for several restarts: new centres (an empty cluster keeps its centre)."""
+    runs = sorted(centres)
+    partials = pts.mapInPandas(_partial_sums(centres, dims), "i int, label int, sums array<double>, n long")
+    rows = (
+        partials.groupBy("i", "label")
+        .agg(*[F.sum(F.col("sums")[d]).alias(f"s{d}") for d in range(dims)], F.sum("n").alias("n"))
+        .collect()
+    )
+    new = {r: [list(c) for c in centres[r]] for r in runs}
+    for row in rows:
+        new[runs[row["i"]]][row["label"]] = [row[f"s{d}"] / row["n"] for d in range(dims)]
+    return new
+
+
 def _settled(old: Sequence[Sequence[float]], new: Sequence[Sequence[float]], tol: float = 1e-9) -> bool:
     """Centres moved by no more than rounding noise (sums are re-associated across partitions)."""
     return all(abs(a - b) <= tol * max(1.0, abs(a)) for co, cn in zip(old, new) for a, b in zip(co, cn))
@@ -136,20 +204,20 @@ def _settled(old: Sequence[Sequence[float]], new: Sequence[Sequence[float]], tol
 
 def _costs(pts: DataFrame, centres: dict[int, list[list[float]]]) -> dict[int, float]:
     runs = sorted(centres)
-    grid = F.array(*[_lit_centres(centres[r]) for r in runs])
-    row = pts.select(F.transform(grid, _min_dist).alias("m")).agg(
-        *[F.sum(F.col("m")[i]).alias(f"r{i}") for i in range(len(runs))]
-    ).collect()[0]
-    return {r: float(row[f"r{i}"] or 0.0) for i, r in enumerate(runs)}
+    rows = pts.mapInPandas(_cost_sums(centres), "i int, cost double").groupBy("i").agg(F.sum("cost").alias("c")).collect()
+    return {runs[row["i"]]: float(row["c"]) for row in rows}
 
 
 def fit_centres(points: DataFrame, k: int, max_iter: int = 100, restarts: int = 10,
-                seed: int = 1, trial_iter: int = 10, finalists: int = 3) -> tuple[list[list[float]], float]:
+                seed: int = 1, trial_iter: int = 10, finalists: int = 3,
+                polish_iter: int = 500) -> tuple[list[list[float]], float]:
     """Sorted centres and total squared distance of the best restart (``points.features``).
 
     All restarts run ``trial_iter`` Lloyd steps; the ``finalists`` with the
     lowest cost at that point (Lloyd's cost never rises) continue to
-    convergence.
+    convergence or ``max_iter``.  If the winner has not settled by then, it
+    alone continues (at most ``polish_iter`` steps) so that labels and centres
+    agree.
     """
     pts = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -166,26 +234,26 @@ def fit_centres(points: DataFrame, k: int, max_iter: int = 100, restarts: int =
             if not active:
                 break
             runs = sorted(active)
-            partials = pts.mapInPandas(
-                _partial_sums({r: centres[r] for r in runs}, dims), "i int, label int, sums array<double>, n long"
-            )
-            rows = (
-                partials.groupBy("i", "label")
-                .agg(*[F.sum(F.col("sums")[d]).alias(f"s{d}") for d in range(dims)], F.sum("n").alias("n"))
-                .collect()
-            )
-            new = {r: [list(c) for c in centres[r]] for r in runs}
-            for row in rows:
-                new[runs[row["i"]]][row["label"]] = [row[f"s{d}"] / row["n"] for d in range(dims)]
+            new = _lloyd_step(pts, {r: centres[r] for r in runs}, dims)
             for r in runs:
                 if _settled(centres[r], new[r]):
                     active.discard(r)
                 centres[r] = new[r]
         contenders = [r for r in range(restarts) if r not in dropped]
         costs = _costs(pts, {r: centres[r] for r in contenders})
+        best = min(contenders, key=lambda r: (costs[r], r))
+        if best in active:
+            # The search stopped at max_iter before the winner settled; finish its
+            # Lloyd steps so that every point's nearest centre is its own cluster's mean.
+            for _ in range(polish_iter):
+                new = _lloyd_step(pts, {best: centres[best]}, dims)[best]
+                done = _settled(centres[best], new)
+                centres[best] = new
+                if done:
+                    break
+            costs = _costs(pts, {best: centres[best]})
     finally:
         pts.unpersist()
-    best = min(contenders, key=lambda r: (costs[r], r))
     return sorted(centres[best]), costs[best]
 
 
