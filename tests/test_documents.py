@@ -90,3 +90,13 @@ def test_against_python_json(spark, sf):
           [(v["subject"],) for v in good.values() if isinstance(v.get("subject"), str) and "Re" in v["subject"]])
     _same([(r.doc_id, r.good, r.error is None) for r in jobs.quarantine_bad_documents(spark, base).collect()],
           [(k, v is not None, v is not None) for k, v in parsed.items()])
+
+
+def test_read_collection_passes_format_and_query(spark, tmp_path):
+    from strata.sources.collection import read_collection, write_collection
+
+    # Made-up documents written as JSON lines.
+    docs = spark.createDataFrame([("d1", '{"a": 1}'), ("d2", "{}")], "doc_id string, source string")
+    write_collection(docs, str(tmp_path / "c"), fmt="json", mode="overwrite")
+    back = read_collection(spark, str(tmp_path / "c"), fmt="json", options={"primitivesAsString": "true"})
+    assert sorted(tuple(r) for r in back.select("doc_id", "source").collect()) == [("d1", '{"a": 1}'), ("d2", "{}")]
