@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 Trigger = dict  # keyword arguments of DataStreamWriter.trigger, e.g. {"processingTime": "15 seconds"}
@@ -26,17 +30,31 @@ def start_batches(
     return w.foreachBatch(handler).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Replace the output of one batch (replays overwrite, never duplicate)."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+def _attempt() -> str:
+    """A token that sorts by creation time, unique per write."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
+    """Write the output of one batch attempt to its own folder and return the folder.
+
+    Nothing is overwritten: a batch replayed after a failure writes a new
+    attempt, and readers keep only the latest attempt of each batch.  An
+    attempt that died before its write committed leaves no data files.
+    """
+    path = f"{folder}/batch_id={batch_id}/attempt={_attempt()}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All batch outputs of a folder, with their ``batch_id``; empty when nothing ran."""
+    """The latest attempt of every batch output in a folder, with ``batch_id``; empty when nothing ran."""
     try:
-        return spark.read.schema(f"{schema}, batch_id bigint").parquet(folder)
-    except Exception:
+        rows = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(folder)
+    except AnalysisException:
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def finish(query: StreamingQuery) -> None:

@@ -31,26 +31,24 @@ class Snapshots:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark, self.folder, self.schema = spark, folder, schema
-        self._last: int | None = None
+        self._last: tuple[int, str] | None = None
 
     def before(self, batch_id: int) -> DataFrame | None:
         """The latest snapshot written by a batch before ``batch_id``, if any."""
-        if self._last is None or self._last >= batch_id:
-            ids = (
-                read_batches(self.spark, self.folder, self.schema)
-                .where(F.col("batch_id") < batch_id)
-                .agg(F.max("batch_id").alias("b"))
-                .collect()
-            )
-            self._last = ids[0]["b"] if ids else None
-            if self._last is None:
-                return None
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch_id={self._last}")
+        if self._last is not None and self._last[0] < batch_id:
+            return self.spark.read.schema(self.schema).parquet(self._last[1])
+        snaps = read_batches(self.spark, self.folder, self.schema).where(F.col("batch_id") < batch_id)
+        ids = snaps.agg(F.max("batch_id").alias("b")).collect()
+        b = ids[0]["b"] if ids else None
+        if b is None:
+            # no earlier batch wrote a non-empty snapshot
+            return None
+        return snaps.where(F.col("batch_id") == b).drop("batch_id")
 
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
-        write_batch(df, self.folder, batch_id)
-        self._last = batch_id
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch_id={batch_id}")
+        path = write_batch(df, self.folder, batch_id)
+        self._last = (batch_id, path)
+        return self.spark.read.schema(self.schema).parquet(path)
 
 
 def count_min_shape(eps: float, delta: float) -> tuple[int, int]:

@@ -178,3 +178,16 @@ def test_jobs_resume_from_their_root(spark, tmp_path):
     n1 = jobs.message_stream_index(spark, base, root=idx_root).count()
     n2 = jobs.message_stream_index(spark, base, root=idx_root).count()
     assert n1 == n2
+
+
+def test_replayed_batch_is_read_once(spark, tmp_path):
+    import os
+
+    from strata.streaming.runner import read_batches, write_batch
+
+    folder = str(tmp_path / "out")
+    write_batch(spark.createDataFrame([(1,)], "x int"), folder, 0)
+    write_batch(spark.createDataFrame([(2,)], "x int"), folder, 1)
+    write_batch(spark.createDataFrame([(3,)], "x int"), folder, 1)  # replay of batch 1
+    assert sorted((r.x, r.batch_id) for r in read_batches(spark, folder, "x int").collect()) == [(1, 0), (3, 1)]
+    assert len(os.listdir(os.path.join(folder, "batch_id=1"))) == 2  # nothing was removed
