@@ -36,7 +36,10 @@ def read_written(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a table and return it read back (which also cuts the lineage)."""
+    """Write a table the job owns (a fresh folder of this run) and return it read back.
+
+    Reading it back also cuts the lineage.
+    """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
