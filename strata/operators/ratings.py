@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from strata.functions.text import split_tokens
 
 
-def transactions(baskets: DataFrame) -> DataFrame:
-    """One row per distinct transaction with a customer: ``txn_id, user, items, created``.
+def transactions(baskets: DataFrame, keep_created: bool = False) -> DataFrame:
+    """One row per distinct transaction with a customer: ``txn_id, user, items`` (and ``created``).
 
     Re-delivered transactions are identical rows and are removed by ``distinct``.
-
     ``items`` are the line's tokens (split on runs of spaces and tabs, empty
-    tokens dropped, case kept) in line order, repeats included.
+    tokens dropped, case kept) in line order, repeats included.  ``created``
+    is read only when asked for, so the scan stays narrow.
     """
+    extra = ["created"] if keep_created else []
     return (
         baskets.where(F.col("user").isNotNull())
-        .select("txn_id", "user", "line", "created")
+        .select("txn_id", "user", "line", *extra)
         .distinct()
-        .select("txn_id", "user", split_tokens(F.col("line")).alias("items"), "created")
+        .select("txn_id", "user", split_tokens(F.col("line")).alias("items"), *extra)
     )
 
 
@@ -58,6 +59,13 @@ def user_transaction_counts(txns: DataFrame) -> DataFrame:
     return txns.groupBy("user").agg(F.count(F.lit(1)).alias("total"))
 
 
+def transaction_counts(baskets: DataFrame) -> DataFrame:
+    """Transactions per customer straight from baskets, reading only ids and customers."""
+    return user_transaction_counts(
+        baskets.where(F.col("user").isNotNull()).select("txn_id", "user").distinct()
+    )
+
+
 def user_item_support(txns: DataFrame) -> DataFrame:
     """Transactions of each customer holding each item (an item counts once per transaction)."""
     return (

@@ -36,7 +36,7 @@ def clean_baskets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_transaction_counts(spark: SparkSession, base: str) -> DataFrame:
-    return rt.user_transaction_counts(_txns(spark, base))
+    return rt.transaction_counts(read_table(spark, base, "baskets"))
 
 
 def user_item_support(spark: SparkSession, base: str) -> DataFrame:
