@@ -3,12 +3,12 @@
 One minus the Jaccard similarity is a metric.  Pivots drawn at random can't divide
 texts, since unrelated ones all lie at distance one from each other, so pivots are
 elected where texts already agree: the n-grams of a text are dealt into so many
-parts that two similar texts agree on all of one, and the smallest id of each
-group that agrees is its pivot.  A text within the radius of a pivot is linked
+parts that two similar texts agree on all of one, and of each group that
+agrees the one with the most company is its pivot.  A text within the radius of a pivot is linked
 with it.  For the others the triangle inequality leaves a window of distances,
 and texts near its border are copied to both sides.  Inside a window, two similar
-texts must share a difference to the pivot; the groups that share one elect
-pivots of their own, and so on until no group is left.
+texts must share one of their first differences to the pivot; the groups that do
+elect pivots of their own, and so on until no group is left.
 """
 
 from __future__ import annotations
@@ -92,54 +92,90 @@ def _shingled(docs: DataFrame, n: int, percent: int | None) -> DataFrame:
     return rows.mapInArrow(read, "doc_id long, n_shingles long, digest binary, items array<long>")
 
 
-def _with_pivots(keyed: DataFrame) -> DataFrame:
-    """Pairs ``(id, pivot)`` from rows ``(key, id, settled)``: each member with the smallest id of its group.
+def _ranked(keyed: DataFrame) -> DataFrame:
+    """Rows ``(key, place, settled, mixed)`` of all groups of two or more in ``keyed(key, id)``.
 
-    Groups whose members are all settled, linked with one pivot already, are done.
+    A ``place`` is ``(-popularity, id)``, popularity being the size of all groups
+    of an id.  It orders sets for good: those that the others are copies of come
+    first, which makes them pivots that most of their group lies near to.
+    """
+    shared = keyed.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("key"))).where("n > 1")
+    shared = written(shared, "shared_signatures")
+    places = shared.groupBy("id").agg((-F.sum("n")).alias("rank")).select("id", F.struct("rank", "id").alias("place"))
+    return shared.join(places, "id").select("key", "place", F.lit(False).alias("settled"), F.lit(False).alias("mixed"))
+
+
+def _with_pivots(keyed: DataFrame, count: int) -> DataFrame:
+    """Pairs ``(place, pivot, frame)`` from rows ``(key, place, settled, mixed)``: each member with its group's pivots.
+
+    The first ``count`` members of a group are its pivots; what follows them meets
+    again by its differences to the last, the ``frame``.  Settled members are linked
+    with one pivot already.  A group needs another, and a mixed one, which is there
+    to bring the two kinds together, needs both.
     """
     group = W.partitionBy("key")
+    is_open = F.max(~F.col("settled")).over(group) & (~F.col("mixed") | F.max("settled").over(group))
+    ranked = keyed.withColumn("open", is_open).withColumn("number", F.row_number().over(group.orderBy("place")))
+    pivots = F.collect_list(F.when(F.col("number") <= count, F.col("place"))).over(group)
     return (
-        keyed.withColumn("pivot", F.min("id").over(group))
-        .withColumn("open", F.max(~F.col("settled")).over(group))
-        .where("open and id <> pivot")
-        .select("id", "pivot")
-        .distinct()
+        ranked.withColumn("pivots", pivots)
+        .where("open")
+        .select("place", F.array_max("pivots").alias("last"), F.explode("pivots").alias("pivot"))
+        .where("pivot < place")
+        .groupBy("place", "pivot")
+        .agg(F.max(F.col("pivot") == F.col("last")).alias("frame"))
     )
 
 
-def similar_pairs(docs: DataFrame, keyed: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all sets which similar pairs connect; ``keyed`` has ``(key, id)``."""
-    pairs = written(_with_pivots(keyed.withColumn("settled", F.lit(False))), "pivot_pairs")
-    members = pairs.select(F.col("id").alias("doc_id")).union(pairs.select("pivot")).distinct()
-    sets = written(_shingled(docs.join(members, "doc_id", "left_semi"), n, None).select(F.col("doc_id").alias("id"), "items"), "pivot_sets").dropDuplicates(["id"])
-    links = None
+def similar_pairs(docs: DataFrame, keyed: DataFrame, n: int, percent: int) -> DataFrame | None:
+    """Links ``(a, b)`` that connect all sets which similar pairs connect, None if there are none.
+
+    ``keyed`` has the signatures ``(key, id)``.  Pivots come later in each round
+    and grow in number, so few rounds are needed.
+    """
+    pairs = written(_with_pivots(_ranked(keyed), 1), "pivot_pairs")
+    members = pairs.select(F.col("place.id").alias("doc_id")).union(pairs.select("pivot.id")).distinct()
+    sets = written(_shingled(docs.join(members, "doc_id", "left_semi"), n, None).select("doc_id", "items").dropDuplicates(["doc_id"]), "pivot_sets")
+    links, count = None, 1
     while not pairs.isEmpty():
-        both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("items").alias("center")), "pivot")
+        count *= 16
+        centers = sets.select(F.col("doc_id").alias("center_id"), F.col("items").alias("center"))
+        both = pairs.join(sets, F.col("place.id") == F.col("doc_id")).join(centers, F.col("pivot.id") == F.col("center_id"))
         own, missed = F.array_except("items", "center"), F.array_except("center", "items")
-        measured = both.select("id", "pivot", F.size("items").alias("size"), own.alias("own"), missed.alias("missed")).withColumn(
+        measured = both.select("place", "pivot", "frame", "center", F.size("items").alias("size"), own.alias("own"), missed.alias("missed")).withColumn(
             "shared", F.col("size") - F.size("own")
         )
-        union = F.col("shared") + F.size("own") + F.size("missed")
-        # a set similar to this one lacks at most so many of its elements
-        slack = F.floor(F.col("size") * (100 - percent) / percent) + 1
+        union, apart = F.col("shared") + F.size("own") + F.size("missed"), F.size("own") + F.size("missed")
+        # Similar sets of sizes a and b differ in at most limit * (a + b) elements; sets that aren't near the pivot
+        # differ from it in more.  So if x is similar to such a set, they share over half of what x differs in, and
+        # one of the first few such elements in any order; x itself not being near, it shares all but limit * (a + b).
+        limit = (100 - percent) / (100 + percent)
+        half = F.floor((apart + limit * (F.size("center") - F.col("size"))) / 2 - 1e-9) + 1
+        most = F.floor(limit * F.col("size") * (100 + percent) / percent + 1e-9)
+        first = lambda least: F.greatest(F.lit(0), apart - F.greatest(F.lit(1), least) + 1).cast("int")
         measured = written(
             measured.select(
-                "id", "pivot", (100 * F.col("shared") >= percent * union).alias("near"),
+                "place", "pivot", "frame", (100 * F.col("shared") >= percent * union).alias("near"),
                 F.floor((1 - F.col("shared") / union) / ((100 - percent) / 100 + 1e-9)).cast("int").alias("window"),
-                F.when(F.size("own") > slack, F.col("own")).otherwise(F.concat("own", "missed")).alias("differences"),
+                F.concat("own", "missed").alias("differences"), first(half).alias("few"), first(apart - most).alias("many"),
             ),
             "pivot_distances",
         )
-        near = measured.where("near").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+        near = measured.where("near").select(F.col("place.id").alias("a"), F.col("pivot.id").alias("b"))
         links = near if links is None else links.unionByName(near)
+        measured = measured.where("frame")
         regions = measured.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.min("near").alias("done")).where("n > 1 and not done").select("pivot")
+        inside = measured.join(regions, "pivot", "left_semi").withColumn("window", F.explode(F.array("window", F.col("window") + 1)))
+        keys = lambda rows, mixed, count: rows.select(
+            "place", F.col("near").alias("settled"), F.lit(mixed).alias("mixed"), "pivot", "window", F.explode(F.slice("differences", F.lit(1), F.col(count))).alias("difference")
+        )
         keyed = (
-            measured.join(regions, "pivot", "left_semi")
-            .select("id", "pivot", "near", F.explode(F.array("window", F.col("window") + 1)).alias("window"), "differences")
-            .select("id", F.col("near").alias("settled"), "pivot", "window", F.explode("differences").alias("difference"))
-            .select(F.xxhash64("pivot", "window", "difference").alias("key"), "id", "settled")
+            keys(inside.where("not near"), False, "few")
+            .unionByName(keys(inside.where("near"), True, "few"))
+            .unionByName(keys(inside.where("not near"), True, "many"))
+            .select(F.xxhash64("pivot.id", "window", "difference", "mixed").alias("key"), "place", "settled", "mixed")
         )
-        pairs = written(_with_pivots(keyed), "pivot_pairs")
+        pairs = written(_with_pivots(keyed, count), "pivot_pairs")
     return links
 
 
