@@ -15,12 +15,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def json_object(text: Column) -> Column:
+    """The text as VARIANT if it is exactly one JSON object, white space around it allowed; else NULL.
+
+    The parser stops at the end of the first value.  Text that is complete both
+    as the element of a list and as the member of an object has nothing behind it.
+    An object that repeats a key is rejected, as VARIANT can't hold it.
+    """
+    v = F.try_parse_json(text)
+    whole = (
+        F.schema_of_variant(v).startswith("OBJECT")
+        & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    )
+    return F.when(whole, v)
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text (surrounding white space allowed) is exactly one JSON object."""
-    kind = F.schema_of_variant(F.try_parse_json(text))
-    return F.coalesce(
-        kind.startswith("OBJECT") & F.regexp_like(text, F.lit(r"\}\s*$")), F.lit(False)
-    )
+    return json_object(text).isNotNull()
 
 
 def json_type_name(v: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import fence
 from strata.functions.json import (
+    json_object,
     json_type_name,
     text_map,
     value_text,
@@ -31,14 +32,10 @@ def distinct_documents(collection: DataFrame, key: str = "doc_id", source: str =
 
 def parse_documents(collection: DataFrame, key: str = "doc_id", source: str = "source") -> DataFrame:
     """Adds ``doc`` (VARIANT, NULL for bad sources) and ``valid``; each source is parsed once."""
-    parsed = collection.select(
-        F.col(key).alias("doc_id"), F.col(source).alias("source"), F.try_parse_json(F.col(source)).alias("v")
+    parsed = fence(
+        collection.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), json_object(F.col(source)).alias("doc"))
     )
-    valid = F.coalesce(
-        F.schema_of_variant(F.col("v")).startswith("OBJECT") & F.regexp_like(F.col("source"), F.lit(r"\}\s*$")),
-        F.lit(False),
-    )
-    return fence(parsed.select("doc_id", "source", valid.alias("valid"), F.when(valid, F.col("v")).alias("doc")))
+    return parsed.select("doc_id", "source", F.col("doc").isNotNull().alias("valid"), "doc")
 
 
 def scan_documents(collection: DataFrame) -> DataFrame:
