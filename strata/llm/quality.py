@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions import fence
 from strata.llm.common import text_or_empty, words_of
 from strata.sources.tables import read_table
 
@@ -125,7 +126,8 @@ def broken_rules(rules: Sequence[Rule] = RULES) -> Column:
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The documents that break no rule, with the columns of ``docs``; a null text has no words."""
     whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    return with_measures(whole).where(F.size(broken_rules(rules)) == 0).select("doc.*")
+    judged = fence(with_measures(whole).select("doc", (F.size(broken_rules(rules)) == 0).alias("good")))
+    return judged.where("good").select("doc.*")
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
