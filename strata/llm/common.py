@@ -7,10 +7,14 @@ On text columns that is the pattern ``WORDS``; on UTF-8 bytes it is exactly
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.store import materialize
+from strata.context import work_path
+from strata.sources.store import materialize, write_table
 
 WORDS = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -27,17 +31,13 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, SPACES), lambda w: w != F.lit(""))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and return it read back.
-
-    Spark drops the shuffle files of the write as soon as it ends, so a job of
-    several written steps needs the disk of its largest step only.
-    """
-    spark = df.sparkSession
+@contextmanager
+def _files_of_shuffles_go(spark: SparkSession) -> Iterator[None]:
+    """Spark drops the shuffle files of a query as soon as it ends."""
     before = spark.conf.get(_CLEANUP, None)
     spark.conf.set(_CLEANUP, "true")
     try:
-        return materialize(df, name)
+        yield
     finally:
         if before is None:
             spark.conf.unset(_CLEANUP)
@@ -45,6 +45,38 @@ def written(df: DataFrame, name: str) -> DataFrame:
             spark.conf.set(_CLEANUP, before)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return it read back.
+
+    Its shuffle files go with the end of the write, so a job of several
+    written steps needs the disk of its largest step only.
+    """
+    with _files_of_shuffles_go(df.sparkSession):
+        return materialize(df, name)
+
+
+class Steps:
+    """Tables that one job writes on its way, emptied as soon as nothing reads them any more."""
+
+    def __init__(self) -> None:
+        self._paths: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """:func:`written`, remembered for :meth:`clear`."""
+        path = work_path(df.sparkSession, name)
+        with _files_of_shuffles_go(df.sparkSession):
+            table = write_table(df, path)
+        self._paths.append((table, path))
+        return table
+
+    def clear(self, *tables: DataFrame) -> None:
+        """Give up the disk of tables that this object wrote; nothing may read them afterwards."""
+        for table, path in self._paths:
+            if any(table is t for t in tables):
+                table.sparkSession.createDataFrame([], table.schema).write.mode("overwrite").parquet(path)
+        self._paths = [x for x in self._paths if not any(x[0] is t for t in tables)]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

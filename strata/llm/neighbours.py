@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from strata.llm.common import text_or_empty, written
+from strata.llm.common import Steps, text_or_empty
 from strata.llm.components import components
 from strata.llm.hashing import WordHashes, mixed, runs
 from strata.sources.tables import read_table
@@ -92,15 +92,13 @@ def _shingled(docs: DataFrame, n: int, percent: int | None) -> DataFrame:
     return rows.mapInArrow(read, "doc_id long, n_shingles long, digest binary, items array<long>")
 
 
-def _ranked(keyed: DataFrame) -> DataFrame:
-    """Rows ``(key, place, settled, mixed)`` of all groups of two or more in ``keyed(key, id)``.
+def _ranked(shared: DataFrame) -> DataFrame:
+    """Rows ``(key, place, settled, mixed)`` from ``shared(key, id, n)``, ``n`` being the size of the key's group.
 
     A ``place`` is ``(-popularity, id)``, popularity being the size of all groups
     of an id.  It orders sets for good: those that the others are copies of come
     first, which makes them pivots that most of their group lies near to.
     """
-    shared = keyed.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("key"))).where("n > 1")
-    shared = written(shared, "shared_signatures")
     places = shared.groupBy("id").agg((-F.sum("n")).alias("rank")).select("id", F.struct("rank", "id").alias("place"))
     return shared.join(places, "id").select("key", "place", F.lit(False).alias("settled"), F.lit(False).alias("mixed"))
 
@@ -127,55 +125,63 @@ def _with_pivots(keyed: DataFrame, count: int) -> DataFrame:
     )
 
 
-def similar_pairs(docs: DataFrame, keyed: DataFrame, n: int, percent: int) -> DataFrame | None:
+def similar_pairs(docs: DataFrame, shared: DataFrame, n: int, percent: int, steps: Steps) -> DataFrame | None:
     """Links ``(a, b)`` that connect all sets which similar pairs connect, None if there are none.
 
-    ``keyed`` has the signatures ``(key, id)``.  Pivots come later in each round
-    and grow in number, so few rounds are needed.
+    ``shared`` has the signatures ``(key, id, n)`` that ``n`` sets each have in
+    common.  Pivots come later in each round and grow in number, so few rounds
+    are needed.
     """
-    pairs = written(_with_pivots(_ranked(keyed), 1), "pivot_pairs")
+    pairs = steps.write(_with_pivots(_ranked(shared), 1), "pivot_pairs")
+    steps.clear(shared)
     members = pairs.select(F.col("place.id").alias("doc_id")).union(pairs.select("pivot.id")).distinct()
-    sets = written(_shingled(docs.join(members, "doc_id", "left_semi"), n, None).select("doc_id", "items").dropDuplicates(["doc_id"]), "pivot_sets")
+    sets = steps.write(_shingled(docs.join(members, "doc_id", "left_semi"), n, None).select("doc_id", "items").dropDuplicates(["doc_id"]), "pivot_sets")
     links, count = None, 1
     while not pairs.isEmpty():
         count *= 16
-        centers = sets.select(F.col("doc_id").alias("center_id"), F.col("items").alias("center"))
-        both = pairs.join(sets, F.col("place.id") == F.col("doc_id")).join(centers, F.col("pivot.id") == F.col("center_id"))
+        # Both sides read the sets alike, so that they are shuffled once.
+        both = pairs.join(sets.alias("member"), F.col("place.id") == F.col("member.doc_id")).join(sets.alias("pivots"), F.col("pivot.id") == F.col("pivots.doc_id"))
+        both = both.select("place", "pivot", "frame", F.col("member.items").alias("items"), F.col("pivots.items").alias("center"))
         own, missed = F.array_except("items", "center"), F.array_except("center", "items")
         measured = both.select("place", "pivot", "frame", "center", F.size("items").alias("size"), own.alias("own"), missed.alias("missed")).withColumn(
             "shared", F.col("size") - F.size("own")
         )
         union, apart = F.col("shared") + F.size("own") + F.size("missed"), F.size("own") + F.size("missed")
-        # Similar sets of sizes a and b differ in at most limit * (a + b) elements; sets that aren't near the pivot
-        # differ from it in more.  So if x is similar to such a set, they share over half of what x differs in, and
-        # one of the first few such elements in any order; x itself not being near, it shares all but limit * (a + b).
+        # Similar sets of sizes a and b differ in at most limit * (a + b) elements.  So what x differs in from the pivot,
+        # any similar set differs in too, but for that many: they share one of the first ``most + 1`` such elements in
+        # any order.  Sets that aren't near the pivot differ from it in more than limit * (b + c), so x and such a set
+        # share over half of what x differs in, which is the stronger bound where x is near the pivot itself.
         limit = (100 - percent) / (100 + percent)
         half = F.floor((apart + limit * (F.size("center") - F.col("size"))) / 2 - 1e-9) + 1
         most = F.floor(limit * F.col("size") * (100 + percent) / percent + 1e-9)
         first = lambda least: F.greatest(F.lit(0), apart - F.greatest(F.lit(1), least) + 1).cast("int")
-        measured = written(
+        measured = steps.write(
             measured.select(
                 "place", "pivot", "frame", (100 * F.col("shared") >= percent * union).alias("near"),
                 F.floor((1 - F.col("shared") / union) / ((100 - percent) / 100 + 1e-9)).cast("int").alias("window"),
-                F.concat("own", "missed").alias("differences"), first(half).alias("few"), first(apart - most).alias("many"),
+                F.least(first(half), first(apart - most)).alias("few"),
+                F.when(F.col("frame"), F.slice(F.concat("own", "missed"), F.lit(1), first(apart - most))).alias("differences"),
             ),
             "pivot_distances",
         )
-        near = measured.where("near").select(F.col("place.id").alias("a"), F.col("pivot.id").alias("b"))
+        near = steps.write(measured.where("near").select(F.col("place.id").alias("a"), F.col("pivot.id").alias("b")), "links")
         links = near if links is None else links.unionByName(near)
-        measured = measured.where("frame")
-        regions = measured.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.min("near").alias("done")).where("n > 1 and not done").select("pivot")
-        inside = measured.join(regions, "pivot", "left_semi").withColumn("window", F.explode(F.array("window", F.col("window") + 1)))
-        keys = lambda rows, mixed, count: rows.select(
-            "place", F.col("near").alias("settled"), F.lit(mixed).alias("mixed"), "pivot", "window", F.explode(F.slice("differences", F.lit(1), F.col(count))).alias("difference")
+        frames = measured.where("frame")
+        regions = frames.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.min("near").alias("done"), F.max("near").alias("both")).where("n > 1 and not done").select("pivot", "both")
+        inside = frames.join(regions, "pivot").withColumn("window", F.explode(F.array("window", F.col("window") + 1)))
+        few = F.slice("differences", F.lit(1), F.col("few"))
+        keys = lambda rows, mixed, first: rows.select(
+            "place", F.col("near").alias("settled"), F.lit(mixed).alias("mixed"), "pivot", "window", F.explode(first).alias("difference")
         )
         keyed = (
-            keys(inside.where("not near"), False, "few")
-            .unionByName(keys(inside.where("near"), True, "few"))
-            .unionByName(keys(inside.where("not near"), True, "many"))
+            keys(inside.where("not near"), False, few)
+            .unionByName(keys(inside.where("near"), True, few))
+            .unionByName(keys(inside.where("not near and both"), True, F.col("differences")))
             .select(F.xxhash64("pivot.id", "window", "difference", "mixed").alias("key"), "place", "settled", "mixed")
         )
-        pairs = written(_with_pivots(keyed, count), "pivot_pairs")
+        before, pairs = pairs, steps.write(_with_pivots(keyed, count), "pivot_pairs")
+        steps.clear(before, measured)
+    steps.clear(sets)
     return links
 
 
@@ -187,10 +193,15 @@ def similar_texts(docs: DataFrame, n: int, percent: int) -> DataFrame:
     that links reach.  Texts shorter than ``n`` words are one shingle; texts
     without words, null ones included, link with nothing, and so do null ids.
     """
-    rows = written(_shingled(docs, n, percent), "signatures")
+    steps = Steps()
+    signed = steps.write(_shingled(docs, n, percent), "signatures")
+    rows = steps.write(signed.drop("items"), "text_digests")
     classes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    firsts = rows.join(classes, (rows["digest"] == classes["digest"]) & (rows["doc_id"] == classes["first"]), "left_semi")
-    links = similar_pairs(docs, firsts.select(F.explode("items").alias("key"), F.col("doc_id").alias("id")), n, percent)
+    firsts = signed.join(classes, (signed["digest"] == classes["digest"]) & (signed["doc_id"] == classes["first"]), "left_semi")
+    keyed = firsts.select(F.explode("items").alias("key"), F.col("doc_id").alias("id"))
+    shared = steps.write(keyed.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("key"))).where("n > 1"), "shared_signatures")
+    steps.clear(signed)
+    links = similar_pairs(docs, shared, n, percent, steps)
     if links is not None:
         groups = components(links)
         classes = classes.join(groups, classes["first"] == groups["id"], "left").select("digest", F.coalesce("component_id", "first").alias("component_id"))
