@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType, Ti
 
 from strata.context import work_path
 from strata.operators import mail as ml
-from strata.sources.files import scan_file_tree
+from strata.sources.files import list_files, read_files, scan_file_tree
 from strata.sources.store import append_new, write_table
 from strata.sources.tables import read_table
 
@@ -80,9 +80,9 @@ def mail_subject_search(spark: SparkSession, base: str, needle: str = "Re", fold
 
 
 def archive_load(spark: SparkSession, root: str, collection: str, quarantine: str, folder: str = SENT) -> DataFrame:
-    """Walk a raw mail tree, keep one folder, parse, quarantine failures, load the rest."""
-    files = scan_file_tree(spark, root).withColumnRenamed("content", "raw")
-    parsed = ml.parse_mails(ml.filter_folder(files, folder))
+    """Walk a raw mail tree, read one folder's files, parse, quarantine failures, load the rest."""
+    files = read_files(ml.filter_folder(list_files(spark, root), folder), root)
+    parsed = ml.parse_mails(files, raw="content")
     write_table(ml.parse_errors(parsed), quarantine)
     return load_mails(ml.good_mails(parsed), collection)
 

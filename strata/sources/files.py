@@ -1,50 +1,100 @@
-"""File trees read as tables: one row per file with its path and whole content."""
+"""File trees read as tables: one row per file with its path and whole content.
+
+Tasks list the folders and read the files themselves, because Spark's own file
+scan skips names that start with ``_`` or ``.`` as well as empty files.  ``root``
+is a URI (``s3://...``, ``hdfs://...``) or a plain path that every executor mounts.
+"""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable, Iterator
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-def _read_files(spark: SparkSession, pattern: str, recursive: bool = False) -> DataFrame | None:
-    reader = spark.read.format("binaryFile")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    try:
-        return reader.load(pattern)
-    except AnalysisException:  # the pattern matches nothing
-        return None
+def _tasks(root: str, batch_bytes: int = 32 << 20) -> tuple[Callable, Callable, Callable]:
+    """Functions over Arrow batches that list one folder, walk folders and read files below ``root``.
+
+    They refer to nothing in this package, so executors need pyarrow only.
+    """
+    import pyarrow as pa
+    from pyarrow import fs
+
+    def opened() -> tuple[Any, str]:
+        if "://" in root and not root.startswith("file:"):
+            store, base = fs.FileSystem.from_uri(root)
+        else:
+            store, base = fs.LocalFileSystem(), "/" + root.removeprefix("file:").lstrip("/")
+        return store, base.rstrip("/")
+
+    def entries(store, base: str, folder: str) -> Iterator[tuple[str, bool]]:
+        for info in store.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"))):
+            yield f"{folder}/{info.base_name}".lstrip("/"), info.type == fs.FileType.Directory
+
+    def children(batches):
+        store, base = opened()
+        for batch in batches:
+            for folder in batch["path"].to_pylist():
+                found = list(entries(store, base, folder))
+                yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.string()), pa.array([d for _, d in found], pa.bool_())], ["path", "folder"])
+
+    def walk(batches):
+        store, base = opened()
+        for batch in batches:
+            top = list(zip(batch["path"].to_pylist(), batch["folder"].to_pylist()))
+            yield pa.RecordBatch.from_arrays([pa.array([p for p, is_folder in top if not is_folder], pa.string())], ["path"])
+            todo = [p for p, is_folder in top if is_folder]
+            while todo:
+                found = list(entries(store, base, todo.pop()))
+                todo += [p for p, is_folder in found if is_folder]
+                yield pa.RecordBatch.from_arrays([pa.array([p for p, is_folder in found if not is_folder], pa.string())], ["path"])
+
+    def read(batches):
+        store, base = opened()
+        paths, contents, size = [], [], 0
 
+        def rows():
+            return pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(contents, pa.string())], ["path", "content"])
 
-def scan_file_tree(spark: SparkSession, root: str, max_depth: int = 16) -> DataFrame:
-    """``path`` (relative to ``root``) and ``content`` of every file below ``root``.
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                with store.open_input_stream(f"{base}/{path}", compression=None) as file:
+                    data = file.read()
+                try:
+                    contents.append(data.decode("utf-8"))
+                except UnicodeDecodeError:
+                    contents.append(None)
+                paths.append(path)
+                size += len(data)
+                if size >= batch_bytes:
+                    yield rows()
+                    paths, contents, size = [], [], 0
+        yield rows()
 
-    Spark's recursive listing skips files and folders whose names start with
-    ``_`` or ``.`` (``_sent_mail`` would vanish).  So the tree is read once
-    recursively, and then once per depth with a glob that matches only such
-    hidden names; each hidden folder found is listed with its subtree.  The
-    pieces never overlap: the recursive listings stop at hidden names, and
-    each hidden name is matched at exactly one depth.  Contents are decoded
-    as UTF-8, line ends kept.
+    return children, walk, read
 
-    File scans never open empty files, so those come from the file listing
-    the readers already hold (``inputFiles``): listed paths without a scanned
-    row are added with empty content.  Only paths are shuffled for that.
+
+def _spread(df: DataFrame) -> DataFrame:
+    """Deal paths over all shuffle partitions; a given number isn't merged again for being small."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` (relative to ``root``) of every file at any depth, whatever its name.
+
+    The entries of ``root`` are dealt over the tasks, which walk their folders.
     """
-    root = root.rstrip("/")
-    parts = [_read_files(spark, root, recursive=True)]
-    for d in range(max_depth):
-        for hidden in ("_*", ".*"):
-            parts.append(_read_files(spark, root + "/*" * d + "/" + hidden, recursive=True))
-    parts = [p for p in parts if p is not None]
-    if not parts:
-        return spark.createDataFrame([], "path string, content string")
-    out = parts[0].select("path", "content")
-    for p in parts[1:]:
-        out = out.unionByName(p.select("path", "content"))
-    rel = F.expr(f"substring(path, instr(path, '{root}/') + {len(root) + 1})")
-    scanned = out.select(rel.alias("path"), F.decode("content", "UTF-8").alias("content"))
-    listed = spark.createDataFrame([(f,) for p in parts for f in p.inputFiles()], "path string").select(rel.alias("path"))
-    empty = listed.join(scanned.select("path"), "path", "left_anti").select("path", F.lit("").alias("content"))
-    return scanned.unionByName(empty)
+    children, walk, _ = _tasks(root)
+    top = spark.createDataFrame([("",)], "path string").coalesce(1).mapInArrow(children, "path string, folder boolean")
+    return _spread(top).mapInArrow(walk, "path string")
+
+
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """``path`` and ``content`` of the listed ``files``: the text as it is, NULL if it isn't UTF-8."""
+    return _spread(files.select("path")).mapInArrow(_tasks(root)[2], "path string, content string")
+
+
+def scan_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` and ``content`` of every file below ``root``."""
+    return read_files(list_files(spark, root), root)

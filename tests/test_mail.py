@@ -133,3 +133,23 @@ def test_file_tree_lists_hidden_folders(spark, tmp_path):
         p.write_bytes(text.encode())
     got = {r.path: r.content for r in jobs.scan_tree(spark, str(tmp_path / "tree")).collect()}
     assert got == dict(files)
+
+
+def test_file_tree_keeps_odd_names_and_depths(spark, tmp_path):
+    deep = "/".join(["_d"] * 20) + "/x"
+    files = {"a b/100%.txt": b"1\r\n", "_k=v/f": b"2", deep: b"3", "empty": b"", "sent/bad": b"\xff\xfe", "x.gz": b"plain"}
+    for name, data in files.items():
+        target = tmp_path / "tree" / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(data)
+    got = [(r.path, r.content) for r in jobs.scan_tree(spark, str(tmp_path / "tree")).collect()]
+    assert sorted(got, key=str) == sorted(((n, None if n == "sent/bad" else d.decode()) for n, d in files.items()), key=str)
+
+
+def test_archive_load_quarantines_unreadable_files(spark, tmp_path):
+    target = tmp_path / "tree" / "u" / "sent"
+    target.mkdir(parents=True)
+    (target / "1").write_bytes(b"\xff\xfe")  # made up for the test: not UTF-8
+    loaded = jobs.archive_load(spark, str(tmp_path / "tree"), str(tmp_path / "mails"), str(tmp_path / "bad"))
+    assert loaded.count() == 0
+    assert [r.path for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == ["u/sent/1"]
