@@ -8,7 +8,7 @@ writes nested values as compact JSON.
 
 from __future__ import annotations
 
-
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -71,36 +71,18 @@ def value_text(v: Column, member_text: Column) -> Column:
     )
 
 
-def _convert_type(t: str) -> str:
-    t = t.strip()
-    if t in ("VARIANT", "VOID"):
-        return "STRING"
-    if t.startswith("OBJECT<"):
-        inner = t[len("OBJECT<"):-1]
-        fields = []
-        for name, typ in _split_fields(inner):
-            fields.append(f"`{name}`: {_convert_type(typ)}")
-        return "STRUCT<" + ", ".join(fields) + ">" if fields else "STRING"
-    if t.startswith("ARRAY<"):
-        return "ARRAY<" + _convert_type(t[len("ARRAY<"):-1]) + ">"
-    return t
-
-
-def _split_fields(inner: str) -> Iterable[tuple[str, str]]:
-    depth, start, parts = 0, 0, []
-    for i, ch in enumerate(inner):
-        if ch in "<(":
-            depth += 1
-        elif ch in ">)":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            parts.append(inner[start:i])
-            start = i + 1
-    if inner.strip():
-        parts.append(inner[start:])
-    for p in parts:
-        name, _, typ = p.partition(":")
-        yield name.strip(), typ.strip()
+#: In the type of a VARIANT: quoted names, plain names, and the types that tables lack.
+_TYPE_PARTS = re.compile(r"(`(?:[^`]|``)*`)|(\w+)(?=\s*:)|(OBJECT<>|\bVOID\b|\bVARIANT\b)|(OBJECT<)")
+
+
+def _table_type(variant_type: str) -> str:
+    """The type as a column type: objects are structs; what has no single type is text."""
+
+    def part(m: re.Match) -> str:
+        quoted, plain, text, _ = m.groups()
+        return quoted or (f"`{plain}`" if plain else "STRING" if text else "STRUCT<")
+
+    return _TYPE_PARTS.sub(part, variant_type)
 
 
 def ddl_from_variant_schemas(fields: Iterable[tuple[str, str]]) -> str:
@@ -109,8 +91,5 @@ def ddl_from_variant_schemas(fields: Iterable[tuple[str, str]]) -> str:
     Keys whose values disagree in type (merged to VARIANT) or are always null
     become STRING, so mixed values are read as text.
     """
-    cols = [f"`{k.replace('`', '``')}` {_convert_type(t)}" for k, t in sorted(fields) if k is not None]
+    cols = [f"`{k.replace('`', '``')}` {_table_type(t)}" for k, t in sorted(fields) if k is not None]
     return ", ".join(cols) if cols else "`_empty` STRING"
-
-
-

@@ -10,13 +10,15 @@ gives an empty string), objects as compact JSON and null as an empty string.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import fence
 from strata.functions.json import (
+    ddl_from_variant_schemas,
     json_object,
     json_type_name,
     text_map,
@@ -138,35 +140,56 @@ def split_valid(collection: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def infer_table(spark, collection: DataFrame, key: str = "doc_id") -> DataFrame:
+def infer_table(collection: DataFrame, key: str = "doc_id", strings: Sequence[str] = ()) -> DataFrame:
     """Infer a typed table from the JSON sources of valid documents.
 
     The schema is merged across all documents with ``schema_of_variant_agg``
-    (a distributed aggregate; only the schema string reaches the driver).
-    Top-level keys whose values disagree in type become text.
+    (a distributed aggregate; only one type per top-level key reaches the driver).
+    Top-level keys whose values disagree in type become text, except for those
+    named in ``strings``, where only JSON strings count and others are NULL.
     """
-    from strata.functions.json import ddl_from_variant_schemas
-
     d = parse_documents(distinct_documents(collection, key)).where(F.col("valid"))
-    per_key = (
-        d.select(F.explode(F.map_entries(F.from_json(F.col("source"), "map<string,variant>"))).alias("e"))
-        .groupBy(F.col("e.key").alias("k"))
-        .agg(F.schema_of_variant_agg(F.col("e.value")).alias("t"))
-    )
-    rows = per_key.collect()  # one row per distinct top-level key
-    ddl = ddl_from_variant_schemas([(r["k"], r["t"]) for r in rows])
-    return d.select(F.from_json(F.col("source"), ddl).alias("r")).select("r.*")
-
-
-def sql_over_documents(spark, collection: DataFrame, sql: str, table: str = "docs") -> DataFrame:
-    """Register the inferred table under ``table`` and run the caller's SQL."""
-    infer_table(spark, collection).createOrReplaceTempView(table)
-    return spark.sql(sql)
+    members = F.from_json(F.col("source"), "map<string,variant>")
+    per_key = d.select(F.explode(members)).groupBy("key").agg(F.schema_of_variant_agg("value").alias("type"))
+    types = {r["key"]: r["type"] for r in per_key.collect()}  # one row per distinct top-level key
+    table = d.select(F.from_json(F.col("source"), ddl_from_variant_schemas(types.items())).alias("r"), members.alias("m"))
+    columns = []
+    for name in sorted(types):
+        value = F.col("r").getField(name)
+        if name in strings:
+            member = F.element_at("m", F.lit(name))
+            value = F.when(json_type_name(member) == "string", F.try_variant_get(member, "$", "string"))
+        columns.append(value.alias(name))
+    return table.select(*columns)
+
+
+@contextmanager
+def _case_matters(spark: SparkSession, matters: bool) -> Iterator[None]:
+    """Names that differ only in case are told apart inside the block, if that matters."""
+    setting = "spark.sql.caseSensitive"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true" if matters else before)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def sql_over_documents(spark: SparkSession, collection: DataFrame, sql: str, table: str = "docs", strings: Sequence[str] = ()) -> DataFrame:
+    """Register the inferred table under ``table`` and run the caller's SQL.
+
+    If keys of the documents differ only in case, the SQL has to write them exactly.
+    """
+    with _case_matters(spark, True):
+        docs = infer_table(collection, strings=strings)
+        docs.createOrReplaceTempView(table)
+    with _case_matters(spark, len({c.lower() for c in docs.columns}) < len(docs.columns)):
+        return spark.sql(sql)
 
 
-def sql_then_filter(spark, collection: DataFrame, sql: str, column: str, needle: str, table: str = "docs") -> DataFrame:
-    """Run SQL over the inferred table, then keep rows whose column contains ``needle`` (case-sensitive)."""
-    return sql_over_documents(spark, collection, sql, table).where(F.col(column).contains(needle))
+def sql_then_filter(spark: SparkSession, collection: DataFrame, sql: str, column: str, needle: str, table: str = "docs") -> DataFrame:
+    """Run SQL over the inferred table, then keep rows whose column is a string that holds ``needle`` (case-sensitive)."""
+    return sql_over_documents(spark, collection, sql, table, [column]).where(F.col(column).contains(needle))
 
 
 def extract_fields(docs: DataFrame, spec: Sequence[tuple[str, str, str]], key: str | None = None) -> DataFrame:

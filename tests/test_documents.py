@@ -100,3 +100,13 @@ def test_read_collection_passes_format_and_query(spark, tmp_path):
     write_collection(docs, str(tmp_path / "c"), fmt="json", mode="overwrite")
     back = read_collection(spark, str(tmp_path / "c"), fmt="json", options={"primitivesAsString": "true"})
     assert sorted(tuple(r) for r in back.select("doc_id", "source").collect()) == [("d1", '{"a": 1}'), ("d2", "{}")]
+
+
+def test_sql_over_odd_keys(spark):
+    from strata.operators import documents as ops
+
+    sources = ['{"subject":"Re: a","m":{"x-id":1,"a b":{"c`d":2},"VOID":null,"e":{}}}', '{"Subject":"Re: other"}', '{"subject":{"Re":1}}', '{"subject":["Re"]}', '{"subject":"re"}']
+    rows = spark.createDataFrame(list(enumerate(sources)), "doc_id long, source string")
+    got = ops.sql_over_documents(spark, rows, "select m.`x-id` i, m.`a b`.`c``d` d from docs where m is not null").collect()
+    assert [(r.i, r.d) for r in got] == [(1, 2)]
+    assert [r.subject for r in ops.sql_then_filter(spark, rows, "select subject from docs", "subject", "Re").collect()] == ["Re: a"]
