@@ -7,12 +7,11 @@ correlation, cosine (norms over co-raters) and Jaccard (supports over all
 raters) are column arithmetic on them, with NULL for a zero denominator.
 
 Co-rated pairs are quadratic per user.  A customer who rated very many items
-(a reseller) would put all of their pairs into one task, so users with more
-than ``chunk`` ratings are salted: their ratings on the left side of the
-self-join are spread over ``ceil(m / chunk)`` buckets by item hash and the right
-side is replicated once per bucket.  Input size does not reveal this skew
-(the output does), which is why it is handled explicitly rather than left to
-adaptive skew-join handling.
+(a reseller) would put all of their pairs into one task, so the ratings of a user
+with more than ``chunk`` are dealt into blocks by item hash, and every two blocks
+are paired by themselves: about ``chunk`` squared pairs at a time, however many
+ratings there are.  Input size does not reveal this skew (the output does), which
+is why it is handled explicitly rather than left to adaptive skew-join handling.
 """
 
 from __future__ import annotations
@@ -52,18 +51,21 @@ def _encoded_pairs(ratings: DataFrame, dictionary: DataFrame, chunk: int) -> Dat
         "user", "iid", "rating"
     )
     per_user = r.groupBy("user").agg(F.count(F.lit(1)).alias("m"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(chunk))).cast("int")
-    r = r.join(per_user.select("user", buckets.alias("nb")), "user")
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(chunk))).cast("int")
+    r = r.join(per_user.select("user", blocks.alias("nb")), "user").withColumn("block", F.pmod(F.xxhash64("iid"), F.col("nb")).cast("int"))
     left = r.select(
-        "user", F.col("iid").alias("i1"), F.col("rating").alias("rating1"),
-        F.pmod(F.xxhash64("iid"), F.col("nb")).cast("int").alias("b"),
+        "user", F.col("iid").alias("ia"), F.col("rating").alias("ra"), F.col("block").alias("a"),
+        F.explode(F.sequence(F.col("block"), F.col("nb") - 1)).alias("b"),
     )
     right = r.select(
-        "user", F.col("iid").alias("i2"), F.col("rating").alias("rating2"),
-        F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("b"),
+        "user", F.col("iid").alias("ib"), F.col("rating").alias("rb"),
+        F.explode(F.sequence(F.lit(0), F.col("block"))).alias("a"), F.col("block").alias("b"),
     )
-    return left.join(right, ["user", "b"]).where(F.col("i1") < F.col("i2")).select(
-        "user", "i1", "i2", "rating1", "rating2"
+    in_order = F.col("ia") < F.col("ib")
+    return left.join(right, ["user", "a", "b"]).where((F.col("a") < F.col("b")) | in_order).select(
+        "user", F.least("ia", "ib").alias("i1"), F.greatest("ia", "ib").alias("i2"),
+        F.when(in_order, F.col("ra")).otherwise(F.col("rb")).alias("rating1"),
+        F.when(in_order, F.col("rb")).otherwise(F.col("ra")).alias("rating2"),
     )
 
 

@@ -77,3 +77,13 @@ def test_cleaning_on_odd_rows(spark, odd):
     assert len(keys) == len(set(keys)) and all(0 <= r.rating <= 5 for r in cleaned)
     lines = recommend.clean_baskets(spark, odd).collect()
     assert all(r.user is not None and r.quantity >= 1 and r.item.strip() == r.item and r.item for r in lines)
+
+
+def test_heavy_rater_is_paired_in_blocks(spark):
+    from strata.operators import similarity as sim
+
+    rows = [("heavy", f"i{n:02d}", n % 6) for n in range(40)] + [("other", f"i{n:02d}", 5 - n % 6) for n in range(3)]
+    ratings = spark.createDataFrame(rows, "user string, item string, rating int")
+    want = sorted((u, a, b, x, y) for u, a, x in rows for v, b, y in rows if u == v and a < b)
+    for chunk in (7, 2000):
+        assert sorted(tuple(r) for r in sim.corated_pairs(ratings, chunk).collect()) == want
