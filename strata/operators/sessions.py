@@ -236,11 +236,9 @@ def exit_pages(summary: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "exitpage", "sessions")
 
 
-def conversion_by_referrer(summary: DataFrame, status: DataFrame) -> DataFrame:
-    """Sessions, converted sessions and rate per host of the first referrer."""
-    s = summary.select("sessionid", url_host(F.col("referrer")).alias("host")).join(
-        status.select("sessionid", "flowstatus"), "sessionid"
-    )
+def conversion_by_referrer(sessions: DataFrame) -> DataFrame:
+    """Sessions, converted sessions and rate per host of the first referrer, from summaries with their ``flowstatus``."""
+    s = sessions.select(url_host(F.col("referrer")).alias("host"), "flowstatus")
     return (
         s.groupBy("host")
         .agg(

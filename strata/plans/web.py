@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.context import work_path
 from strata.operators import conversion as conv
 from strata.operators import sessions as ses
 from strata.operators.documents import extract_fields as _extract
+from strata.sources.store import write_table
 from strata.sources.tables import read_table
 
 # The page-view field spec: (column, source field, type).
@@ -91,8 +93,7 @@ def funnel_step_reach(spark: SparkSession, base: str) -> DataFrame:
 
 
 def conversion_by_referrer(spark: SparkSession, base: str) -> DataFrame:
-    s = sessions_with_status(spark, base)
-    return ses.conversion_by_referrer(s, s)
+    return ses.conversion_by_referrer(sessions_with_status(spark, base))
 
 
 def session_exit_pages(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
@@ -109,21 +110,22 @@ def daily_visitors_approx(spark: SparkSession, base: str) -> DataFrame:
 def goal_conversion_report(spark: SparkSession, base: str, goal: str = CHECKOUT, score_at: int = 10) -> DataFrame:
     """Raw page views -> typed fields -> sessions -> funnel -> click model.
 
-    Returns the model per click count (sessions, converted, probability); the
-    score of ``score_at`` clicks is available from :func:`goal_conversion_job`.
+    Returns the stored model per click count (sessions, converted, probability);
+    the score of ``score_at`` clicks is stored beside it.
     """
     return goal_conversion_job(spark, base, goal, score_at)[0]
 
 
 def goal_conversion_job(spark: SparkSession, base: str, goal: str = CHECKOUT, score_at: int = 10):
-    """(report, score) for one goal; both lazy DataFrames sharing one plan prefix."""
+    """(report, score) for one goal, both stored; the score is taken from the stored report."""
     pv = read_table(spark, base, "pageviews").distinct()
     typed = _extract(pv, PAGEVIEW_SPEC, key="hit_id").withColumnRenamed("timestamp", "t")
     hits = typed.where(F.col("t").isNotNull()).drop("visittime")
     summary = ses.summarize_sessions(hits)
     status = ses.funnel_status(hits, _goals(spark, base), goal, sessions=summary.select("sessionid"))
     sessions = summary.join(status.select("sessionid", "flowstatus"), "sessionid")
-    report = conv.conversion_report(sessions)
+    root = work_path(spark, "goal_conversion")
+    report = write_table(conv.conversion_report(sessions), f"{root}/model")
     probe = spark.range(1).select(F.lit(score_at).alias("clicks"))
-    score = conv.score_clicks(report.select("total", "probability"), probe, "clicks")
+    score = write_table(conv.score_clicks(report.select("total", "probability"), probe, "clicks"), f"{root}/score")
     return report, score
