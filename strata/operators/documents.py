@@ -140,6 +140,28 @@ def split_valid(collection: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def typed_documents(good: DataFrame) -> DataFrame:
+    """Valid documents with typed fields; a missing key, null or another type gives NULL."""
+    doc = F.col("doc")
+
+    def member(name: str) -> Column:
+        return F.try_variant_get(doc, f"$.{name}", "variant")
+
+    def string(v: Column) -> Column:
+        return F.when(json_type_name(v) == "string", F.try_variant_get(v, "$", "string"))
+
+    def strings(name: str) -> Column:
+        return F.transform(F.try_variant_get(doc, f"$.{name}", "array<variant>"), string)
+
+    size, flagged = member("size"), member("flagged")
+    return fence(good.select("doc_id", F.try_parse_json("source").alias("doc"))).select(
+        "doc_id", string(member("subject")).alias("subject"), string(member("from")).alias("from"),
+        strings("to").alias("to"), strings("tags").alias("tags"),
+        F.when(F.schema_of_variant(size).isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(size, "$", "bigint")).alias("size"),
+        F.when(json_type_name(flagged) == "boolean", F.try_variant_get(flagged, "$", "boolean")).alias("flagged"),
+    )
+
+
 def infer_table(collection: DataFrame, key: str = "doc_id", strings: Sequence[str] = ()) -> DataFrame:
     """Infer a typed table from the JSON sources of valid documents.
 

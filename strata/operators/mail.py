@@ -13,11 +13,12 @@ every non-blank line after the separator.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import fence
 from strata.functions.text import split_list, strip_ws
+from strata.sources.store import materialize
 
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
@@ -175,5 +176,35 @@ def duplicates(mails: DataFrame) -> DataFrame:
     )
 
 
+#: Reply and forward prefixes at the start of a subject, with the spaces and tabs around them.
+REPLY_PREFIXES = r"^[ \t]*+(?:(?i:re|fwd?|aw):[ \t]*+)*+"
+
+
+def thread_sizes(mails: DataFrame) -> DataFrame:
+    """Distinct messages per subject without its reply prefixes."""
+    subject = F.regexp_replace(F.regexp_replace("subject", REPLY_PREFIXES, ""), r"[ \t]+\z", "")
+    messages = distinct_messages(mails.select("path", "message_id", "subject"))
+    return messages.groupBy(subject.alias("thread")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def keywords(mails: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` terms of each distinct message with the highest ``tf * ln(N / df)``.
+
+    Terms are runs of letters and decimal digits in subject and body, lower-cased.
+    Messages are written once, as they are both counted and split.
+    """
+    messages = materialize(distinct_messages(mails.select("path", "message_id", "subject", "body")), "messages")
+    text = F.concat_ws("\n", "subject", "body")
+    terms = messages.select("message_id", F.explode(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))).alias("term"))
+    counts = materialize(terms.groupBy("message_id", F.lower("term").alias("term")).agg(F.count(F.lit(1)).alias("tf")), "message_terms")
+    spread = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    score = F.round(F.col("tf") * F.log(F.lit(messages.count()) / F.col("df")), 9)
+    ranked = counts.join(spread, "term").withColumn("score", score)
+    best = Window.partitionBy("message_id").orderBy(F.col("score").desc(), "term")
+    return ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "message_id", "rank", "term", "tf", "score"
+    )
+
+
 def subject_search(mails: DataFrame, needle: str) -> DataFrame:
     return mails.where(F.col("subject").contains(needle)).select("path", "message_id", "subject")

@@ -30,6 +30,19 @@ def transactions(baskets: DataFrame, keep_created: bool = False) -> DataFrame:
     )
 
 
+def document_transactions(docs: DataFrame, key: str, user: str, items: str) -> DataFrame:
+    """Every distinct document as one transaction ``txn_id, user, items`` of the user it names.
+
+    ``user`` and ``items`` name its fields; documents without a user are left out.
+    """
+    return (
+        docs.where(F.col(user) != "")
+        .select(F.col(key).alias("txn_id"), F.col(user).alias("user"), F.col(items).alias("line"))
+        .distinct()
+        .select("txn_id", "user", split_tokens(F.col("line")).alias("items"))
+    )
+
+
 def clean_baskets(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(normalised lines, quarantine).
 

@@ -68,10 +68,6 @@ def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     return _nearest_of(_lit_centres(centres))
 
 
-def _min_dist(centres: Column) -> Column:
-    return F.array_min(_distances(centres))
-
-
 def _candidates(centres: list[list[list[float]]], step: int, seed: int):
     """mapInPandas step of k-means++: each partition's best candidate per restart.
 
@@ -139,6 +135,8 @@ def _cost_sums(centres: dict[int, list[list[float]]]):
     """mapInPandas step: per partition, the total squared distance to the nearest centre per restart."""
     runs = sorted(centres)
     grid = np.array([centres[r] for r in runs], dtype=float)
+    middle = grid.mean((0, 1))
+    flat = (grid - middle).reshape(-1, grid.shape[2])
 
     def cost(batches):
         acc = np.zeros(len(runs))
@@ -146,7 +144,9 @@ def _cost_sums(centres: dict[int, list[list[float]]]):
             if pdf.empty:
                 continue
             x = np.stack(pdf["features"].to_numpy()).astype(float)
-            acc += ((x[:, None, None, :] - grid[None]) ** 2).sum(-1).min(-1).sum(0)
+            near = ((flat**2).sum(1) - 2 * (x - middle) @ flat.T).reshape(len(x), *grid.shape[:2]).argmin(-1)
+            for i in range(len(runs)):
+                acc[i] += ((x - grid[i][near[:, i]]) ** 2).sum()
         yield pd.DataFrame({"i": np.arange(len(runs), dtype=np.int32), "cost": acc})
 
     return cost
@@ -155,12 +155,14 @@ def _cost_sums(centres: dict[int, list[list[float]]]):
 def _partial_sums(centres: dict[int, list[list[float]]], dims: int):
     """mapInPandas step: per partition, sums and counts of points by (restart, nearest label).
 
-    Distances to all centres of all restarts are one numpy broadcast per
-    Arrow batch; only ``restarts * k`` partial rows leave each partition, and
+    The nearest of all centres of all restarts come from one matrix product per
+    Arrow batch, so memory doesn't grow with the number of fields; only ``restarts * k`` partial rows leave each partition, and
     Spark adds the partials up.
     """
     runs = sorted(centres)
     grid = np.array([centres[r] for r in runs], dtype=float)  # (runs, k, dims)
+    middle = grid.mean((0, 1))  # distances are taken from here, for large values lose fewer digits
+    flat = (grid - middle).reshape(-1, dims)
 
     def step(batches):
         acc = {}
@@ -168,8 +170,8 @@ def _partial_sums(centres: dict[int, list[list[float]]], dims: int):
             if pdf.empty:
                 continue
             x = np.stack(pdf["features"].to_numpy()).astype(float)  # (n, dims)
-            d = ((x[:, None, None, :] - grid[None]) ** 2).sum(-1)  # (n, runs, k)
-            lab = d.argmin(-1)  # first minimum: ties go to the lower label
+            d = (flat**2).sum(1) - 2 * (x - middle) @ flat.T  # but for the point's own square
+            lab = d.reshape(len(x), *grid.shape[:2]).argmin(-1)  # first minimum: ties go to the lower label
             for i in range(len(runs)):
                 for j in np.unique(lab[:, i]):
                     sel = x[lab[:, i] == j]
@@ -209,51 +211,28 @@ def _costs(pts: DataFrame, centres: dict[int, list[list[float]]]) -> dict[int, f
 
 
 def fit_centres(points: DataFrame, k: int, max_iter: int = 100, restarts: int = 10,
-                seed: int = 1, trial_iter: int = 10, finalists: int = 3,
-                polish_iter: int = 500) -> tuple[list[list[float]], float]:
+                seed: int = 1) -> tuple[list[list[float]], float]:
     """Sorted centres and total squared distance of the best restart (``points.features``).
 
-    All restarts run ``trial_iter`` Lloyd steps; the ``finalists`` with the
-    lowest cost at that point (Lloyd's cost never rises) continue to
-    convergence or ``max_iter``.  If the winner has not settled by then, it
-    alone continues (at most ``polish_iter`` steps) so that labels and centres
-    agree.
+    Every restart runs until its centres settle or ``max_iter`` steps are done.
+    The cheapest wins.  One that has settled is preferred to one that hasn't and
+    is up to 1% cheaper, as only then each centre is the mean of its own points.
     """
     pts = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centres = _seed_centres(pts, k, restarts, seed)
+        centres = dict(enumerate(_seed_centres(pts, k, restarts, seed)))
         dims = len(centres[0][0])
-        active = set(range(restarts))
-        dropped: set[int] = set()
-        for step in range(max_iter):
-            if step == trial_iter and len(active) > finalists:
-                trial = _costs(pts, {r: centres[r] for r in range(restarts)})
-                keep = sorted(range(restarts), key=lambda r: (trial[r], r))[:finalists]
-                active &= set(keep)
-                dropped = set(range(restarts)) - set(keep)
+        active = set(centres)
+        for _ in range(max_iter):
             if not active:
                 break
-            runs = sorted(active)
-            new = _lloyd_step(pts, {r: centres[r] for r in runs}, dims)
-            for r in runs:
-                if _settled(centres[r], new[r]):
-                    active.discard(r)
-                centres[r] = new[r]
-        contenders = [r for r in range(restarts) if r not in dropped]
-        costs = _costs(pts, {r: centres[r] for r in contenders})
-        best = min(contenders, key=lambda r: (costs[r], r))
-        if best in active:
-            # The search stopped at max_iter before the winner settled; finish its
-            # Lloyd steps so that every point's nearest centre is its own cluster's mean.
-            for _ in range(polish_iter):
-                new = _lloyd_step(pts, {best: centres[best]}, dims)[best]
-                done = _settled(centres[best], new)
-                centres[best] = new
-                if done:
-                    break
-            costs = _costs(pts, {best: centres[best]})
+            new = _lloyd_step(pts, {r: centres[r] for r in active}, dims)
+            active = {r for r in active if not _settled(centres[r], new[r])}
+            centres.update(new)
+        costs = _costs(pts, centres)
     finally:
         pts.unpersist()
+    best = min(centres, key=lambda r: (costs[r] * (1.01 if r in active else 1.0), r))
     return sorted(centres[best]), costs[best]
 
 

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.text import parse_integer, url_host
+from strata.functions.text import epoch_day, parse_integer, url_host
 from strata.sources.store import materialize
 
 # Order of hits within a session after the time: ties fall to these columns.
@@ -69,16 +69,9 @@ def summarize_sessions(hits: DataFrame, tiebreak: Sequence[str] = TIEBREAK) -> D
     )
 
 
-def goals_from_table(goals: DataFrame, max_goals: int = 10_000) -> list[Goal]:
-    """Funnel definitions as a driver-side list, after checking their number.
-
-    Goals are configuration (a handful of named funnels), so their size is
-    checked before they are turned into literals of the plan.
-    """
-    rows = goals.select("goal", "steps").limit(max_goals + 1).collect()
-    if len(rows) > max_goals:
-        raise ValueError(f"more than {max_goals} goals")
-    return [(r["goal"], list(r["steps"] or [])) for r in rows]
+def goals_from_table(goals: DataFrame) -> list[Goal]:
+    """Funnel definitions as a list: configuration, which becomes literals of the plan."""
+    return [(r["goal"], list(r["steps"] or [])) for r in goals.select("goal", "steps").collect()]
 
 
 def _step_matches(goals: Sequence[Goal]) -> Column:
@@ -222,6 +215,27 @@ def funnel_step_reach(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence
     )
 
 
+def funnel_status_by_day(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence[str] = TIEBREAK) -> DataFrame:
+    """Sessions per goal, UTC day of their first hit and status: ``not_entered, entered, completed``.
+
+    Only sessions that matched a step are joined to their day; the others are
+    what is left of the day's total, so no row per session and goal is made.
+    """
+    days = hits.groupBy("sessionid").agg(epoch_day(F.min("t")).alias("day"))
+    names = F.array(*[F.lit(g) for g, _ in goals]).cast("array<string>")
+    totals = days.groupBy("day").agg(F.count(F.lit(1)).alias("total")).withColumn("goal", F.explode(names))
+    status = _status(F.col("matched"), F.element_at(_goal_sizes(goals), F.col("goal")))
+    reached = (
+        matched_steps(hits, goals, tiebreak).join(days, "sessionid").select("goal", "day", status.alias("status"))
+        .groupBy("goal", "day")
+        .agg(F.count_if(F.col("status") == 1).alias("entered"), F.count_if(F.col("status") == 2).alias("completed"))
+    )
+    entered, completed = F.coalesce("entered", F.lit(0)), F.coalesce("completed", F.lit(0))
+    return totals.join(reached, ["goal", "day"], "left").select(
+        "goal", "day", (F.col("total") - entered - completed).alias("not_entered"), entered.alias("entered"), completed.alias("completed")
+    )
+
+
 def exit_pages(summary: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` pages on which most sessions end; ties to the smaller page string."""
     top = (
@@ -251,8 +265,6 @@ def conversion_by_referrer(sessions: DataFrame) -> DataFrame:
 
 def daily_visitors(hits: DataFrame, lg_k: int = 12) -> DataFrame:
     """Approximate distinct visitors per UTC day from a HyperLogLog sketch."""
-    from strata.functions.text import epoch_day
-
     return (
         hits.where(F.col("userid").isNotNull() & (F.col("userid") != ""))
         .groupBy(epoch_day(F.col("t")).alias("day"))

@@ -101,6 +101,21 @@ def pair_statistics(ratings: DataFrame, chunk: int = 2000) -> DataFrame:
     )
 
 
+def bought_together(lines: DataFrame, chunk: int = 2000) -> DataFrame:
+    """Support, confidence and lift of every item pair, from transaction lines ``txn_id, item``."""
+    lines = materialize(lines.select(F.col("txn_id").alias("user"), "item", F.lit(1).alias("rating")).distinct(), "basket_items")
+    total = F.lit(lines.select("user").distinct().count())
+    d = item_dictionary(lines)
+    pairs = _encoded_pairs(lines, d, chunk).groupBy("i1", "i2").agg(F.count(F.lit(1)).alias("n"))
+    first = d.select(F.col("iid").alias("i1"), F.col("item").alias("item1"), F.col("support").alias("n1"))
+    second = d.select(F.col("iid").alias("i2"), F.col("item").alias("item2"), F.col("support").alias("n2"))
+    n, n1, n2 = F.col("n"), F.col("n1"), F.col("n2")
+    return pairs.join(first, "i1").join(second, "i2").select(
+        "item1", "item2", "n", (n / total).alias("support"), (n / n1).alias("confidence12"), (n / n2).alias("confidence21"),
+        (n.cast("double") * total / (n1.cast("double") * n2)).alias("lift"),
+    )
+
+
 def _safe_div(num: Column, den: Column) -> Column:
     return F.when(den != 0, num / den)
 
@@ -165,6 +180,25 @@ def recommend(model: DataFrame, k: int = 10, symmetric: bool = True, ascending:
     )
 
 
+def recommend_for_users(ratings: DataFrame, model: DataFrame, k: int = 10, near: int = 10) -> DataFrame:
+    """The ``k`` best items that each user has not rated: ``user, rank, item, score``.
+
+    A rated item speaks for its ``near`` nearest items, by rating times cosine.
+    Cosines are rounded to decimals first, so that sums don't depend on their order.
+    """
+    alike = neighbours(model).where(F.col("cosine").isNotNull()).select(
+        "item", "neighbour", F.round("cosine", 9).cast("decimal(10,9)").alias("sim")
+    )
+    nearest = Window.partitionBy("item").orderBy(F.col("sim").desc(), "neighbour")
+    alike = alike.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= near).drop("rank")
+    votes = ratings.select("user", "item", "rating").join(alike, "item").groupBy("user", F.col("neighbour").alias("item")).agg(
+        F.sum(F.col("rating") * F.col("sim")).cast("double").alias("score")
+    )
+    fresh = votes.where(F.col("score") > 0).join(ratings.select("user", "item"), ["user", "item"], "left_anti")
+    best = Window.partitionBy("user").orderBy(F.col("score").desc(), "item")
+    return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user", "rank", "item", "score")
+
+
 def recommend_for_item(ratings: DataFrame, item: Column | str, k: int = 10,
                        virtual_count: float = 10.0, prior: float = 0.0) -> DataFrame:
     """The ``k`` nearest neighbours of one item, both directions, by cosine.

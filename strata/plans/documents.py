@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.context import work_path
 from strata.functions.json import json_type_name
 from strata.operators import documents as docs
+from strata.sources.collection import copy_new
 from strata.sources.store import write_table
 from strata.sources.tables import read_table
 
@@ -63,6 +64,15 @@ def sql_then_filter(spark: SparkSession, base: str, sql: str = SUBJECT_SQL, colu
     return docs.sql_then_filter(spark, _collection(spark, base), sql, column, needle)
 
 
+def reindex_collection(spark: SparkSession, base: str, fmt: str = "json", options: dict[str, str] | None = None,
+                       target: str | None = None) -> DataFrame:
+    """Copy the collection, typed, to ``target`` in format ``fmt``; rejects go to a quarantine."""
+    root = work_path(spark, "reindex")
+    good, bad = docs.split_valid(_collection(spark, base))
+    write_table(bad, f"{root}/quarantine")
+    return copy_new(docs.typed_documents(good), target or f"{root}/collection", "doc_id", fmt, options)
+
+
 def quarantine_bad_documents(spark: SparkSession, base: str) -> DataFrame:
     """Write good documents to a collection and rejects to a quarantine; report both."""
     good, bad = docs.split_valid(_collection(spark, base))

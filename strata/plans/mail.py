@@ -79,6 +79,15 @@ def mail_subject_search(spark: SparkSession, base: str, needle: str = "Re", fold
     return ml.subject_search(ml.filter_folder(_mails(spark, base), folder), needle)
 
 
+def mail_thread_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Messages per thread of the mailing-list archive."""
+    return ml.thread_sizes(ml.good_mails(ml.parse_mails(read_table(spark, base, "list_mails"))))
+
+
+def mail_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return ml.keywords(_mails(spark, base), k)
+
+
 def archive_load(spark: SparkSession, root: str, collection: str, quarantine: str, folder: str = SENT) -> DataFrame:
     """Walk a raw mail tree, read one folder's files, parse, quarantine failures, load the rest."""
     files = read_files(ml.filter_folder(list_files(spark, root), folder), root)
@@ -89,6 +98,3 @@ def archive_load(spark: SparkSession, root: str, collection: str, quarantine: st
 
 def scan_tree(spark: SparkSession, root: str) -> DataFrame:
     return scan_file_tree(spark, root)
-
-
-

@@ -60,6 +60,16 @@ def implicit_rating_build(spark: SparkSession, base: str) -> DataFrame:
     return write_table(implicit_ratings(spark, base), work_path(spark, "implicit_ratings"))
 
 
+def ratings_from_documents(spark: SparkSession, base: str, user: str = "userid", item: str = "pageurl") -> DataFrame:
+    """Implicit ratings from any documents that name a user and items, here visitors and pages; stored."""
+    txns = rt.document_transactions(read_table(spark, base, "pageviews"), "hit_id", user, item)
+    return write_table(rt.implicit_ratings(rt.user_item_preference(txns)), work_path(spark, "document_ratings"))
+
+
+def item_cooccurrence_lift(spark: SparkSession, base: str) -> DataFrame:
+    return sim.bought_together(rt.clean_baskets(read_table(spark, base, "baskets"))[0])
+
+
 def item_support(spark: SparkSession, base: str) -> DataFrame:
     return sim.item_support(_kept_ratings(spark, base))
 
@@ -120,6 +130,14 @@ def recommend_one_item(spark: SparkSession, base: str, k: int = 10, item: str |
     return sim.recommend_for_item(r, item if item is not None else "", k)
 
 
+def user_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Model from all ratings (stored) -> the best unrated items of every user (stored)."""
+    root = work_path(spark, "user_recommendations")
+    ratings = write_table(_kept_ratings(spark, base), f"{root}/ratings")
+    model = write_table(sim.similarity_model(sim.pair_statistics(ratings)), f"{root}/similarity")
+    return write_table(sim.recommend_for_users(ratings, model, k), f"{root}/recommendations")
+
+
 def item_recommendations_from_baskets(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Baskets -> implicit ratings (stored) -> similarity model (stored) -> top-k neighbours."""
     root = work_path(spark, "basket_recommendations")

@@ -19,6 +19,7 @@ from strata.sources.topics import start_topic_sink, topic_stream
 from strata.streaming import messages as msg
 from strata.streaming.runner import AVAILABLE_NOW, finish, read_batches, start_batches, write_batch
 from strata.streaming.state import (
+    RunningCounts,
     Snapshots,
     count_min_cells,
     count_min_estimates,
@@ -63,19 +64,28 @@ def _run_split(spark, stream, name, decode, parts, trigger=None, root=None):
     return folders
 
 
+def _extra(stream: DataFrame) -> str:
+    """Schema text of the columns that a caller's step added."""
+    return "".join(f", `{c}` {stream.schema[c].dataType.simpleString()}" for c in msg.added_columns(stream))
+
+
 def stream_source(spark: SparkSession, base: str, topics=TRACK_TOPICS, transform=None, trigger=None,
                   root: str | None = None) -> DataFrame:
-    """Values of the listed topics as text (invalid bytes replaced), keys dropped."""
-    s = msg.apply_transform(_records(spark, base, topics=list(topics)), transform).select(
+    """Values of the listed topics as text (invalid bytes replaced), keys dropped.
+
+    ``transform`` gets that stream and returns what is written, new columns included.
+    """
+    s = _records(spark, base, topics=list(topics)).select(
         "topic", "kpartition", "offset", msg.lenient_text(F.col("value")).alias("value")
     )
+    s = transform(s) if transform else s
     root = _root(spark, "stream_source", root)
     q = (
         s.writeStream.format("parquet").option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(**(trigger or AVAILABLE_NOW)).start(f"{root}/out")
     )
     finish(q)
-    return spark.read.schema("topic string, kpartition int, offset bigint, value string").parquet(f"{root}/out")
+    return spark.read.schema(s.schema).parquet(f"{root}/out")
 
 
 def stream_transform(spark: SparkSession, base: str, transform=None) -> DataFrame:
@@ -115,9 +125,10 @@ def stream_publish_messages(spark: SparkSession, base: str, trigger=None, fmt: s
     return spark.read.schema("kpartition int, offset bigint, key string, value string").parquet(target)
 
 
-def message_stream_index(spark: SparkSession, base: str, trigger=None, root: str | None = None) -> DataFrame:
+def message_stream_index(spark: SparkSession, base: str, trigger=None, root: str | None = None, step=None) -> DataFrame:
+    stream = msg.apply_step(_records(spark, base, topics=[MESSAGE_TOPIC]), step)
     f = _run_split(
-        spark, _records(spark, base, topics=[MESSAGE_TOPIC]), "message_index", msg.index_messages,
+        spark, stream, "message_index", msg.index_messages,
         {
             "collection": lambda d: d.where(F.col("error").isNull()).drop("error"),
             "quarantine": lambda d: d.where(F.col("error").isNotNull()),
@@ -125,13 +136,21 @@ def message_stream_index(spark: SparkSession, base: str, trigger=None, root: str
         trigger, root,
     )
     return read_batches(
-        spark, f["collection"], "kpartition int, offset bigint, mid string, text string, timestamp string"
+        spark, f["collection"], "kpartition int, offset bigint, mid string, text string, timestamp string" + _extra(stream)
     ).drop("batch_id")
 
 
-def stream_index_json(spark: SparkSession, base: str, topics=TRACK_TOPICS, trigger=None, root: str | None = None) -> DataFrame:
+def stream_transform_index(spark: SparkSession, base: str, step=msg.tidy_field, root: str | None = None) -> DataFrame:
+    """Tracking records indexed after the caller's step on their text; here one that tidies the action."""
+    return stream_index_json(spark, base, root=root, step=step)
+
+
+def stream_index_json(spark: SparkSession, base: str, topics=TRACK_TOPICS, trigger=None, root: str | None = None,
+                      step=None) -> DataFrame:
+    """Each JSON record's fields appended to a collection; ``step`` may change the text before (see ``apply_step``)."""
+    stream = msg.apply_step(_records(spark, base, topics=list(topics)), step)
     f = _run_split(
-        spark, _records(spark, base, topics=list(topics)), "json_index", msg.index_json,
+        spark, stream, "json_index", msg.index_json,
         {
             "collection": lambda d: d.where(F.col("error").isNull()).drop("error"),
             "quarantine": lambda d: d.where(F.col("error").isNotNull()),
@@ -139,22 +158,24 @@ def stream_index_json(spark: SparkSession, base: str, topics=TRACK_TOPICS, trigg
         trigger, root,
     )
     return read_batches(
-        spark, f["collection"], "topic string, kpartition int, offset bigint, fields map<string,string>"
+        spark, f["collection"], "topic string, kpartition int, offset bigint, fields map<string,string>" + _extra(stream)
     ).drop("batch_id")
 
 
-def raw_topic_ingest(spark: SparkSession, base: str, pattern: str = TRACK_PATTERN, trigger=None, root: str | None = None) -> DataFrame:
+def raw_topic_ingest(spark: SparkSession, base: str, pattern: str = TRACK_PATTERN, trigger=None, root: str | None = None,
+                     step=None) -> DataFrame:
+    stream = msg.apply_step(_records(spark, base, pattern=pattern), step)
     f = _run_split(
-        spark, _records(spark, base, pattern=pattern), "raw_ingest", msg.raw_payloads,
+        spark, stream, "raw_ingest", msg.raw_payloads,
         {
             "collection": lambda d: d.where(F.col("accepted")),
             "rejected": lambda d: d.where(~F.col("accepted")),
         },
         trigger, root,
     )
-    schema = "topic string, kpartition int, offset bigint, accepted boolean, payload string, error string"
+    schema = "topic string, kpartition int, offset bigint, accepted boolean, payload string, error string" + _extra(stream)
     out = read_batches(spark, f["collection"], schema).unionByName(read_batches(spark, f["rejected"], schema))
-    return out.select("topic", "kpartition", "offset", "accepted", "payload")
+    return out.drop("batch_id", "error")
 
 
 def _update_counts(spark, stream, key, name, trigger=None, root=None):
@@ -195,6 +216,26 @@ def stream_class_counts(spark: SparkSession, base: str, trigger=None, root: str
     return latest_by_key(read_batches(spark, folder, "clas bigint, count bigint"), "clas", "count")
 
 
+def stream_class_counts_windowed(spark: SparkSession, base: str, trigger=None, root: str | None = None,
+                                 max_files_per_trigger=None) -> DataFrame:
+    """Messages per class and UTC hour of their own time.
+
+    A message over ten minutes earlier or later than its record is kept in a side
+    table, and one without class or time in a quarantine.  Each message is judged by
+    its own record, so neither order nor batches change a count.
+    """
+    root = _root(spark, "windowed_classes", root)
+    stream = _records(spark, base, topics=[MESSAGE_TOPIC], max_files_per_trigger=max_files_per_trigger)
+    _run_split(spark, stream, "windowed_classes", msg.timed_classes, {
+        "apart": lambda d: d.where(F.col("state").isin("late", "early")),
+        "quarantine": lambda d: d.where(F.col("state") == "rejected"),
+    }, trigger, f"{root}/others")
+    counted = msg.timed_classes(stream).where(F.col("state") == "counted")
+    folder = _update_counts(spark, counted, ["hour", "clas"], "windowed_classes", trigger, root)
+    counts = latest_by_key(read_batches(spark, folder, "hour bigint, clas bigint, count bigint"), ["hour", "clas"], "count")
+    return counts.select(F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"), "clas", "count")
+
+
 def stream_distinct_count(spark: SparkSession, base: str, lg_k: int = 12, trigger=None,
                           root: str | None = None) -> DataFrame:
     """HyperLogLog of accepted classes in the state store; the latest batch's estimate."""
@@ -208,21 +249,19 @@ def stream_distinct_count(spark: SparkSession, base: str, lg_k: int = 12, trigge
 
 
 def _frequency_sketch(spark, base, eps, delta, seed, trigger=None, max_files_per_trigger=None, root=None):
-    """Run the Count-Min job; returns (sketch, seen classes, width, depth)."""
+    """Run the Count-Min job; returns (sketch, classes seen with their exact ``count``, width, depth)."""
     width, depth = count_min_shape(eps, delta)
     root = _root(spark, "frequency_sketch", root)
     snaps = Snapshots(spark, f"{root}/sketch", "row int, col int, count bigint")
     seen = f"{root}/seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classes = msg.accepted_classes(batch).persist()
-        delta_cells = count_min_cells(classes, width, depth, seed).groupBy("row", "col").agg(
-            F.count(F.lit(1)).alias("count")
-        )
+        classes = msg.accepted_classes(batch).groupBy("clas").agg(F.count(F.lit(1)).alias("count")).persist()
+        delta_cells = count_min_cells(classes, width, depth, seed)
         prev = snaps.before(batch_id)
         merged = delta_cells if prev is None else delta_cells.unionByName(prev)
         snaps.write(merged.groupBy("row", "col").agg(F.sum("count").alias("count")), batch_id)
-        write_batch(classes.select("clas").distinct(), seen, batch_id)
+        write_batch(classes, seen, batch_id)
         classes.unpersist()
 
     stream = _records(spark, base, topics=[MESSAGE_TOPIC], max_files_per_trigger=max_files_per_trigger)
@@ -230,7 +269,7 @@ def _frequency_sketch(spark, base, eps, delta, seed, trigger=None, max_files_per
     sketch = snaps.before(1 << 62)
     if sketch is None:
         sketch = spark.createDataFrame([], "row int, col int, count bigint")
-    classes = read_batches(spark, seen, "clas bigint").select("clas").distinct()
+    classes = read_batches(spark, seen, "clas bigint, count bigint").groupBy("clas").agg(F.sum("count").alias("count"))
     return sketch, classes, width, depth
 
 
@@ -244,40 +283,33 @@ def stream_frequency_sketch(spark: SparkSession, base: str, eps: float = 0.001,
 def stream_heavy_hitters(spark: SparkSession, base: str, k: int = 5, share: float = 0.001, eps: float = 0.001,
                          delta: float = 0.001, seed: int = 1, trigger=None, max_files_per_trigger=None,
                          root: str | None = None) -> DataFrame:
-    """Top ``k`` classes by Count-Min estimate among those holding at least ``share`` of messages."""
+    """Top ``k`` classes by Count-Min estimate among those that hold at least ``share`` of messages by exact count."""
     sketch, classes, width, depth = _frequency_sketch(spark, base, eps, delta, seed, trigger, max_files_per_trigger, root)
     total = sketch.where(F.col("row") < 0).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"))
-    est = count_min_estimates(sketch, classes, width, depth, seed)
-    heavy = est.join(F.broadcast(total), F.col("estimate") >= F.lit(share) * F.col("n"))
+    heavy = classes.join(F.broadcast(total), F.col("count") >= F.lit(share) * F.col("n"))
+    heavy = count_min_estimates(sketch, heavy, width, depth, seed)
     top = heavy.orderBy(F.col("estimate").desc(), F.col("clas").asc()).limit(k)
     w = Window.orderBy(F.col("estimate").desc(), F.col("clas").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "clas", F.col("estimate").alias("count"))
 
 
-def live_index_with_support(spark: SparkSession, base: str, field: str = "action", broadcast_limit: int = 1_000_000,
-                            trigger=None, max_files_per_trigger=None, root: str | None = None) -> DataFrame:
+def live_index_with_support(spark: SparkSession, base: str, field: str = "action", trigger=None,
+                            max_files_per_trigger=None, root: str | None = None) -> DataFrame:
     """Index tracking records enriched with ``_field``, ``_valu`` and the running count ``_supp``.
 
-    Per batch: count the batch's values, add the previous running counts
-    (snapshot of the batch before), store the new snapshot, and join it to the
-    batch's records.  A record's count includes its whole batch.
+    Per batch: count the batch's values, add them to the running counts, and join
+    the new totals to the batch's records.  A record's count includes its whole batch.
     """
     root = _root(spark, "live_index", root)
-    snaps = Snapshots(spark, f"{root}/counts", "valu string, count bigint")
+    running = RunningCounts(spark, f"{root}/counts")
     out, quarantine = f"{root}/collection", f"{root}/quarantine"
     names = ["_field", "_valu", "_supp"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         recs = msg.string_field(batch, field).persist()
         acc = recs.where(F.col("valu").isNotNull())
-        delta_counts = acc.groupBy("valu").agg(F.count(F.lit(1)).alias("count"))
-        prev = snaps.before(batch_id)
-        merged = delta_counts if prev is None else delta_counts.unionByName(prev)
-        counts = snaps.write(merged.groupBy("valu").agg(F.sum("count").alias("count")), batch_id)
-        touched = counts.join(delta_counts.select("valu"), "valu", "left_semi")
-        if delta_counts.count() <= broadcast_limit:
-            touched = F.broadcast(touched)
-        enriched = acc.join(touched, "valu").select(
+        totals = running.add(acc.groupBy("valu").agg(F.count(F.lit(1)).alias("count")), batch_id)
+        enriched = acc.join(totals, "valu").select(
             "topic", "kpartition", "offset",
             F.map_concat(
                 F.map_filter("fields", lambda k, v: ~k.isin(*names)),

@@ -92,6 +92,10 @@ def funnel_step_reach(spark: SparkSession, base: str) -> DataFrame:
     return ses.funnel_step_reach(_hits(spark, base), _goals(spark, base))
 
 
+def funnel_status_by_day(spark: SparkSession, base: str) -> DataFrame:
+    return ses.funnel_status_by_day(_hits(spark, base), _goals(spark, base))
+
+
 def conversion_by_referrer(spark: SparkSession, base: str) -> DataFrame:
     return ses.conversion_by_referrer(sessions_with_status(spark, base))
 

@@ -9,6 +9,7 @@ pushed down by Catalyst wherever the source supports it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,3 +33,14 @@ def write_collection(
 ) -> None:
     """Append (or otherwise write) documents to a collection through any Spark sink."""
     df.write.format(fmt).mode(mode).options(**(options or {})).save(resource)
+
+
+def copy_new(df: DataFrame, resource: str, key: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Append the documents whose ``key`` the collection lacks; returns it read back with the schema of ``df``."""
+    reader = df.sparkSession.read.format(fmt).schema(df.schema).options(**(options or {}))
+    try:
+        df = df.join(reader.load(resource).select(key), key, "left_anti")
+    except AnalysisException:  # nothing was written yet
+        pass
+    write_collection(df, resource, fmt, options=options)
+    return reader.load(resource)

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import fence
-from strata.functions.json import is_json_object, json_type_name
+from strata.functions.json import is_json_object, json_object, json_type_name
 
 MESSAGE_FIELDS = ("mid", "clas", "text", "timestamp")
+RECORD_COLUMNS = ("topic", "kpartition", "offset", "key", "value", "ts")
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -96,7 +97,7 @@ def index_messages(records: DataFrame) -> DataFrame:
     )
     return d.select(
         "kpartition", "offset", mid.alias("mid"), text.alias("text"), ts.cast("string").alias("timestamp"),
-        error.alias("error"),
+        error.alias("error"), *added_columns(records),
     )
 
 
@@ -107,6 +108,7 @@ def index_json(records: DataFrame) -> DataFrame:
         "topic", "kpartition", "offset",
         F.when(F.col("is_object"), F.from_json(F.col("_text"), "map<string,string>")).alias("fields"),
         F.when(~F.col("is_object"), F.lit("value is not UTF-8 text of a JSON object")).alias("error"),
+        *added_columns(records),
     )
 
 
@@ -118,6 +120,7 @@ def raw_payloads(records: DataFrame) -> DataFrame:
         F.when(F.col("_text").isNull(), F.lit("value is not valid UTF-8"))
         .when(~F.col("is_object"), F.lit("value is not a JSON object"))
         .alias("error"),
+        *added_columns(records),
     )
 
 
@@ -138,6 +141,65 @@ def string_field(records: DataFrame, field: str) -> DataFrame:
     )
 
 
-def apply_transform(stream: DataFrame, fn: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """The caller's stream-to-stream step before the sink; identity by default."""
-    return stream.transform(fn) if fn is not None else stream
+def apply_step(records: DataFrame, step: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The caller's stream-to-stream step before the sink; identity by default.
+
+    The step gets ``topic, kpartition, offset, value`` with the value as text, NULL if
+    it isn't UTF-8.  It may change and drop records and add columns.
+    """
+    if step is None:
+        return records
+    return step(records.select("topic", "kpartition", "offset", text_of(F.col("value")).alias("value")))
+
+
+def added_columns(records: DataFrame) -> list[str]:
+    """The columns of a record that a caller's step added."""
+    return [c for c in records.columns if c not in RECORD_COLUMNS]
+
+
+def tidy_field(texts: DataFrame, field: str = "action", dropped: str = "error") -> DataFrame:
+    """A step that trims and lower-cases one string field of JSON objects.
+
+    The original stays under ``<field>_raw``.  Records whose tidy value is ``dropped``
+    go; other text passes unchanged.
+    """
+    original = json_string(json_object(F.col("value")), field)
+    rows = fence(texts.withColumn("_original", original))
+    tidy = F.lower(F.trim("_original"))
+
+    def quoted(text: Column) -> Column:
+        listed = F.to_json(F.array(text))
+        return F.substr(listed, F.lit(2), F.length(listed) - 2)
+
+    types, members = F.from_json("value", "map<string,variant>"), F.from_json("value", "map<string,string>")
+    kept = F.filter(F.map_entries(members), lambda e: ~e["key"].isin(field, f"{field}_raw"))
+    others = F.transform(kept, lambda e: F.concat(
+        quoted(e["key"]), F.lit(":"),
+        F.when(json_type_name(F.element_at(types, e["key"])) == "string", quoted(e["value"])).otherwise(F.coalesce(e["value"], F.lit("null"))),
+    ))
+    own = F.array(F.concat(quoted(F.lit(field)), F.lit(":"), quoted(tidy)), F.concat(quoted(F.lit(f"{field}_raw")), F.lit(":"), quoted(F.col("_original"))))
+    text = F.concat(F.lit("{"), F.array_join(F.concat(own, others), ","), F.lit("}"))
+    return rows.where(F.col("_original").isNull() | (tidy != dropped)).withColumn(
+        "value", F.when(F.col("_original").isNull(), F.col("value")).otherwise(text)
+    ).drop("_original")
+
+
+def timed_classes(records: DataFrame, tolerance: int = 600_000) -> DataFrame:
+    """``topic, kpartition, offset, clas, hour, state`` of every record.
+
+    ``state`` is ``counted``, ``late`` or ``early`` when the message's own time lies over
+    ``tolerance`` milliseconds before or after the record's, ``rejected`` without class
+    or time.  ``hour`` counts hours since 1970.
+    """
+    d = with_document(records)
+    rows = fence(d.select(
+        "topic", "kpartition", "offset", (F.unix_micros("ts") / 1000).alias("appended"),
+        json_integer(F.col("doc"), "clas").alias("clas"), json_integer(F.col("doc"), "timestamp").alias("t"),
+    ))
+    state = (
+        F.when(F.col("clas").isNull() | F.col("t").isNull(), "rejected")
+        .when(F.col("t") < F.col("appended") - tolerance, "late")
+        .when(F.col("t") > F.col("appended") + tolerance, "early")
+        .otherwise("counted")
+    )
+    return rows.select("topic", "kpartition", "offset", "clas", "t", F.floor(F.col("t") / 3_600_000).alias("hour"), state.alias("state"))

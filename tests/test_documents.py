@@ -110,3 +110,29 @@ def test_sql_over_odd_keys(spark):
     got = ops.sql_over_documents(spark, rows, "select m.`x-id` i, m.`a b`.`c``d` d from docs where m is not null").collect()
     assert [(r.i, r.d) for r in got] == [(1, 2)]
     assert [r.subject for r in ops.sql_then_filter(spark, rows, "select subject from docs", "subject", "Re").collect()] == ["Re: a"]
+
+
+def test_copy_to_json_lines(spark, tmp_path):
+    import json
+
+    # Made-up documents with fields of unexpected types.
+    sources = [{"subject": "a\n  \"b\" ", "to": ["x", None, 3, "x"], "tags": [], "size": 12, "flagged": True},
+               {"Subject": "no", "from": {"n": 1}, "to": "x", "size": 1.5, "flagged": "true"}, {"subject": None, "size": 2**70}]
+    rows = [(f"d{i}", json.dumps(s)) for i, s in enumerate(sources)] + [("d3", "[1]")]
+    spark.createDataFrame(rows + rows[:1], "doc_id string, source string").write.parquet(str(tmp_path / "collection_docs.parquet"))
+    want = [("d0", "a\n  \"b\" ", None, ["x", None, None, "x"], [], 12, True),
+            ("d1", None, None, None, None, None, None), ("d2", None, None, None, None, None, None)]
+    from strata.plans import documents as jobs
+
+    for _ in range(2):  # copying again changes nothing
+        got = jobs.reindex_collection(spark, str(tmp_path), target=str(tmp_path / "copy"))
+        assert sorted(map(tuple, got.collect())) == want
+    assert len(spark.read.text(str(tmp_path / "copy")).collect()) == 3
+
+
+def test_extract_fields_casts_by_spec(spark):
+    from strata.operators.documents import extract_fields
+
+    docs = spark.createDataFrame([("a", " 12 ", "1.5", "x"), ("b", "1e3", "n/a", None)], "id string, n string, d string, s string")
+    got = extract_fields(docs, [("count", "n", "long"), ("share", "d", "double"), ("name", "s", "string")], key="id").collect()
+    assert [tuple(r) for r in got] == [("a", 12, 1.5, "x"), ("b", None, None, None)]

@@ -153,3 +153,16 @@ def test_archive_load_quarantines_unreadable_files(spark, tmp_path):
     loaded = jobs.archive_load(spark, str(tmp_path / "tree"), str(tmp_path / "mails"), str(tmp_path / "bad"))
     assert loaded.count() == 0
     assert [r.path for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == ["u/sent/1"]
+
+
+def test_threads_and_keywords(spark):
+    from strata.operators import mail as ml
+
+    # Made-up mails: (path, id, subject, body).
+    rows = [("a/1", "m1", "RE: Fwd:plan", "Red red blue"), ("a/2", "m2", "plan ", "blue"), ("b/1", "m2", "Re: other", "green"),
+            ("a/3", "m3", "Re : plan", "x"), ("a/4", "m4", "re:\taw:", "x"), ("a/5", "m5", "", "")]
+    mails = spark.createDataFrame(rows, "path string, message_id string, subject string, body string")
+    assert {r.thread: r.messages for r in ml.thread_sizes(mails).collect()} == {"plan": 2, "Re : plan": 1, "": 2}
+    best = {(r.message_id, r["rank"]): (r.term, r.tf, r.score) for r in ml.keywords(mails, 1).collect()}
+    assert best[("m1", 1)] == ("red", 2, round(2 * 1.6094379124341003, 9))
+    assert ("m5", 1) not in best and best[("m2", 1)][0] == "blue"

@@ -87,3 +87,48 @@ def test_heavy_rater_is_paired_in_blocks(spark):
     want = sorted((u, a, b, x, y) for u, a, x in rows for v, b, y in rows if u == v and a < b)
     for chunk in (7, 2000):
         assert sorted(tuple(r) for r in sim.corated_pairs(ratings, chunk).collect()) == want
+
+
+def test_bought_together(spark):
+    rows = [("t1", "a"), ("t1", "b"), ("t2", "a"), ("t2", "b"), ("t3", "a"), ("t4", "c")]
+    got = sim.bought_together(spark.createDataFrame(rows, "txn_id string, item string"), chunk=1).collect()
+    assert bag(got) == bag([("a", "b", 2, 0.5, 2 / 3, 1.0, 4 / 3)])
+
+
+def test_ratings_from_named_fields(spark):
+    rows = [("d1", "u", "/a /b"), ("d1", "u", "/a /b"), ("d2", "u", "/a"), ("d3", "", "/a"), ("d4", None, "/a"), ("d5", "v", "/b")]
+    docs = spark.createDataFrame(rows, "id string, who string, what string")
+    txns = rt.document_transactions(docs, "id", "who", "what")
+    got = {(r.user, r.item): r.rating for r in rt.implicit_ratings(rt.user_item_preference(txns)).collect()}
+    assert got == {("u", "/a"): 5, ("u", "/b"): 3, ("v", "/b"): 5}
+
+
+def test_latest_rating_wins(spark):
+    rows = [("u", "i", 1, "2026-01-01"), ("u", "i", 4, "2026-01-02"), ("u", "i", 3, "2026-01-02"), ("u", "i", 9, "2026-01-03"), ("u", "i", None, "2026-01-04")]
+    ratings = spark.createDataFrame(rows, "user string, item string, rating int, t string").selectExpr("user", "item", "rating", "timestamp(t) rated_at")
+    good, bad = rt.validate_ratings(ratings)
+    assert [(r.user, r.item, r.rating) for r in good.collect()] == [("u", "i", 4)] and bad.count() == 2
+
+
+def test_user_recommendations_match_brute_force(spark, odd):
+    import collections
+
+    ratings = recommend._kept_ratings(spark, odd)
+    model = sim.similarity_model(sim.pair_statistics(ratings)).collect()
+    near = collections.defaultdict(list)
+    for r in model:
+        if r.corr is not None and r.cosine is not None:
+            near[r.item1].append((-round(r.cosine, 9), r.item2))
+            near[r.item2].append((-round(r.cosine, 9), r.item1))
+    rated = collections.defaultdict(dict)
+    for r in ratings.collect():
+        rated[r.user][r.item] = r.rating
+    want = []
+    for user, own in rated.items():
+        scores = collections.Counter()
+        for i, stars in own.items():
+            for s, j in sorted(near[i])[:10]:
+                scores[j] += stars * -s
+        best = sorted((-round(s, 9), j) for j, s in scores.items() if j not in own and round(s, 9) > 0)[:10]
+        want += [(user, n, j, -s) for n, (s, j) in enumerate(best, 1)]
+    assert bag(recommend.user_recommendations(spark, odd).collect()) == bag(want)

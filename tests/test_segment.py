@@ -34,3 +34,28 @@ def test_assemble_features_order_and_missing(spark, odd):
     ids = [r.id for r in rows]
     assert len(ids) == len(set(ids))
     assert all(r.features is None or len(r.features) == 2 for r in rows)
+
+
+def test_many_fields_and_cost_near_the_best(spark):
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(c, 1.0, (60, 30)) for c in rng.uniform(-20, 20, (6, 30))]) + 1e6
+    points = spark.createDataFrame([(list(map(float, p)),) for p in x], "features array<double>")
+    centres, cost = seg.fit_centres(points, 6)
+
+    def one_run(seed):
+        rng = np.random.default_rng(seed)
+        c = x[rng.choice(len(x), 6, replace=False)]
+        for _ in range(100):
+            near = ((x[:, None] - c[None]) ** 2).sum(-1).argmin(1)
+            c = np.array([x[near == j].mean(0) if (near == j).any() else c[j] for j in range(6)])
+        return ((x[:, None] - c[None]) ** 2).sum(-1).min(1).sum()
+
+    assert cost <= 1.02 * min(map(one_run, range(10))) and len(centres) == 6
+
+
+def test_steps_end_at_the_limit(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(seg, "_lloyd_step", lambda pts, c, dims: steps.append(len(c)) or {r: [[v + 1 for v in p] for p in q] for r, q in c.items()})
+    points = spark.createDataFrame([([float(i)],) for i in range(9)], "features array<double>")
+    seg.fit_centres(points, 2, max_iter=3)
+    assert steps == [10, 10, 10]

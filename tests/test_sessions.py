@@ -124,3 +124,27 @@ def test_salted_walk_matches_plain_walk(spark, sf001):
     plain = ses.matched_steps(hits, goals).collect()
     salted = ses.matched_steps(hits, goals, chunk=3).collect()
     assert bag(plain) == bag(salted)
+
+
+def test_status_by_day(spark, hits):
+    late = spark.createDataFrame([("n1", "s9", "u9", "/cart", None, 86_399_999), ("n2", "s9", "u9", "/pay", None, 86_400_001),
+                                  ("n3", "s10", "u9", "/pay", None, 86_400_000)], hits.schema)
+    got = {(r.goal, str(r.day)): tuple(r)[2:] for r in ses.funnel_status_by_day(hits.unionByName(late), GOALS).collect()}
+    assert got == {
+        ("buy", "1970-01-01"): (2, 2, 2), ("buy", "1970-01-02"): (1, 0, 0), ("twice", "1970-01-01"): (2, 4, 0),
+        ("twice", "1970-01-02"): (1, 0, 0), ("none", "1970-01-01"): (6, 0, 0), ("none", "1970-01-02"): (1, 0, 0),
+    }
+
+
+def test_step_reach_and_exit_pages(hits):
+    reach = {(r.goal, r.step): r.sessions for r in ses.funnel_step_reach(hits, GOALS).collect()}
+    assert reach == {("buy", 1): 3, ("buy", 2): 1, ("twice", 1): 3, ("twice", 2): 0}
+    pages = [(r["rank"], r.exitpage, r.sessions) for r in ses.exit_pages(ses.summarize_sessions(hits), 2).collect()]
+    assert pages == [(1, "/Pay", 1), (2, "/cart", 1)]
+
+
+def test_rates_by_referrer(spark):
+    rows = [("http://A.example/x", 2), ("https://a.example?q=1", 0), ("/inside", 2), (None, 1)]
+    sessions = spark.createDataFrame(rows, "referrer string, flowstatus int")
+    got = {r.host: (r.sessions, r.converted, r.rate) for r in ses.conversion_by_referrer(sessions).collect()}
+    assert got == {"a.example": (2, 1, 0.5), None: (2, 1, 0.5)}

@@ -191,3 +191,48 @@ def test_replayed_batch_is_read_once(spark, tmp_path):
     write_batch(spark.createDataFrame([(3,)], "x int"), folder, 1)  # replay of batch 1
     assert sorted((r.x, r.batch_id) for r in read_batches(spark, folder, "x int").collect()) == [(1, 0), (3, 1)]
     assert len(os.listdir(os.path.join(folder, "batch_id=1"))) == 2  # nothing was removed
+
+
+def test_step_before_the_index(spark, tmp_path):
+    base = _landing(tmp_path, [[" View", "ERROR "], ["buy"]])
+    got = {r.offset: r.fields for r in jobs.stream_transform_index(spark, base).collect()}
+    assert got == {0: {"action": "view", "action_raw": " View"}, 3: {"action": "buy", "action_raw": "buy"}}
+
+    def measured(texts):
+        return texts.withColumn("length", F.length("value"))
+
+    rows = jobs.stream_index_json(spark, base, step=measured).collect()
+    assert {r.offset: r.length for r in rows} == {0: 19, 1: 20, 3: 17}
+    assert {r.length for r in jobs.stream_transform(spark, base, measured).collect()} == {19, 20, 17, 4}
+
+
+def test_tidy_field_keeps_other_members(spark):
+    # Made-up records: odd members, a stale raw value, and text that is no object.
+    values = ['{"n":1.50,"o":{"a":[1,null]},"z":null,"q":"\\"x","action":" Buy","action_raw":5}', "oops", '{"action":3}']
+    rows = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)], "topic string, kpartition int, offset long, value string")
+    got = {r.offset: r.value for r in msg.tidy_field(rows).collect()}
+    assert json.loads(got[0]) == {"n": 1.5, "o": {"a": [1, None]}, "z": None, "q": '"x', "action": "buy", "action_raw": " Buy"}
+    assert got[1] == values[1] and got[2] == values[2]
+
+
+def test_counts_by_hour_set_late_messages_apart(spark, sf001, recs):
+    stamps = pd.read_parquet(f"{sf001}/topic_records.parquet", columns=["topic", "kpartition", "offset", "ts"])
+    at = {(r.topic, r.kpartition, r.offset): r.ts.value // 1000 for r in stamps.itertuples()}
+    want = collections.Counter()
+    for t, p, o, _, ob in recs:
+        if t == "msg.main" and ob is not None and _is_int(ob.get("clas")) and _is_int(ob.get("timestamp")):
+            if abs(ob["timestamp"] * 1000 - at[(t, p, o)]) <= 600_000_000:
+                want[(ob["timestamp"] // 3_600_000, ob["clas"])] += 1
+    got = jobs.stream_class_counts_windowed(spark, sf001).select(F.unix_seconds("window_start"), "clas", "count").collect()
+    assert {(r[0] // 3600, r[1]): r[2] for r in got} == dict(want)
+
+
+def test_running_counts_are_compacted(spark, tmp_path):
+    from strata.streaming.state import RunningCounts
+
+    counts = RunningCounts(spark, str(tmp_path / "counts"), compact=2)
+    for batch in range(5):
+        rows = spark.createDataFrame([("always", 1), (f"v{batch}", 2)], "valu string, count long")
+        counts.add(rows, batch)
+        assert {r.valu: r["count"] for r in counts.add(rows, batch).collect()} == {"always": batch + 1, f"v{batch}": 2}  # the batch is replayed
+    assert {r.valu: r["count"] for r in counts.before(5).collect()} == {"always": 5, **{f"v{b}": 2 for b in range(5)}}
