@@ -3,15 +3,12 @@
 Several restarts run side by side: every pass over the points serves all of
 them.  A Lloyd step measures distances with numpy inside ``mapInPandas`` and
 returns only per-partition sums per (restart, label), which Spark adds up.
-Seeding is k-means++ (each new centre is drawn with probability proportional
-to the squared distance to the nearest chosen one, as a weighted sample ``max_by(point, ln(u) / D^2)``), and each Lloyd step assigns
-every point to its nearest centre in every restart and averages per
-(restart, label) in one partially aggregated ``groupBy``.  A restart stops
-when its centres no longer move, i.e. every point's nearest centre is the mean
-of its own cluster.  The restart with the lowest total squared distance wins;
-its labels are renumbered by centre in ascending order of the fields, and ties
-in distance go to the lower label.  Only ``restarts * k`` centres ever reach
-the driver.
+Seeding is k-means++: each new centre is drawn with probability proportional
+to the squared distance to the nearest chosen one, as a weighted sample
+``max_by(point, ln(u) / D^2)``.  A restart stops when its centres no longer
+move or at the limit of steps.  The cheapest restart wins; its labels are
+renumbered by centre in ascending order of the fields, and ties in distance go
+to the lower label.  Only ``restarts * k`` centres ever reach the driver.
 """
 
 from __future__ import annotations
