@@ -1,9 +1,10 @@
 """Secret scans with corpus-wide ownership frequency.
 
-Candidates are found with patterns.  Some are sure signs of a credential and
-always count.  The others count only when the corpus says so: a value that many
-repositories or owners carry is a copied example, one that a single owner has
-looks live.  Texts never leave the scan; only hashes of candidates are shuffled.
+Candidates are found with patterns, and all of them are reported.  Some are sure
+signs of a credential.  For the others the corpus tells: a value that is widespread
+among repositories and owners is a copied example, any other one may be live, as
+mirrors and quotes carry a credential to a few more owners.  Texts never leave
+the scan; only hashes of candidates are shuffled.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ KINDS = (
 )
 
 _SPAN = "struct<start:int,stop:int,secret:string>"
-_SECRETS = "array<struct<start:int,rank:int,kind:string,stop:int,sure:boolean,live:boolean>>"
+_SECRETS = "array<struct<start:int,rank:int,kind:string,stop:int,sure:boolean,live:boolean,repositories:long,owners:long>>"
 
 
 def located(text: Column, pattern: str, group: int = 0) -> Column:
@@ -103,12 +104,14 @@ def ownership(found: DataFrame) -> DataFrame:
     )
 
 
-def scan(docs: DataFrame, repository: Column, owner: Column, keep: Sequence[str], max_owners: int = 1) -> DataFrame:
+def scan(docs: DataFrame, repository: Column, owner: Column, keep: Sequence[str], example_owners: int = 10, example_share: float = 0.01) -> DataFrame:
     """``doc``, a struct of the columns ``keep``, and ``secrets`` of every document, by start, then kind.
 
-    A candidate is ``live`` when at most ``max_owners`` owners and repositories
-    carry its value anywhere; unsure candidates that aren't live are left out.
-    A null text has no secrets; null repositories and owners don't count as one.
+    Every candidate is listed with the repositories and owners that carry its
+    value anywhere.  It is ``live`` unless both are more than ``example_owners``
+    and more than ``example_share`` of all there are, so a growing corpus doesn't
+    turn a credential into an example.  A null text has no secrets; null
+    repositories and owners don't count as one.
     """
     found = written(
         docs.select(
@@ -122,11 +125,12 @@ def scan(docs: DataFrame, repository: Column, owner: Column, keep: Sequence[str]
     )
     with_some, without = found.where(F.size("found") > 0), found.where(F.size("found") == 0)
     each = with_some.select("row", F.explode("found").alias("c"))
-    live = (F.col("repositories") <= max_owners) & (F.col("owners") <= max_owners)
-    secret = F.struct("c.start", "c.rank", "c.kind", "c.stop", "c.sure", live.alias("live"))
+    everyone = found.agg(F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners")).first()
+    widespread = lambda c: F.col(c) > max(example_owners, example_share * everyone[c])
+    live = ~(widespread("repositories") & widespread("owners"))
+    secret = F.struct("c.start", "c.rank", "c.kind", "c.stop", "c.sure", live.alias("live"), "repositories", "owners")
     secrets = (
         each.join(ownership(with_some), each["c.hash"] == F.col("hash"))
-        .where(F.col("c.sure") | live)
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(secret)).cast(_SECRETS).alias("secrets"))
     )
@@ -153,13 +157,13 @@ def masked(text: Column, secrets: Column, mask: str = "<SECRET>") -> Column:
 
 
 def mask_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
-    """``docs`` with the secrets of every text masked; null texts stay null."""
-    text = masked(F.col("doc.text"), F.col("secrets")).alias("text")
+    """``docs`` with the secrets of every text masked, all but copied examples of unsure kinds; null texts stay null."""
+    text = masked(F.col("doc.text"), F.filter("secrets", lambda s: s["sure"] | s["live"])).alias("text")
     return scan(docs, repository, owner, docs.columns).select(*[text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Secrets of every document: counts per sure kind, digests and spans, and how many are live or widely copied.
+    """Secrets of every document: counts per sure kind, digests and spans, how many are live or widely copied, and who has them.
 
     A source is taken as one repository with one owner.
     """
@@ -176,4 +180,5 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         spans(F.col("secrets")).alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
         F.size(F.filter("secrets", lambda s: ~s["live"])).cast("long").alias("n_copied"),
+        F.transform("secrets", lambda s: F.struct(*[s[f].alias(f) for f in ("kind", "start", "stop", "live", "repositories", "owners")])).alias("secrets"),
     )

@@ -92,10 +92,18 @@ def test_secret_spans(spark):
 
 
 def test_secret_ownership_and_masks(spark, odd, empty):
-    example, own = "ghp_" + "Ab1" * 12, "ghp_" + "Zz9" * 12
-    rows = spark.createDataFrame([(1, f"a {example} b", "x"), (2, f"{example}", "y"), (3, f"q {own} q", "x"), (4, f"token={own}", "x"), (5, None, "x")], "doc_id long, text string, source string")
+    mirrored, own, example = "ghp_" + "Ab1" * 12, "ghp_" + "Zz9" * 12, "ghp_" + "Ex0" * 12  # made up
+    made = [(1, f"a {mirrored} b", "x"), (2, f"{mirrored}", "y"), (3, f"q {own} q", "x"), (4, f"token={own}", "x"), (5, None, "x")]
+    made += [(10 + i, f"{example} {i}", f"s{i}") for i in range(11)]
+    rows = spark.createDataFrame(made, "doc_id long, text string, source string")
     out = {r.doc_id: r.text for r in secrets.mask_secrets(rows, rows["source"], rows["source"]).collect()}
-    assert out == {1: f"a {example} b", 2: example, 3: "q <SECRET> q", 4: "<SECRET>", 5: None}
+    assert out == {1: "a <SECRET> b", 2: "<SECRET>", 3: "q <SECRET> q", 4: "<SECRET>", 5: None} | {i: t for i, t, _ in made if i >= 10}
+    listed = {r.doc.doc_id: [(s.live, s.repositories, s.owners) for s in r.secrets] for r in secrets.scan(rows, rows["source"], rows["source"], ["doc_id"]).collect()}
+    assert listed[1] == [(True, 2, 2)] and listed[3] == [(True, 1, 1)] and listed[5] == [] and listed[10] == [(False, 11, 11)]
+    # with one repository, or among very many owners, the same value is no example
+    for repository, share in ((F.lit("one"), 0.01), (rows["source"], 0.9)):
+        found = secrets.scan(rows, repository, rows["source"], ["doc_id"], example_share=share).where("doc.doc_id = 10").first()
+        assert [s.live for s in found.secrets] == [True]
     assert secrets.mask_secrets(odd, odd["source"], odd["source"]).columns == odd.columns
     assert secrets.mask_secrets(empty, empty["source"], empty["source"]).count() == 0
 
