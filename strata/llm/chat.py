@@ -1,13 +1,14 @@
 """Chat formatting: records of many layouts become canonical turns, then one marked-up text.
 
 The layout of a record is told by a fingerprint, the hash of the nested field
-paths that it has.  Each fingerprint selects a declarative mapping to turns.  The
-template marks every turn with control strings; control strings inside texts are
+paths that it has.  Each fingerprint selects a declarative mapping to turns.  What
+a mapping leaves out is named, so that no text is lost unseen.  The template marks every turn with control strings; control strings inside texts are
 escaped so that they can be restored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,10 +24,13 @@ _JSON = {"maxStringLen": str(2**31 - 1)}
 
 
 class Layout(NamedTuple):
-    """Field paths of a layout, and either a list field with its role and text keys or ``(role, field)`` turns."""
+    """Field paths of a layout, and either a list field with its role and text keys or ``(role, field, ...)`` turns.
+
+    A turn joins the texts of its fields by blank lines; those that aren't in ``paths`` may be missing.
+    """
 
     paths: tuple[str, ...]
-    turns: str | tuple[tuple[str, str], ...]
+    turns: str | tuple[tuple[str, ...], ...]
     role: str = ""
     text: str = ""
 
@@ -34,15 +38,18 @@ class Layout(NamedTuple):
 LAYOUTS = (
     Layout(("messages", "messages.content", "messages.role"), "messages", "role", "content"),
     Layout(("conversations", "conversations.from", "conversations.value"), "conversations", "from", "value"),
-    Layout(("completion", "prompt"), (("user", "prompt"), ("assistant", "completion"))),
-    Layout(("prompt", "response"), (("user", "prompt"), ("assistant", "response"))),
-    Layout(("instruction", "output"), (("user", "instruction"), ("assistant", "output"))),
-    Layout(("instruction", "output", "system"), (("system", "system"), ("user", "instruction"), ("assistant", "output"))),
+    Layout(("completion", "prompt"), (("user", "prompt", "input"), ("assistant", "completion"))),
+    Layout(("prompt", "response"), (("user", "prompt", "input"), ("assistant", "response"))),
+    Layout(("instruction", "output"), (("user", "instruction", "input"), ("assistant", "output"))),
 )
 
+#: A field that a record of any layout may have; it becomes the first turn.
+SYSTEM = "system"
+
 _LISTS = sorted({x.turns for x in LAYOUTS if isinstance(x.turns, str)})
 _PATHS = sorted({p for x in LAYOUTS for p in x.paths})
 _TURNS = "array<struct<role:string,text:string>>"
+_ENTRIES = "array<struct<key:string,value:string>>"
 
 
 def fingerprint(fields: Column, lists: dict[str, Column]) -> Column:
@@ -57,10 +64,11 @@ def fingerprint(fields: Column, lists: dict[str, Column]) -> Column:
 
 
 def canonical_turns(records: DataFrame, column: str = "record") -> DataFrame:
-    """``records`` with ``turns``, the JSON object in ``column`` as ``array<struct<role, text>>``.
+    """``records`` with ``turns``, the JSON object in ``column`` as ``array<struct<role, text>>``, and ``unread``.
 
     Null roles and texts become empty.  A record of no known layout, broken JSON
-    or null has null turns.  Fields that no layout names are ignored.
+    or null has null turns.  ``unread`` names the fields that hold text which is in
+    no turn, those of list items as ``list.field``; it is null for broken JSON or null.
     """
     parsed = records.withColumn("_fields", F.from_json(column, "map<string,string>", _JSON))
     for f in _LISTS:
@@ -71,13 +79,30 @@ def canonical_turns(records: DataFrame, column: str = "record") -> DataFrame:
     def mapped(x: Layout) -> Column:
         if isinstance(x.turns, str):
             return F.transform(f"_{x.turns}", lambda m: full(m[x.role], m[x.text]))
-        return F.array(*[full(F.lit(role), F.col("_fields")[field]) for role, field in x.turns])
+        joined = lambda fields: F.array_join(F.filter(F.array(*[F.col("_fields")[f] for f in fields]), lambda t: t != ""), "\n\n")
+        return F.array(*[full(F.lit(role), joined(fields)) for role, *fields in x.turns])
+
+    def texts(entries: Column, read: Sequence[str], prefix: str = "") -> Column:
+        """The fields that aren't ``read`` and hold text: more than white space and, unless quoted, than a number or a boolean."""
+        unquoted = lambda e, colon: F.contains(F.col(column), F.concat(F.lit('"'), e["key"], F.lit(colon), e["value"]))
+        bare = lambda e: e["value"].rlike(r"^(-?[0-9][0-9.eE+-]*|true|false|\[\]|\{\})$") & (unquoted(e, '":') | unquoted(e, '": '))
+        unread = F.filter(entries, lambda e: ~e["key"].isin(*read) & e["value"].rlike(r"\S") & ~bare(e))
+        return F.transform(unread, lambda e: F.concat(F.lit(prefix), e["key"]))
+
+    def left_out(x: Layout) -> Column:
+        if isinstance(x.turns, str):
+            items = F.flatten(F.transform(f"_{x.turns}", lambda m: F.coalesce(F.map_entries(m), F.array().cast(_ENTRIES))))
+            return F.concat(texts(F.map_entries("_fields"), [SYSTEM, x.turns]), texts(items, [x.role, x.text], f"{x.turns}."))
+        return texts(F.map_entries("_fields"), [SYSTEM, *[f for _, *fields in x.turns for f in fields]])
 
-    turns = F.lit(None).cast(_TURNS)
+    system = F.when(F.map_contains_key("_fields", SYSTEM), F.array(full(F.lit("system"), F.col("_fields")[SYSTEM]))).otherwise(F.array().cast(_TURNS))
+    turns, unread = F.lit(None).cast(_TURNS), texts(F.map_entries("_fields"), [""])
     for x in LAYOUTS:
         chosen = F.col("_layout") == F.xxhash64(F.lit(",".join(sorted(x.paths))))
-        turns = F.when(chosen, mapped(x).cast(_TURNS)).otherwise(turns)
-    return parsed.withColumn("turns", turns).drop("_fields", "_layout", *[f"_{f}" for f in _LISTS])
+        turns = F.when(chosen, F.concat(system, mapped(x).cast(_TURNS))).otherwise(turns)
+        unread = F.when(chosen, left_out(x)).otherwise(unread)
+    out = parsed.withColumn("turns", turns).withColumn("unread", F.array_sort(F.array_distinct(unread)))
+    return out.drop("_fields", "_layout", *[f"_{f}" for f in _LISTS])
 
 
 def escape(text: Column) -> Column:
@@ -125,7 +150,7 @@ def read_back(text: Column) -> Column:
 
 
 def chat_report(records: DataFrame) -> DataFrame:
-    """Format ``records(conv_id, record)`` and describe what can be read back from the formatted text."""
+    """Format ``records(conv_id, record)`` and describe what can be read back from the formatted text, and what isn't in it."""
     out = formatted(canonical_turns(records))
     turns = out.withColumn("turns", read_back(F.col("formatted"))).withColumn(
         "learned",
@@ -140,4 +165,5 @@ def chat_report(records: DataFrame) -> DataFrame:
         F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
+        "unread",
     )

@@ -130,6 +130,27 @@ def test_chat_layouts_and_round_trip(spark):
             assert r.formatted is None
 
 
+def test_chat_inputs_and_left_out_fields(spark):
+    import json
+
+    # made-up turns
+    pair = {"instruction": "Add up.", "output": "3"}
+    talk = [{"role": "user", "content": "Hi", "name": "Al", "n": 1}, {"role": "assistant", "content": "Ho"}]
+    cases = [
+        (pair | {"input": "1 2"}, [("user", "Add up.\n\n1 2"), ("assistant", "3")], []),
+        (pair | {"input": "", "id": 3, "ok": True}, [("user", "Add up."), ("assistant", "3")], []),
+        (pair | {"input": "1 2", "system": "Be brief."}, [("system", "Be brief."), ("user", "Add up.\n\n1 2"), ("assistant", "3")], []),
+        ({"prompt": "Hi", "response": "Ho", "system": "Sing."}, [("system", "Sing."), ("user", "Hi"), ("assistant", "Ho")], []),
+        ({"prompt": "Hi", "completion": "Ho", "system": None, "context": "Sea", "year": "1890"}, [("system", ""), ("user", "Hi"), ("assistant", "Ho")], ["context", "year"]),
+        ({"messages": talk, "system": "Sing."}, [("system", "Sing."), ("user", "Hi"), ("assistant", "Ho")], ["messages.name"]),
+        ({"question": "Hi", "answer": "Ho", "empty": " "}, None, ["answer", "question"]),
+    ]
+    rows = spark.createDataFrame([(i, json.dumps(r)) for i, (r, _, _) in enumerate(cases)] + [(99, "no json")], "conv_id long, record string")
+    got = {r.conv_id: (r.turns and [tuple(t) for t in r.turns], r.unread) for r in chat.canonical_turns(rows).collect()}
+    assert got == {i: (turns, unread) for i, (_, turns, unread) in enumerate(cases)} | {99: (None, None)}
+    assert {r.conv_id: r.unread for r in chat.chat_report(rows).collect()} == {i: unread for i, (_, unread) in got.items()}
+
+
 def test_mix_meets_targets(docs, odd, empty):
     out = mixing.mix_documents(docs).collect()
     sizes = Counter()
