@@ -1,8 +1,8 @@
 """Near-duplicate vectors by counting collisions of one-dimensional projections.
 
-Vectors are sorted along many random directions.  Two vectors collide in a
-direction when one lies in a window centred on the other.  Pairs that collide
-often enough are compared exactly; the count that suffices follows from the
+Vectors are projected on many random directions.  Two vectors collide in a
+direction when one lies in a window centred on the other, which is tested for
+every pair that meets.  Pairs that collide often enough are compared exactly; the count that suffices follows from the
 recall asked for, since for a given distance the number of collisions is
 binomial.  The first direction also deals vectors into slabs, so that only
 vectors near each other along it meet, in chunks of bounded size.
