@@ -60,6 +60,22 @@ def _same_source(a: DataFrame, b: DataFrame) -> Column:
     return a["source"].eqNullSafe(b["of"])
 
 
+def cuts(ranked: DataFrame) -> DataFrame:
+    """The slice in which each source reaches the words it has ``left`` to sample, and the words before it: ``(of, cut, before)``.
+
+    A source with nothing left has no cut, as none of its rows need sorting.
+    """
+    slices = ranked.where("left > 0").groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("left").alias("left"))
+    up_to = F.sum("words").over(W.partitionBy("source").orderBy("slice"))
+    return (
+        slices.withColumn("before", up_to - F.col("words"))
+        .where(F.col("before") + F.col("words") > F.col("left"))
+        .groupBy(F.col("source").alias("of"))
+        .agg(F.min(F.struct("slice", "before")).alias("cut"))
+        .select("of", F.col("cut.slice").alias("cut"), "cut.before")
+    )
+
+
 def mix(sized: DataFrame, targets: DataFrame, odds: Column | None = None, seed: int = 0) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` to every row of ``sized``.
 
@@ -90,15 +106,7 @@ def mix(sized: DataFrame, targets: DataFrame, odds: Column | None = None, seed:
     )
     ranked = written(ranked, "mix_order")
 
-    slices = ranked.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("left").alias("left"))
-    up_to = F.sum("words").over(W.partitionBy("source").orderBy("slice"))
-    cut = (
-        slices.withColumn("before", up_to - F.col("words"))
-        .where(F.col("before") + F.col("words") > F.col("left"))
-        .groupBy(F.col("source").alias("of"))
-        .agg(F.min(F.struct("slice", "before")).alias("cut"))
-        .select("of", F.col("cut.slice").alias("cut"), "cut.before")
-    )
+    cut = cuts(ranked)
     placed = ranked.join(cut, _same_source(ranked, cut), "left").drop("of")
     sliced = placed.where("slice = cut").withColumn(
         "sum", F.col("before") + F.sum("size").over(W.partitionBy("source").orderBy("rank", "doc_id", "size", "row").rowsBetween(W.unboundedPreceding, 0))

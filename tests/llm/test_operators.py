@@ -179,6 +179,12 @@ def test_mix_meets_targets(docs, odd, empty):
     assert Counter(r.doc_id for r in mixing.take_mix(docs).collect()) == Counter({d: c for d, c in copies.items() if c})
 
 
+def test_full_sources_are_not_sorted(spark):
+    rows = [("full", 4095, 5, 0.0)] * 3 + [("part", i, 5, 7.0) for i in range(3)] + [(None, 0, 5, 0.0)]
+    ranked = spark.createDataFrame(rows, "source string, slice int, size long, left double")
+    assert [tuple(r) for r in mixing.cuts(ranked).collect()] == [("part", 1, 5)]
+
+
 def test_repeated_passages(docs, texts, odd, empty):
     rows = sorted((r.doc_id, words(r.text)) for r in docs.collect())
     first = {}
