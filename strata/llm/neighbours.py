@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from strata.llm.common import Steps, text_or_empty
+from strata.llm.common import Steps, text_or_empty, written
 from strata.llm.components import components
 from strata.llm.hashing import WordHashes, mixed, runs
 from strata.sources.tables import read_table
@@ -213,9 +213,21 @@ def similar_texts(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents whose id is the smallest of their group of near-duplicates, with the columns of ``docs``."""
-    others = similar_texts(docs, n, percent).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, that with the smallest id, with the columns of ``docs``.
+
+    Rows of equal id are one document.  Rows without id are told apart by their
+    text and only stay when no document with an id is like them.
+    """
+    unnamed = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text_or_empty()), 2)
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    groups = similar_texts(keyed.select(F.col("_key").alias("doc_id"), "text"), n, percent)
+    others = written(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_key")).distinct(), "near_copies")
+    kept = keyed.join(others, "_key", "left_anti")
+    # only rows of repeated ids are shuffled with their texts
+    repeated = written(keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_key"), "repeated_ids")
+    first = F.row_number().over(W.partitionBy("_key").orderBy(F.xxhash64("text")))
+    one_of_each = kept.join(repeated, "_key", "left_semi").withColumn("_number", first).where("_number = 1").drop("_number")
+    return kept.join(repeated, "_key", "left_anti").unionByName(one_of_each).select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -225,6 +225,14 @@ def test_similar_texts_odd_rows(odd, empty):
     assert neighbours.keep_one_of_each(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = lambda k: " ".join(f"{k}{i}" for i in range(60))
+    made = [(7, text("a")), (7, text("a")), (9, text("a") + " end"), (None, text("a")), (None, text("b")), (None, text("b")), (None, text("b") + " end"), (None, text("c")), (8, text("d"))]
+    rows = spark.createDataFrame(made, "doc_id long, text string")
+    kept = neighbours.keep_one_of_each(rows).collect()
+    assert sorted((str(r.doc_id), r.text[:2]) for r in kept) == [("7", "a0"), ("8", "d0"), ("None", "b0"), ("None", "c0")]
+
+
 def test_signatures_are_shared():
     """Sets at the limit of similarity always share a signature, whatever their size."""
     rnd = np.random.default_rng(1)
