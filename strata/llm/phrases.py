@@ -95,21 +95,20 @@ def _counted(texts: list[bytes], lang: str, longest: int, before: np.ndarray | N
         starts, codes = starts[inside], codes[inside]
         inside = ids[starts + size - 1] > 0
         starts, codes = starts[inside], codes[inside]
-        counts = np.ones(len(starts), bool)
         if now is not None:
             shorter = _phrase_hashes(hashes, size - 1, lang)
             held = _in(now, shorter)
             inside = held[starts] & held[starts + 1]
             starts, codes = starts[inside], codes[inside]
-            counts = np.ones(len(starts), bool)
-            if before is not None:
-                held = _in(before, shorter)
-                counts = ~(held[starts] & held[starts + 1])
         if not len(starts):
             return
-        _, codes = np.unique(codes * len(words) + ids[starts + size - 1], return_inverse=True)
-        _, first, n = np.unique(codes[counts], return_index=True, return_counts=True)
-        yield from rows(size, starts[counts][first], n)
+        _, first, codes, n = np.unique(codes * len(words) + ids[starts + size - 1], return_index=True, return_inverse=True, return_counts=True)
+        first = starts[first]
+        if before is not None:
+            held = _in(before, shorter)
+            new = ~(held[first] & held[first + 1])
+            first, n = first[new], n[new]
+        yield from rows(size, first, n)
 
 
 def _counts(docs: DataFrame, longest: int, before: np.ndarray | None = None, now: np.ndarray | None = None, chunk_bytes: int = 12 << 20) -> DataFrame:
