@@ -65,6 +65,20 @@ class _Vocabulary(dict):
         return number
 
 
+def _distinct(ids: np.ndarray, limit: int, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each different run of ``size`` ids (below ``limit``) among those at ``starts``, and how many are equal."""
+    codes, bound = ids[starts], limit
+    for k in range(1, size):
+        if bound * limit >= 1 << 63:
+            different, codes = np.unique(codes, return_inverse=True)
+            bound = len(different)
+        codes, bound = codes * limit + ids[starts + k], bound * limit
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[: len(codes)])
+    return starts[order[first]], np.diff(np.append(first, len(codes)))
+
+
 def _counted(texts: list[bytes], lang: str, longest: int, before: np.ndarray | None, now: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases of some texts of one language.
 
@@ -84,31 +98,23 @@ def _counted(texts: list[bytes], lang: str, longest: int, before: np.ndarray | N
             phrase = pc.binary_join_element_wise(*(words.take(pa.array(ids[at + k])) for k in range(size)), " ")
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(np.full(len(at), size, np.int32)), phrase, pa.array(part)], ["lang", "size", "phrase", "n"])
 
-    # codes: the same number for the same phrase at each position where a phrase of the last size may start
-    starts, codes = np.flatnonzero(ids), ids[ids > 0]
+    starts = np.flatnonzero(ids)
     if before is None and len(starts):
         yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([0], pa.int32()), pa.array([""]), pa.array([len(starts)], pa.int64())], ["lang", "size", "phrase", "n"])
-        _, first, n = np.unique(codes, return_index=True, return_counts=True)
-        yield from rows(1, starts[first], n)
+        yield from rows(1, *_distinct(ids, len(words), starts, 1))
     for size in range(2, longest + 1):
-        inside = starts + size <= len(ids)
-        starts, codes = starts[inside], codes[inside]
-        inside = ids[starts + size - 1] > 0
-        starts, codes = starts[inside], codes[inside]
+        starts = starts[starts + size <= len(ids)]
+        starts = starts[ids[starts + size - 1] > 0]
+        new = np.ones(len(starts), bool)
         if now is not None:
             shorter = _phrase_hashes(hashes, size - 1, lang)
             held = _in(now, shorter)
-            inside = held[starts] & held[starts + 1]
-            starts, codes = starts[inside], codes[inside]
-        if not len(starts):
-            return
-        _, first, codes, n = np.unique(codes * len(words) + ids[starts + size - 1], return_index=True, return_inverse=True, return_counts=True)
-        first = starts[first]
-        if before is not None:
-            held = _in(before, shorter)
-            new = ~(held[first] & held[first + 1])
-            first, n = first[new], n[new]
-        yield from rows(size, first, n)
+            starts = starts[held[starts] & held[starts + 1]]
+            new = np.ones(len(starts), bool)
+            if before is not None:
+                held = _in(before, shorter)
+                new = ~(held[starts] & held[starts + 1])
+        yield from rows(size, *_distinct(ids, len(words), starts[new], size))
 
 
 def _counts(docs: DataFrame, longest: int, before: np.ndarray | None = None, now: np.ndarray | None = None, chunk_bytes: int = 12 << 20) -> DataFrame:
@@ -134,12 +140,16 @@ def _filter(phrases: DataFrame, size: int) -> np.ndarray:
     """Bit filter of ``size`` bits that holds all ``phrases``; the driver gets its set words only."""
 
     def read(batches):
-        words = WordHashes()
+        known = WordHashes()
         for batch in batches:
-            bits = np.zeros(0, np.uint64)
-            if batch.num_rows:
-                hashes = [_phrase_hashes(words.of([p])[0], len(p), lang)[0] for lang, p in zip(batch["lang"].to_pylist(), (p.encode().split(b" ") for p in batch["phrase"].to_pylist()))]
-                bits = np.unique(np.concatenate(_slots(np.array(hashes, np.uint64), size)))
+            phrases = [p.split(b" ") for p in batch["phrase"].cast(pa.binary()).to_pylist()]
+            words, sizes = known.of(phrases)
+            starts, langs = np.cumsum(sizes) - sizes, np.array(batch["lang"].to_pylist())
+            hashes = [np.zeros(0, np.uint64)]
+            for k in np.unique(sizes):
+                for lang in np.unique(langs[sizes == k]):
+                    hashes.append(_phrase_hashes(words, int(k), str(lang))[starts[(sizes == k) & (langs == lang)]])
+            bits = np.unique(np.concatenate(_slots(np.concatenate(hashes), size)))
             word, first = np.unique(bits >> np.uint64(6), return_index=True)
             value = np.bitwise_or.reduceat(np.uint64(1) << (bits & np.uint64(63)), first) if len(word) else bits
             yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array(value.view(np.int64))], ["word", "bits"])
