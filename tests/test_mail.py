@@ -146,6 +146,21 @@ def test_file_tree_keeps_odd_names_and_depths(spark, tmp_path):
     assert sorted(got, key=str) == sorted(((n, None if n == "sent/bad" else d.decode()) for n, d in files.items()), key=str)
 
 
+def test_wide_trees_are_listed_by_many_tasks(spark, tmp_path):
+    from strata.sources import files
+
+    for i in range(40):
+        (tmp_path / "tree" / "only" / f"u{i}" / "sent" / "old").mkdir(parents=True)
+        for folder in ("", "sent", "sent/old"):
+            (tmp_path / "tree" / "only" / f"u{i}" / folder / "1").write_text("x")
+    want = {f"only/u{i}/{folder}1" for i in range(40) for folder in ("", "sent/", "sent/old/")}
+    assert {r.path for r in files.list_files(spark, str(tmp_path / "tree")).collect()} == want
+    listed = files.list_files(spark, str(tmp_path / "tree"), lambda path: not path.endswith("old"), wide=30)
+    assert {r.path for r in listed.collect()} == {p for p in want if "old" not in p}
+    inner = listed.where("path like '%sent%'")  # these were listed after the folders had been dealt anew
+    assert len({r[0] for r in inner.selectExpr("input_file_name()").collect()}) > 3
+
+
 def test_archive_load_quarantines_unreadable_files(spark, tmp_path):
     target = tmp_path / "tree" / "u" / "sent"
     target.mkdir(parents=True)
