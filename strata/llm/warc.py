@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.context import work_path
-from strata.llm.common import text_or_empty
+from strata.llm.common import text_or_empty, written
 from strata.sources.files import list_files, opener, spread
 from strata.sources.tables import read_table
 
@@ -64,7 +64,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """
     rows = pages.select("page_id", "url", text_or_empty("html").alias("html")).withColumns({"digest": base32_sha1(F.col("html")), "size": F.octet_length("html")})
     shared = rows.groupBy("digest", "size").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    rows = rows.join(shared, ["digest", "size"], "left").withColumn("again", F.coalesce(~F.col("page_id").eqNullSafe(F.col("first")) & F.col("first").isNotNull(), F.lit(False)))
+    # Written first, so that Spark knows its size: the pages are only shuffled if their copies are too many to broadcast.
+    rows = rows.join(written(shared, "shared_payloads"), ["digest", "size"], "left").withColumn("again", F.coalesce(~F.col("page_id").eqNullSafe(F.col("first")) & F.col("first").isNotNull(), F.lit(False)))
     uri = F.regexp_replace(F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A"), " ", "%20")
     block = F.concat(F.lit(HTTP), F.col("size").cast("string"), F.lit(END * 2), F.when(F.col("again"), "").otherwise(F.col("html")))
     rows = rows.withColumn("block", block)
