@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -57,11 +58,12 @@ class _Vocabulary(dict):
 
     def __init__(self) -> None:
         super().__init__({b".": 0})
-        self.words = [b"."]
+        self.words, self.hashes = [b"."], [0]
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.words)
         self.words.append(word)
+        self.hashes.append(xxhash.xxh3_64_intdigest(word))
         return number
 
 
@@ -79,18 +81,23 @@ def _distinct(ids: np.ndarray, limit: int, starts: np.ndarray, size: int) -> tup
     return starts[order[first]], np.diff(np.append(first, len(codes)))
 
 
-def _counted(texts: list[bytes], lang: str, longest: int, before: np.ndarray | None, now: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _counted(texts: list[bytes], lang: str, numbers: _Vocabulary, longest: int, before: np.ndarray | None, now: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases of some texts of one language.
 
     A phrase of two words and more counts if ``now`` holds all shorter phrases in it
     and ``before`` doesn't; without ``now`` all phrases count.  Words count unless
     there is a ``before``, and their number comes as the phrase of size 0.
     """
-    numbers = _Vocabulary()
     tokens = b" . ".join(t.lower().translate(_BREAKS).replace(b".", b" . ") for t in texts).split()
     ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-    words = pa.array(numbers.words, pa.binary()).cast(pa.string())
-    hashes = np.fromiter(map(WordHashes().__getitem__, numbers.words), np.uint64, len(numbers.words))[ids]
+    del tokens
+    words, word_hashes = pa.array(numbers.words, pa.binary()).cast(pa.string()), np.array(numbers.hashes, np.uint64)
+
+    def held(bits: np.ndarray, size: int) -> np.ndarray:
+        """Whether a filter holds the phrase of ``size`` words at each position."""
+        if size == 1:
+            return _in(bits, _phrase_hashes(word_hashes, 1, lang))[ids]
+        return _in(bits, _phrase_hashes(word_hashes[ids], size, lang))
 
     def rows(size: int, starts: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
         for i in range(0, len(starts), 100_000):
@@ -107,33 +114,33 @@ def _counted(texts: list[bytes], lang: str, longest: int, before: np.ndarray | N
         starts = starts[ids[starts + size - 1] > 0]
         new = np.ones(len(starts), bool)
         if now is not None:
-            shorter = _phrase_hashes(hashes, size - 1, lang)
-            held = _in(now, shorter)
-            starts = starts[held[starts] & held[starts + 1]]
+            inside = held(now, size - 1)
+            starts = starts[inside[starts] & inside[starts + 1]]
             new = np.ones(len(starts), bool)
             if before is not None:
-                held = _in(before, shorter)
-                new = ~(held[starts] & held[starts + 1])
+                inside = held(before, size - 1)
+                new = ~(inside[starts] & inside[starts + 1])
         yield from rows(size, *_distinct(ids, len(words), starts[new], size))
 
 
-def _counts(docs: DataFrame, longest: int, before: np.ndarray | None = None, now: np.ndarray | None = None, chunk_bytes: int = 12 << 20) -> DataFrame:
+def _counts(docs: DataFrame, longest: int, before: np.ndarray | None = None, now: np.ndarray | None = None, chunk_bytes: int = 8 << 20) -> DataFrame:
     """``(lang, size, phrase, n)`` of all documents, see :func:`_counted`."""
 
     def read(batches):
-        waiting, size = {}, 0
+        numbers, waiting, size = _Vocabulary(), {}, 0
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
                 waiting.setdefault(lang, []).append(text.as_py())
                 size += len(waiting[lang][-1])
                 if size >= chunk_bytes:
                     for lang, texts in waiting.items():
-                        yield from _counted(texts, lang, longest, before, now)
-                    waiting, size = {}, 0
+                        yield from _counted(texts, lang, numbers, longest, before, now)
+                    numbers, waiting, size = numbers if len(numbers) < 300_000 else _Vocabulary(), {}, 0
         for lang, texts in waiting.items():
-            yield from _counted(texts, lang, longest, before, now)
+            yield from _counted(texts, lang, numbers, longest, before, now)
 
-    return docs.mapInArrow(read, _COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    # The tasks have summed up what they read, so there is little left to combine before the shuffle.
+    return docs.mapInArrow(read, _COUNTS).repartition("lang", "size", "phrase").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _filter(phrases: DataFrame, size: int) -> np.ndarray:
