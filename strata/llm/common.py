@@ -31,6 +31,13 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, SPACES), lambda w: w != F.lit(""))
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` doesn't have."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name += "_"
+    return name
+
+
 @contextmanager
 def _files_of_shuffles_go(spark: SparkSession) -> Iterator[None]:
     """Spark drops the shuffle files of a query as soon as it ends."""

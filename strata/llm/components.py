@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import written
+from strata.llm.common import Steps
 
 
 def _nearest(links: DataFrame) -> DataFrame:
@@ -22,17 +22,20 @@ def components(links: DataFrame) -> DataFrame:
     keep what is connected connected, and the loop ends when the links are
     stars around the smallest ids.  Links to oneself are ignored.
     """
-    links = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    steps = Steps()
+    links = steps.write(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_nearest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        large = written(large, "large_star")
+        large = steps.write(large, "large_star")
         low = _nearest(large)
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
-        small = written(small.unionByName(low.select("a", F.col("low").alias("b"))).distinct(), "small_star")
-        if links.exceptAll(small).isEmpty() and small.exceptAll(links).isEmpty():
-            break
+        small = steps.write(small.unionByName(low.select("a", F.col("low").alias("b"))).distinct(), "small_star")
+        settled = links.exceptAll(small).isEmpty() and small.exceptAll(links).isEmpty()
+        steps.clear(large, links)
         links = small
+        if settled:
+            break
     return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(
         links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()
     )

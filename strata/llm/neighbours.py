@@ -4,11 +4,15 @@ One minus the Jaccard similarity is a metric.  Pivots drawn at random can't divi
 texts, since unrelated ones all lie at distance one from each other, so pivots are
 elected where texts already agree: the n-grams of a text are dealt into so many
 parts that two similar texts agree on all of one, and of each group that
-agrees the one with the most company is its pivot.  A text within the radius of a pivot is linked
-with it.  For the others the triangle inequality leaves a window of distances,
-and texts near its border are copied to both sides.  Inside a window, two similar
-texts must share one of their first differences to the pivot; the groups that do
-elect pivots of their own, and so on until no group is left.
+agrees the one with the most company is its pivot.  All that share a pivot form its
+region, in which every similar pair meets.
+
+A text within the radius of its pivot is linked with it.  For the others the triangle
+inequality leaves a window of distances to compare.  What two texts differ in follows
+from what each differs in from the pivot, so a region is joined on these differences
+alone.  Regions too large for one task are divided: texts near the border of a window
+are copied to both sides, two similar texts in a window must share one of their first
+differences, and the groups that do elect pivots of their own.
 """
 
 from __future__ import annotations
@@ -22,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from strata.llm.common import Steps, text_or_empty, written
-from strata.llm.components import components
+from strata.llm.common import Steps, shuffle_partitions, text_or_empty, unused, written
+from strata.llm.components import components, stars
 from strata.llm.hashing import WordHashes, mixed, runs
 from strata.sources.tables import read_table
 
@@ -103,95 +107,149 @@ def _ranked(shared: DataFrame) -> DataFrame:
     return shared.join(places, "id").select("key", "place", F.lit(False).alias("settled"), F.lit(False).alias("mixed"))
 
 
-def _with_pivots(keyed: DataFrame, count: int) -> DataFrame:
-    """Pairs ``(place, pivot, frame)`` from rows ``(key, place, settled, mixed)``: each member with its group's pivots.
+def _with_pivots(keyed: DataFrame) -> DataFrame:
+    """Pairs ``(place, pivot)`` from rows ``(key, place, settled, mixed)``: each member with the first of its group.
 
-    The first ``count`` members of a group are its pivots; what follows them meets
-    again by its differences to the last, the ``frame``.  Settled members are linked
-    with one pivot already.  A group needs another, and a mixed one, which is there
-    to bring the two kinds together, needs both.
+    Settled members are linked with one pivot already.  A group needs another, and a
+    mixed one, which is there to bring the two kinds together, needs both.
     """
-    group = W.partitionBy("key")
-    is_open = F.max(~F.col("settled")).over(group) & (~F.col("mixed") | F.max("settled").over(group))
-    ranked = keyed.withColumn("open", is_open).withColumn("number", F.row_number().over(group.orderBy("place")))
-    pivots = F.collect_list(F.when(F.col("number") <= count, F.col("place"))).over(group)
-    return (
-        ranked.withColumn("pivots", pivots)
-        .where("open")
-        .select("place", F.array_max("pivots").alias("last"), F.explode("pivots").alias("pivot"))
-        .where("pivot < place")
-        .groupBy("place", "pivot")
-        .agg(F.max(F.col("pivot") == F.col("last")).alias("frame"))
-    )
+    groups = keyed.groupBy("key").agg(F.min("place").alias("pivot"), F.min("settled").alias("all"), F.max("settled").alias("any"), F.max("mixed").alias("mixed"))
+    groups = groups.where("not all and (any or not mixed)").select("key", "pivot")
+    return keyed.join(groups, "key").where("pivot < place").select("place", "pivot").distinct()
+
 
+def region_links(size: np.ndarray, near: np.ndarray, differences: list[np.ndarray], center: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the members of one pivot's region that connect what similar pairs connect.
 
-def similar_pairs(docs: DataFrame, shared: DataFrame, n: int, percent: int, steps: Steps) -> DataFrame | None:
+    Members near the pivot are linked with it already, so each pair has one that isn't.
+    How much two sets differ follows from what each differs in from the pivot, and only
+    members whose distances to it are close enough can be similar.
+    """
+    apart = np.array([len(d) for d in differences])
+    distance = 2 * apart / np.maximum(1, size + center + apart)
+    order = np.argsort(distance, kind="stable")
+    size, near, apart, distance = size[order], near[order], apart[order], distance[order]
+    row = np.repeat(np.arange(len(order)), apart)
+    _, column, n = np.unique(np.concatenate([differences[i] for i in order]), return_inverse=True, return_counts=True)
+    shared = n[column] > 1
+    number = np.cumsum(n > 1) - 1
+    row, column, width = row[shared], number[column[shared]], int((n > 1).sum())
+    by_column = np.argsort(column, kind="stable")
+    row, column = row[by_column], column[by_column]
+    found, radius = [np.zeros((2, 0), np.int64)], (100 - percent) / 100 + 1e-9
+    open_ = np.flatnonzero(~near)
+    for start in range(0, len(open_), 512):
+        own = open_[start : start + 512]
+        low, high = np.searchsorted(distance, [distance[own[0]] - radius, distance[own[-1]] + radius])
+        common = np.zeros((len(own), high - low), np.float32)
+        for first in range(0, width, 2_048):
+            i, j = np.searchsorted(column, [first, first + 2_048])
+            part = np.zeros((len(order), min(2_048, width - first)), np.float32)
+            part[row[i:j], column[i:j] - first] = 1
+            common += part[own] @ part[low:high].T
+        differ = apart[own][:, None] + apart[None, low:high] - 2 * common.astype(np.int64)
+        both = size[own][:, None] + size[None, low:high]
+        x, y = np.nonzero(100 * (both - differ) >= percent * (both + differ))
+        found.append(np.stack([own[x], low + y]))
+    a, b = np.concatenate(found, axis=1)
+    other = a != b
+    return stars(order[a[other]], order[b[other]]) if other.any() else (a[other], b[other])
+
+
+def _joined(regions: DataFrame, percent: int, elements: int = 4_000_000) -> DataFrame:
+    """Links ``(a, b)`` inside regions ``(pivot, id, near, size, center, differences)``, many small ones to a call."""
+    blocks = max(1, -(-(regions.agg(F.sum(F.size("differences") + 20)).first()[0] or 0) // elements))
+
+    def join(table: pa.Table) -> pa.Table:
+        table = table.sort_by("pivot").combine_chunks()
+        pivot, ids = table["pivot"].to_numpy(), table["id"].to_numpy()
+        size, near, center = (table[c].to_numpy() for c in ("size", "near", "center"))
+        lists = table["differences"].combine_chunks()
+        flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], pivot[1:] != pivot[:-1]]))
+        out = [np.zeros((2, 0), np.int64)]
+        for i, j in zip(starts, [*starts[1:], len(pivot)]):
+            a, b = region_links(size[i:j], near[i:j], [flat[ends[k] : ends[k + 1]] for k in range(i, j)], center[i], percent)
+            out.append(np.stack([ids[i:j][a], ids[i:j][b]]))
+        a, b = np.concatenate(out, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    dealt = regions.withColumn("block", F.pmod(F.xxhash64("pivot"), F.lit(blocks)))
+    return dealt.repartition(min(blocks, 8 * shuffle_partitions(regions.sparkSession)), "block").groupBy("block").applyInArrow(join, "a long, b long")
+
+
+def similar_pairs(docs: DataFrame, shared: DataFrame, n: int, percent: int, steps: Steps, most: int) -> DataFrame | None:
     """Links ``(a, b)`` that connect all sets which similar pairs connect, None if there are none.
 
-    ``shared`` has the signatures ``(key, id, n)`` that ``n`` sets each have in
-    common.  Pivots come later in each round and grow in number, so few rounds
-    are needed.
+    ``shared`` has the signatures ``(key, id, n)`` that ``n`` sets each have in common.
+    A region of up to ``most`` members is joined at once.  A larger one is divided by
+    windows of distance and by what its members differ in, and each part elects a
+    pivot of its own.
     """
-    pairs = steps.write(_with_pivots(_ranked(shared), 1), "pivot_pairs")
+    pairs = steps.write(_with_pivots(_ranked(shared)), "pivot_pairs")
     steps.clear(shared)
     members = pairs.select(F.col("place.id").alias("doc_id")).union(pairs.select("pivot.id")).distinct()
     sets = steps.write(_shingled(docs.join(members, "doc_id", "left_semi"), n, None).select("doc_id", "items").dropDuplicates(["doc_id"]), "pivot_sets")
-    links, count = None, 1
+    links = None
     while not pairs.isEmpty():
-        count *= 16
+        counted = pairs.join(pairs.groupBy("pivot").agg(F.count(F.lit(1)).alias("members")), "pivot")
         # Both sides read the sets alike, so that they are shuffled once.
-        both = pairs.join(sets.alias("member"), F.col("place.id") == F.col("member.doc_id")).join(sets.alias("pivots"), F.col("pivot.id") == F.col("pivots.doc_id"))
-        both = both.select("place", "pivot", "frame", F.col("member.items").alias("items"), F.col("pivots.items").alias("center"))
+        both = counted.join(sets.alias("member"), F.col("place.id") == F.col("member.doc_id")).join(sets.alias("pivots"), F.col("pivot.id") == F.col("pivots.doc_id"))
+        both = both.select("place", "pivot", "members", F.col("member.items").alias("items"), F.col("pivots.items").alias("center"))
         own, missed = F.array_except("items", "center"), F.array_except("center", "items")
-        measured = both.select("place", "pivot", "frame", "center", F.size("items").alias("size"), own.alias("own"), missed.alias("missed")).withColumn(
-            "shared", F.col("size") - F.size("own")
-        )
-        union, apart = F.col("shared") + F.size("own") + F.size("missed"), F.size("own") + F.size("missed")
-        # Similar sets of sizes a and b differ in at most limit * (a + b) elements.  So what x differs in from the pivot,
-        # any similar set differs in too, but for that many: they share one of the first ``most + 1`` such elements in
-        # any order.  Sets that aren't near the pivot differ from it in more than limit * (b + c), so x and such a set
-        # share over half of what x differs in, which is the stronger bound where x is near the pivot itself.
-        limit = (100 - percent) / (100 + percent)
-        half = F.floor((apart + limit * (F.size("center") - F.col("size"))) / 2 - 1e-9) + 1
-        most = F.floor(limit * F.col("size") * (100 + percent) / percent + 1e-9)
-        first = lambda least: F.greatest(F.lit(0), apart - F.greatest(F.lit(1), least) + 1).cast("int")
+        measured = both.select("place", "pivot", "members", F.size("center").alias("center"), F.size("items").alias("size"), own.alias("own"), missed.alias("missed"))
+        measured = measured.withColumn("shared", F.col("size") - F.size("own"))
+        union = F.col("shared") + F.size("own") + F.size("missed")
         measured = steps.write(
             measured.select(
-                "place", "pivot", "frame", (100 * F.col("shared") >= percent * union).alias("near"),
+                "place", "pivot", "members", "size", "center", (100 * F.col("shared") >= percent * union).alias("near"),
                 F.floor((1 - F.col("shared") / union) / ((100 - percent) / 100 + 1e-9)).cast("int").alias("window"),
-                F.least(first(half), first(apart - most)).alias("few"),
-                F.when(F.col("frame"), F.slice(F.concat("own", "missed"), F.lit(1), first(apart - most))).alias("differences"),
+                F.when(F.col("members") > 1, F.concat("own", "missed")).alias("differences"),
             ),
             "pivot_distances",
         )
         near = steps.write(measured.where("near").select(F.col("place.id").alias("a"), F.col("pivot.id").alias("b")), "links")
         links = near if links is None else links.unionByName(near)
-        frames = measured.where("frame")
-        regions = frames.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.min("near").alias("done"), F.max("near").alias("both")).where("n > 1 and not done").select("pivot", "both")
-        inside = frames.join(regions, "pivot").withColumn("window", F.explode(F.array("window", F.col("window") + 1)))
-        few = F.slice("differences", F.lit(1), F.col("few"))
-        keys = lambda rows, mixed, first: rows.select(
-            "place", F.col("near").alias("settled"), F.lit(mixed).alias("mixed"), "pivot", "window", F.explode(first).alias("difference")
-        )
-        keyed = (
-            keys(inside.where("not near"), False, few)
-            .unionByName(keys(inside.where("near"), True, few))
-            .unionByName(keys(inside.where("not near and both"), True, F.col("differences")))
-            .select(F.xxhash64("pivot.id", "window", "difference", "mixed").alias("key"), "place", "settled", "mixed")
-        )
-        before, pairs = pairs, steps.write(_with_pivots(keyed, count), "pivot_pairs")
+        regions = measured.where("members > 1").groupBy("pivot").agg(F.min("near").alias("done"), F.max("near").alias("both")).where("not done").select("pivot", "both")
+        inside = measured.where("members > 1").join(regions, "pivot")
+        small = inside.where(F.col("members") <= most).select(F.col("pivot.id").alias("pivot"), F.col("place.id").alias("id"), "near", "size", "center", "differences")
+        links = links.unionByName(steps.write(_joined(small, percent), "region_links"))
+        before, pairs = pairs, steps.write(_with_pivots(_divided(inside.where(F.col("members") > most), percent)), "pivot_pairs")
         steps.clear(before, measured)
     steps.clear(sets)
     return links
 
 
-def similar_texts(docs: DataFrame, n: int, percent: int) -> DataFrame:
+def _divided(inside: DataFrame, percent: int) -> DataFrame:
+    """Groups ``(key, place, settled, mixed)`` in which the similar pairs of large regions meet again."""
+    # Similar sets of sizes a and b differ in at most limit * (a + b) elements.  So what x differs in from the pivot,
+    # any similar set differs in too, but for that many: they share one of the first ``most + 1`` such elements in
+    # any order.  Sets that aren't near the pivot differ from it in more than limit * (b + c), so x and such a set
+    # share over half of what x differs in, which is the stronger bound where x is near the pivot itself.
+    limit, apart = (100 - percent) / (100 + percent), F.size("differences")
+    half = F.floor((apart + limit * (F.col("center") - F.col("size"))) / 2 - 1e-9) + 1
+    most = F.floor(limit * F.col("size") * (100 + percent) / percent + 1e-9)
+    first = lambda least: F.slice("differences", F.lit(1), F.greatest(F.lit(0), apart - F.greatest(F.lit(1), least) + 1).cast("int"))
+    few = first(F.greatest(half, apart - most))
+    inside = inside.withColumn("window", F.explode(F.array("window", F.col("window") + 1)))
+    keys = lambda rows, mixed, which: rows.select("place", F.col("near").alias("settled"), F.lit(mixed).alias("mixed"), "pivot", "window", F.explode(which).alias("difference"))
+    keyed = (
+        keys(inside.where("not near"), False, few)
+        .unionByName(keys(inside.where("near"), True, few))
+        .unionByName(keys(inside.where("not near and both"), True, first(apart - most)))
+    )
+    return keyed.select(F.xxhash64("pivot.id", "window", "difference", "mixed").alias("key"), "place", "settled", "mixed")
+
+
+def similar_texts(docs: DataFrame, n: int, percent: int, most: int = 2_000) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every document.
 
     Two documents link when their distinct ``n``-word shingles, A-Z in lower case,
     have ``percent`` of their union in common; the component is the smallest id
     that links reach.  Texts shorter than ``n`` words are one shingle; texts
     without words, null ones included, link with nothing, and so do null ids.
+    Up to ``most`` texts around a pivot are compared in one task; the result doesn't
+    depend on it.
     """
     steps = Steps()
     signed = steps.write(_shingled(docs, n, percent), "signatures")
@@ -201,7 +259,7 @@ def similar_texts(docs: DataFrame, n: int, percent: int) -> DataFrame:
     keyed = firsts.select(F.explode("items").alias("key"), F.col("doc_id").alias("id"))
     shared = steps.write(keyed.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("key"))).where("n > 1"), "shared_signatures")
     steps.clear(signed)
-    links = similar_pairs(docs, shared, n, percent, steps)
+    links = similar_pairs(docs, shared, n, percent, steps, most)
     if links is not None:
         groups = components(links)
         classes = classes.join(groups, classes["first"] == groups["id"], "left").select("digest", F.coalesce("component_id", "first").alias("component_id"))
@@ -219,15 +277,16 @@ def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     text and only stay when no document with an id is like them.
     """
     unnamed = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text_or_empty()), 2)
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), unnamed))
-    groups = similar_texts(keyed.select(F.col("_key").alias("doc_id"), "text"), n, percent)
-    others = written(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_key")).distinct(), "near_copies")
-    kept = keyed.join(others, "_key", "left_anti")
+    key, number = unused(docs, "key"), unused(docs, "number")
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    groups = similar_texts(keyed.select(F.col(key).alias("doc_id"), "text"), n, percent)
+    others = written(groups.where("component_id <> doc_id").select(F.col("doc_id").alias(key)).distinct(), "near_copies")
+    kept = keyed.join(others, key, "left_anti")
     # only rows of repeated ids are shuffled with their texts
-    repeated = written(keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_key"), "repeated_ids")
-    first = F.row_number().over(W.partitionBy("_key").orderBy(F.xxhash64("text")))
-    one_of_each = kept.join(repeated, "_key", "left_semi").withColumn("_number", first).where("_number = 1").drop("_number")
-    return kept.join(repeated, "_key", "left_anti").unionByName(one_of_each).select(*docs.columns)
+    repeated = written(keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key), "repeated_ids")
+    first = F.row_number().over(W.partitionBy(key).orderBy(F.xxhash64("text")))
+    one_of_each = kept.join(repeated, key, "left_semi").withColumn(number, first).where(F.col(number) == 1).drop(number)
+    return kept.join(repeated, key, "left_anti").unionByName(one_of_each).select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -200,8 +200,8 @@ def test_repeated_passages(docs, texts, odd, empty):
     assert passages.without_repeats(odd).count() == 4 and passages.without_repeats(empty).count() == 0
 
 
-@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80), (2, 70)])
-def test_similar_texts(docs, n, percent):
+@pytest.mark.parametrize("n, percent, most", [(3, 90, 2_000), (3, 90, 3), (5, 80, 2_000), (5, 80, 4), (2, 70, 6)])
+def test_similar_texts(docs, n, percent, most):
     sets = {}
     for r in docs.collect():
         w = words((r.text or "").encode().lower().decode())
@@ -216,7 +216,7 @@ def test_similar_texts(docs, n, percent):
                     low, high = sorted((group[a], group[b]))
                     group = {i: low if g == high else g for i, g in group.items()}
                     changed = True
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in neighbours.similar_texts(docs, n, percent).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in neighbours.similar_texts(docs, n, percent, most).collect()}
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
@@ -228,11 +228,35 @@ def test_similar_texts_odd_rows(odd, empty):
 def test_one_row_of_each_group_stays(spark):
     text = lambda k: " ".join(f"{k}{i}" for i in range(60))
     made = [(7, text("a")), (7, text("a")), (9, text("a") + " end"), (None, text("a")), (None, text("b")), (None, text("b")), (None, text("b") + " end"), (None, text("c")), (8, text("d"))]
-    rows = spark.createDataFrame(made, "doc_id long, text string")
+    rows = spark.createDataFrame([(*r, 3, "mine") for r in made], "doc_id long, text string, key int, Number string")
     kept = neighbours.keep_one_of_each(rows).collect()
+    assert {(r.key, r.Number) for r in kept} == {(3, "mine")}
     assert sorted((str(r.doc_id), r.text[:2]) for r in kept) == [("7", "a0"), ("8", "d0"), ("None", "b0"), ("None", "c0")]
 
 
+def test_links_of_one_large_region():
+    """Near copies of one text, of which most aren't near each other, against all pairs."""
+    rnd = np.random.default_rng(7)
+    center = np.unique(rnd.integers(0, 2**62, 300))
+    sets = []
+    for i in range(900):
+        base = sets[rnd.integers(len(sets))] if i > 20 and rnd.random() < 0.3 else center
+        kept = base[rnd.random(len(base)) > rnd.choice([0.0, 0.02, 0.08])]
+        sets.append(np.unique(np.concatenate([kept, rnd.integers(0, 2**62, rnd.integers(0, 20))])))
+    differences = [np.setxor1d(s, center) for s in sets]
+    size, apart = np.array(list(map(len, sets))), np.array(list(map(len, differences)))
+    near = 100 * (size + 300 - apart) >= 90 * (size + 300 + apart)
+    a, b = neighbours.region_links(size, near, differences, 300, 90)
+    names, columns = np.unique(np.concatenate(sets), return_inverse=True)
+    table = np.zeros((900, len(names)), np.float32)
+    table[np.repeat(np.arange(900), size), columns] = 1
+    common = table @ table.T
+    x, y = np.nonzero(np.triu(100 * common >= 90 * (size[:, None] + size - common), 1) & ~(near[:, None] & near))
+    want, got = components.stars(x, y), components.stars(a, b)
+    assert 50 < near.sum() < 850 and len(a) < 900 and len(x) > 100
+    assert [v.tolist() for v in got] == [v.tolist() for v in want]
+
+
 def test_signatures_are_shared():
     """Sets at the limit of similarity always share a signature, whatever their size."""
     rnd = np.random.default_rng(1)
