@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +86,33 @@ class Steps:
         self._paths = [x for x in self._paths if not any(x[0] is t for t in tables)]
 
 
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """Bits that tell ids which ``ids(doc_id)`` lacks from those it may hold, without a shuffle of what they are looked up in.
+
+    There are 16 bits an id and 16 MB at most, so few other ids pass, unless there are
+    very many; whoever needs none has to join as well.
+    """
+    size = 1 << min(27, max(12, (16 * ids.count()).bit_length()))
+    slot = ids.select((F.xxhash64("doc_id").bitwiseAND(F.lit(size - 1))).alias("slot"))
+    words = slot.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(size // 64, np.uint64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def maybe_in(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+    """The rows whose ``doc_id`` is in an :func:`id_filter`, and few others."""
+    hashed, columns = unused(docs, "id_hash"), docs.columns
+
+    def keep(batches):
+        for batch in batches:
+            slot = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64) & np.uint64(len(bits) * 64 - 1)
+            held = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+            yield batch.filter(pa.array(held)).select(columns)
+
+    return docs.withColumn(hashed, F.xxhash64("doc_id")).mapInArrow(keep, docs.schema)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from strata.llm.common import WORDS, text_or_empty, written
+from strata.llm.common import WORDS, text_or_empty, unused, written
 from strata.sources.tables import read_table
 
 #: Slices of the sampling order of a source; only the slice that holds the cut is sorted.
@@ -143,10 +143,10 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """``docs`` with every document as often as the mix takes it; rows of equal id are taken alike."""
-    copies = mix_documents(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"])).withColumn(
-        "taken_id", F.explode(F.sequence(F.lit(1), copies["copies"]))
-    ).select(*[docs[c] for c in docs.columns])
+    of, n = unused(docs, "taken_id"), unused(docs, "copies")
+    copies = mix_documents(docs).groupBy(F.col("doc_id").alias(of)).agg(F.max("copies").alias(n)).where(F.col(n) > 0)
+    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies[of]))
+    return taken.withColumn(of, F.explode(F.sequence(F.lit(1), F.col(n)))).select(*[docs[c] for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from strata.llm.common import Steps, shuffle_partitions, text_or_empty, unused, written
+from strata.llm.common import Steps, id_filter, maybe_in, shuffle_partitions, text_or_empty, unused, written
 from strata.llm.components import components, stars
 from strata.llm.hashing import WordHashes, mixed, runs
 from strata.sources.tables import read_table
@@ -189,7 +189,11 @@ def similar_pairs(docs: DataFrame, shared: DataFrame, n: int, percent: int, step
     pairs = steps.write(_with_pivots(_ranked(shared)), "pivot_pairs")
     steps.clear(shared)
     members = pairs.select(F.col("place.id").alias("doc_id")).union(pairs.select("pivot.id")).distinct()
-    sets = steps.write(_shingled(docs.join(members, "doc_id", "left_semi"), n, None).select("doc_id", "items").dropDuplicates(["doc_id"]), "pivot_sets")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).where("doc_id is not null")
+    sets = _shingled(maybe_in(rows, id_filter(members)), n, None).select("doc_id", "items")
+    if not rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        sets = sets.dropDuplicates(["doc_id"])
+    sets = steps.write(sets, "pivot_sets")
     links = None
     while not pairs.isEmpty():
         counted = pairs.join(pairs.groupBy("pivot").agg(F.count(F.lit(1)).alias("members")), "pivot")

@@ -234,6 +234,15 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((str(r.doc_id), r.text[:2]) for r in kept) == [("7", "a0"), ("8", "d0"), ("None", "b0"), ("None", "c0")]
 
 
+def test_id_filter(spark):
+    from strata.llm.common import id_filter, maybe_in
+
+    rows = spark.range(20_000).selectExpr("id as doc_id", "'x' as id_hash")
+    passed = {r.doc_id for r in maybe_in(rows, id_filter(rows.where("doc_id % 7 = 0"))).collect()}
+    assert passed >= set(range(0, 20_000, 7)) and len(passed) < 5_000
+    assert maybe_in(rows, id_filter(rows.limit(0))).count() == 0
+
+
 def test_links_of_one_large_region():
     """Near copies of one text, of which most aren't near each other, against all pairs."""
     rnd = np.random.default_rng(7)
