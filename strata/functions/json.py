@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,8 +20,10 @@ def json_object(text: Column) -> Column:
 
     The parser stops at the end of the first value.  Text that is complete both
     as the element of a list and as the member of an object has nothing behind it.
-    An object that repeats a key is rejected, as VARIANT can't hold it.
+    An object may repeat a key; its last value counts.  Spark only reads such objects
+    with a setting of the session, which this function turns on.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json(text)
     whole = (
         F.schema_of_variant(v).startswith("OBJECT")
@@ -50,9 +52,21 @@ def json_type_name(v: Column) -> Column:
     )
 
 
+def members_of(source: Column, kind: str) -> Column:
+    """Top-level members of an object as a map to ``kind``; of a repeated key the last value stays."""
+
+    def last_of_each(members: Column) -> Column:
+        keys = F.map_keys(members)
+        last = lambda e, i: F.array_position(F.reverse(keys), e["key"]) == F.size(keys) - i
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(F.filter(F.map_entries(members), last))).otherwise(members)
+
+    # as the element of an array the parsed map has a name, so it is parsed once
+    return F.get(F.transform(F.array(F.from_json(source, f"map<string,{kind}>")), last_of_each), F.lit(0))
+
+
 def text_map(source: Column) -> Column:
     """Top-level members as text; nested values as compact JSON in source order."""
-    return F.from_json(source, "map<string,string>")
+    return members_of(source, "string")
 
 
 def value_text(v: Column, member_text: Column) -> Column:

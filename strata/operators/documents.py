@@ -21,6 +21,7 @@ from strata.functions.json import (
     ddl_from_variant_schemas,
     json_object,
     json_type_name,
+    members_of,
     text_map,
     value_text,
 )
@@ -71,7 +72,7 @@ def exploded_fields(docs: DataFrame) -> DataFrame:
     """Long form of valid documents: ``doc_id, field, type, value`` (value text)."""
     v = docs.where(F.col("valid"))
     ex = v.select("doc_id", "source", "doc").withColumn("m", text_map(F.col("source")))
-    ex = ex.select("doc_id", "m", F.explode(F.map_entries(F.from_json(F.col("source"), "map<string,variant>"))).alias("e"))
+    ex = ex.select("doc_id", "m", F.explode(F.map_entries(members_of(F.col("source"), "variant"))).alias("e"))
     return ex.select(
         "doc_id",
         F.col("e.key").alias("field"),
@@ -89,7 +90,7 @@ def flatten_documents(collection: DataFrame) -> DataFrame:
 def scan_fields(collection: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Valid documents projected onto ``fields``; absent keys and JSON null give NULL."""
     d = parse_documents(distinct_documents(collection)).where(F.col("valid"))
-    vm = F.from_json(F.col("source"), "map<string,variant>")
+    vm = members_of(F.col("source"), "variant")
     tm = text_map(F.col("source"))
     cols = []
     for f in fields:
@@ -171,7 +172,7 @@ def infer_table(collection: DataFrame, key: str = "doc_id", strings: Sequence[st
     named in ``strings``, where only JSON strings count and others are NULL.
     """
     d = parse_documents(distinct_documents(collection, key)).where(F.col("valid"))
-    members = F.from_json(F.col("source"), "map<string,variant>")
+    members = members_of(F.col("source"), "variant")
     per_key = d.select(F.explode(members)).groupBy("key").agg(F.schema_of_variant_agg("value").alias("type"))
     types = {r["key"]: r["type"] for r in per_key.collect()}  # one row per distinct top-level key
     table = d.select(F.from_json(F.col("source"), ddl_from_variant_schemas(types.items())).alias("r"), members.alias("m"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import fence
-from strata.functions.json import is_json_object, json_object, json_type_name
+from strata.functions.json import is_json_object, json_object, json_type_name, members_of, text_map
 
 MESSAGE_FIELDS = ("mid", "clas", "text", "timestamp")
 RECORD_COLUMNS = ("topic", "kpartition", "offset", "key", "value", "ts")
@@ -106,7 +106,7 @@ def index_json(records: DataFrame) -> DataFrame:
     d = with_document(records)
     return d.select(
         "topic", "kpartition", "offset",
-        F.when(F.col("is_object"), F.from_json(F.col("_text"), "map<string,string>")).alias("fields"),
+        F.when(F.col("is_object"), text_map(F.col("_text"))).alias("fields"),
         F.when(~F.col("is_object"), F.lit("value is not UTF-8 text of a JSON object")).alias("error"),
         *added_columns(records),
     )
@@ -135,7 +135,7 @@ def string_field(records: DataFrame, field: str) -> DataFrame:
     d = with_document(records)
     return d.select(
         "topic", "kpartition", "offset",
-        F.when(F.col("is_object"), F.from_json(F.col("_text"), "map<string,string>")).alias("fields"),
+        F.when(F.col("is_object"), text_map(F.col("_text"))).alias("fields"),
         json_string(F.col("doc"), field).alias("valu"),
         F.col("is_object"),
     )
@@ -171,7 +171,7 @@ def tidy_field(texts: DataFrame, field: str = "action", dropped: str = "error")
         listed = F.to_json(F.array(text))
         return F.substr(listed, F.lit(2), F.length(listed) - 2)
 
-    types, members = F.from_json("value", "map<string,variant>"), F.from_json("value", "map<string,string>")
+    types, members = members_of(F.col("value"), "variant"), text_map(F.col("value"))
     kept = F.filter(F.map_entries(members), lambda e: ~e["key"].isin(field, f"{field}_raw"))
     others = F.transform(kept, lambda e: F.concat(
         quoted(e["key"]), F.lit(":"),
