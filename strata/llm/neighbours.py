@@ -75,25 +75,36 @@ def signatures(items: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def parities(items: np.ndarray) -> bytes:
+    """One bit for each number below a power of two: whether an odd count of elements is it by their last bits.
+
+    Elements that two sets share cancel out, so the sets differ in as many elements at
+    least as their bits do.
+    """
+    size = max(64, 1 << (len(items) - 1).bit_length()) if len(items) else 64
+    return np.packbits((np.bincount((items & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(bool)).tobytes()
+
+
 def _shingled(docs: DataFrame, n: int, percent: int | None) -> DataFrame:
-    """``(doc_id, n_shingles, digest, items)``: signatures, or the n-grams themselves without ``percent``."""
+    """``(doc_id, n_shingles, digest, sketch, items)``: signatures, or the n-grams themselves without ``percent``."""
 
     def read(batches):
         hashes = WordHashes()
         for batch in batches:
             if len(hashes) > 500_000:
                 hashes = WordHashes()
-            sizes, digests, items = [], [], []
+            sizes, digests, sketches, items = [], [], [], []
             for text in batch["text"].cast(pa.binary()).to_pylist():
                 found = shingles(hashes.of([text.lower().split()])[0], n)
                 sizes.append(len(found))
+                sketches.append(None if percent is None else parities(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 items.append((found if percent is None else signatures(found, percent) if len(found) else found).view(np.int64))
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, items)]).astype(np.int32), np.concatenate([*items, np.zeros(0, np.int64)]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists], ["doc_id", "n_shingles", "digest", "items"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()), lists], ["doc_id", "n_shingles", "digest", "sketch", "items"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    return rows.mapInArrow(read, "doc_id long, n_shingles long, digest binary, items array<long>")
+    return rows.mapInArrow(read, "doc_id long, n_shingles long, digest binary, sketch binary, items array<long>")
 
 
 def _ranked(shared: DataFrame) -> DataFrame:
@@ -108,14 +119,72 @@ def _ranked(shared: DataFrame) -> DataFrame:
 
 
 def _with_pivots(keyed: DataFrame) -> DataFrame:
-    """Pairs ``(place, pivot)`` from rows ``(key, place, settled, mixed)``: each member with the first of its group.
+    """Pairs ``(place, pivot, company)`` from rows ``(key, place, settled, mixed)``: each member with the first of its group.
 
+    ``company`` tells whether any group that brings both together has a third member.
     Settled members are linked with one pivot already.  A group needs another, and a
     mixed one, which is there to bring the two kinds together, needs both.
     """
-    groups = keyed.groupBy("key").agg(F.min("place").alias("pivot"), F.min("settled").alias("all"), F.max("settled").alias("any"), F.max("mixed").alias("mixed"))
-    groups = groups.where("not all and (any or not mixed)").select("key", "pivot")
-    return keyed.join(groups, "key").where("pivot < place").select("place", "pivot").distinct()
+    groups = keyed.groupBy("key").agg(F.min("place").alias("pivot"), F.min("settled").alias("all"), F.max("settled").alias("any"), F.max("mixed").alias("mixed"), F.count(F.lit(1)).alias("n"))
+    groups = groups.where("not all and (any or not mixed)").select("key", "pivot", (F.col("n") > 2).alias("company"))
+    return keyed.join(groups, "key").where("pivot < place").groupBy("place", "pivot").agg(F.max("company").alias("company"))
+
+
+def has_partner(size: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Which sets may be similar to another one of the list, as far as their parities tell; none is missed."""
+    out, limit = np.zeros(len(size), bool), (100 - percent) / (100 + percent)
+    length = np.array([len(x) for x in sketches])
+    bits = {k: np.frombuffer(b"".join(x for x in sketches if len(x) == k), np.uint64).reshape(-1, k // 8) for k in np.unique(length)}
+    for a, left in bits.items():
+        rows = np.flatnonzero(length == a)
+        for b, right in bits.items():
+            if b < a or 200 * a <= percent * b:  # the other order has been seen to, or one is too small
+                continue
+            others = np.flatnonzero(length == b)
+            while right.shape[1] > left.shape[1]:
+                right = right[:, : right.shape[1] // 2] ^ right[:, right.shape[1] // 2 :]
+            step = max(1, 2_000_000 // right.size)
+            for i in range(0, len(rows), step):
+                differ = np.bitwise_count(left[i : i + step, None] ^ right[None]).sum(axis=2, dtype=np.int64)
+                may = (differ <= limit * (size[rows[i : i + step]][:, None] + size[others]) + 1e-6) & (rows[i : i + step][:, None] != others)
+                out[rows[i : i + step]] |= may.any(axis=1)
+                out[others] |= may.any(axis=0)
+    return out
+
+
+def _plausible(pairs: DataFrame, sized: DataFrame, percent: int, most: int, steps: Steps) -> DataFrame:
+    """``pairs`` without those whose member can't be similar to its pivot nor to anyone else of the region.
+
+    ``sized`` has ``doc_id``, ``n_shingles`` and ``sketch``.  Regions of more than
+    ``most`` members stay as they are.
+    """
+    pairs = steps.write(pairs, "pivot_pairs")
+    counted = pairs.join(pairs.groupBy("pivot").agg(F.count(F.lit(1)).alias("members")), "pivot")
+    read = lambda name: sized.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
+    small = counted.where(F.col("members") <= most).select("place.*", "company", F.col("pivot.rank").alias("pivot_rank"), F.col("pivot.id").alias("pivot"))
+    small = small.join(read("member"), F.col("id") == F.col("member")).drop("member").join(read("center"), F.col("pivot") == F.col("center")).drop("center")
+    small = steps.write(small, "region_sketches")
+    blocks = max(1, -(-(small.agg(F.sum(F.length("member_sketch") + F.length("center_sketch") + 100)).first()[0] or 0) // (16 << 20)))
+
+    def keep(table: pa.Table) -> pa.Table:
+        table = table.sort_by("pivot").combine_chunks()
+        pivot, company, size = (table[c].to_numpy() for c in ("pivot", "company", "member_size"))
+        own, center = table["member_sketch"].to_pylist(), table["center_sketch"].to_pylist()
+        near = [has_partner(np.array(s), [a, b], percent)[0] for s, a, b in zip(zip(size, table["center_size"].to_pylist()), own, center)]
+        company = company.copy()
+        starts = np.flatnonzero(np.concatenate([[True], pivot[1:] != pivot[:-1]]))
+        for i, j in zip(starts, [*starts[1:], len(pivot)]):
+            at = i + np.flatnonzero(company[i:j])
+            company[at] = has_partner(size[at], [own[k] for k in at], percent) if len(at) > 1 else False
+        kept = table.select(["rank", "id", "pivot_rank", "pivot"]).append_column("company", pa.array(company))
+        return kept.filter(pa.array(company | np.array(near)))
+
+    dealt = small.withColumn("block", F.pmod(F.xxhash64("pivot"), F.lit(blocks))).repartition(min(blocks, 8 * shuffle_partitions(pairs.sparkSession)), "block")
+    found = dealt.groupBy("block").applyInArrow(keep, "rank long, id long, pivot_rank long, pivot long, company boolean")
+    found = found.select(F.struct("rank", "id").alias("place"), F.struct(F.col("pivot_rank").alias("rank"), F.col("pivot").alias("id")).alias("pivot"), "company")
+    kept = steps.write(found.unionByName(counted.where(F.col("members") > most).drop("members")), "plausible_pairs")
+    steps.clear(pairs, small)
+    return kept
 
 
 def region_links(size: np.ndarray, near: np.ndarray, differences: list[np.ndarray], center: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,15 +247,16 @@ def _joined(regions: DataFrame, percent: int, elements: int = 4_000_000) -> Data
     return dealt.repartition(min(blocks, 8 * shuffle_partitions(regions.sparkSession)), "block").groupBy("block").applyInArrow(join, "a long, b long")
 
 
-def similar_pairs(docs: DataFrame, shared: DataFrame, n: int, percent: int, steps: Steps, most: int) -> DataFrame | None:
+def similar_pairs(docs: DataFrame, sized: DataFrame, shared: DataFrame, n: int, percent: int, steps: Steps, most: int) -> DataFrame | None:
     """Links ``(a, b)`` that connect all sets which similar pairs connect, None if there are none.
 
-    ``shared`` has the signatures ``(key, id, n)`` that ``n`` sets each have in common.
+    ``shared`` has the signatures ``(key, id, n)`` that ``n`` sets each have in common,
+    ``sized`` their sizes and parities.
     A region of up to ``most`` members is joined at once.  A larger one is divided by
     windows of distance and by what its members differ in, and each part elects a
     pivot of its own.
     """
-    pairs = steps.write(_with_pivots(_ranked(shared)), "pivot_pairs")
+    pairs = _plausible(_with_pivots(_ranked(shared)), sized, percent, most, steps)
     steps.clear(shared)
     members = pairs.select(F.col("place.id").alias("doc_id")).union(pairs.select("pivot.id")).distinct()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).where("doc_id is not null")
@@ -196,7 +266,9 @@ def similar_pairs(docs: DataFrame, shared: DataFrame, n: int, percent: int, step
     sets = steps.write(sets, "pivot_sets")
     links = None
     while not pairs.isEmpty():
-        counted = pairs.join(pairs.groupBy("pivot").agg(F.count(F.lit(1)).alias("members")), "pivot")
+        # Members that met their pivot alone have nobody else to be compared with.
+        counted = pairs.join(pairs.where("company").groupBy("pivot").agg(F.count(F.lit(1)).alias("members")), "pivot", "left")
+        counted = counted.withColumn("members", F.when(F.col("company"), F.col("members")).otherwise(1))
         # Both sides read the sets alike, so that they are shuffled once.
         both = counted.join(sets.alias("member"), F.col("place.id") == F.col("member.doc_id")).join(sets.alias("pivots"), F.col("pivot.id") == F.col("pivots.doc_id"))
         both = both.select("place", "pivot", "members", F.col("member.items").alias("items"), F.col("pivots.items").alias("center"))
@@ -218,7 +290,7 @@ def similar_pairs(docs: DataFrame, shared: DataFrame, n: int, percent: int, step
         inside = measured.where("members > 1").join(regions, "pivot")
         small = inside.where(F.col("members") <= most).select(F.col("pivot.id").alias("pivot"), F.col("place.id").alias("id"), "near", "size", "center", "differences")
         links = links.unionByName(steps.write(_joined(small, percent), "region_links"))
-        before, pairs = pairs, steps.write(_with_pivots(_divided(inside.where(F.col("members") > most), percent)), "pivot_pairs")
+        before, pairs = pairs, _plausible(_with_pivots(_divided(inside.where(F.col("members") > most), percent)), sized, percent, most, steps)
         steps.clear(before, measured)
     steps.clear(sets)
     return links
@@ -263,7 +335,8 @@ def similar_texts(docs: DataFrame, n: int, percent: int, most: int = 2_000) -> D
     keyed = firsts.select(F.explode("items").alias("key"), F.col("doc_id").alias("id"))
     shared = steps.write(keyed.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("key"))).where("n > 1"), "shared_signatures")
     steps.clear(signed)
-    links = similar_pairs(docs, shared, n, percent, steps, most)
+    sized = rows.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
+    links = similar_pairs(docs, sized, shared, n, percent, steps, most)
     if links is not None:
         groups = components(links)
         classes = classes.join(groups, classes["first"] == groups["id"], "left").select("digest", F.coalesce("component_id", "first").alias("component_id"))

@@ -243,6 +243,20 @@ def test_id_filter(spark):
     assert maybe_in(rows, id_filter(rows.limit(0))).count() == 0
 
 
+def test_parities_miss_no_similar_pair():
+    rnd = np.random.default_rng(9)
+    sets = []
+    for size in [1, 2, 5, 30, 63, 64, 65, 120, 700] * 5:
+        a = rnd.integers(0, 2**63, size).astype(np.uint64)
+        sets += [np.unique(a), np.unique(np.concatenate([a[rnd.random(size) > 0.06], rnd.integers(0, 2**63, size // 15).astype(np.uint64)]))]
+    similar = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+    want = np.array([any(similar(a, b) for j, b in enumerate(sets) if i != j) for i, a in enumerate(sets)])
+    got = neighbours.has_partner(np.array(list(map(len, sets))), [neighbours.parities(x) for x in sets], 80)
+    assert (got | ~want).all() and want.sum() > 30
+    apart = [rnd.integers(0, 2**63, 500).astype(np.uint64) for _ in range(40)]
+    assert not neighbours.has_partner(np.full(40, 500), [neighbours.parities(x) for x in apart], 80).any()
+
+
 def test_links_of_one_large_region():
     """Near copies of one text, of which most aren't near each other, against all pairs."""
     rnd = np.random.default_rng(7)
