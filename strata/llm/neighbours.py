@@ -91,7 +91,7 @@ def _shingled(docs: DataFrame, n: int, percent: int | None) -> DataFrame:
     def read(batches):
         hashes = WordHashes()
         for batch in batches:
-            if len(hashes) > 500_000:
+            if len(hashes) > 200_000:
                 hashes = WordHashes()
             sizes, digests, sketches, items = [], [], [], []
             for text in batch["text"].cast(pa.binary()).to_pylist():
