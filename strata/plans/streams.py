@@ -236,6 +236,27 @@ def stream_class_counts_windowed(spark: SparkSession, base: str, trigger=None, r
     return counts.select(F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"), "clas", "count")
 
 
+def live_tracking_sessions(spark: SparkSession, base: str, gap_ms: int = 1_800_000, trigger=None, root: str | None = None,
+                           max_files_per_trigger=None) -> DataFrame:
+    """Visits per user: runs of tracking events without a gap of more than ``gap_ms``, open ones included.
+
+    Visits stay in the state store for good, so an event that comes late still joins the
+    visits around it, whatever the order and the batches.  Each batch writes all visits
+    and the last one counts.  Records that are no events go to a quarantine.
+    """
+    root = _root(spark, "tracking_sessions", root)
+    stream = _records(spark, base, topics=list(TRACK_TOPICS), max_files_per_trigger=max_files_per_trigger)
+    _run_split(spark, stream, "tracking_sessions", msg.tracking_events, {"quarantine": lambda d: d.where("t is null")}, trigger, f"{root}/others")
+    # One microsecond stands for a millisecond, as 18 digits of milliseconds are beyond any timestamp.
+    window = F.session_window(F.timestamp_micros("t"), f"{gap_ms} microseconds").alias("visit")
+    visits = msg.tracking_events(stream).where("t is not null").groupBy(window, "user").agg(F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("total"))
+    rows = visits.select("user", F.col("first").alias("starttime"), F.expr("(last - first) div 1000").alias("timespent"), "total")
+    finish(start_batches(rows, lambda b, i: write_batch(b, f"{root}/visits", i), f"{root}/_visits_checkpoint", trigger, "complete"))
+    written = read_batches(spark, f"{root}/visits", "user string, starttime bigint, timespent bigint, total bigint")
+    latest = written.agg(F.max("batch_id").alias("batch_id"))
+    return written.join(F.broadcast(latest), "batch_id", "left_semi").drop("batch_id")
+
+
 def stream_distinct_count(spark: SparkSession, base: str, lg_k: int = 12, trigger=None,
                           root: str | None = None) -> DataFrame:
     """HyperLogLog of accepted classes in the state store; the latest batch's estimate."""

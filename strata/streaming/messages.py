@@ -184,6 +184,17 @@ def tidy_field(texts: DataFrame, field: str = "action", dropped: str = "error")
     ).drop("_original")
 
 
+def tracking_events(records: DataFrame) -> DataFrame:
+    """Records with ``user`` and epoch ``t`` in milliseconds; both are null unless the record is an event.
+
+    An event is a JSON object whose ``user`` is a text that isn't empty and whose ``ts``
+    is one of 1 to 18 digits.
+    """
+    read = with_document(records).select("*", json_string(F.col("doc"), "user").alias("user"), json_string(F.col("doc"), "ts").alias("_ts"))
+    counts = (F.col("user") != "") & F.col("_ts").rlike(r"\A[0-9]{1,18}\z")
+    return read.select(*records.columns, F.when(counts, F.col("user")).alias("user"), F.when(counts, F.col("_ts").try_cast("bigint")).alias("t"))
+
+
 def timed_classes(records: DataFrame, tolerance: int = 600_000) -> DataFrame:
     """``topic, kpartition, offset, clas, hour, state`` of every record.
 
