@@ -3,7 +3,7 @@
 Each module holds one operator on DataFrames and the job that applies it to the
 standard tables: quality rules, secret scans, chat formatting, mixing sources,
 language-model scores, toxic passages, repeated passages, near-duplicate texts
-and vectors, and byte-level BPE.
+and vectors, byte-level BPE, collocations, spelling variants and web archives.
 """
 
 import sys
