@@ -54,5 +54,5 @@ def url_host(c: Column) -> Column:
 
 
 def epoch_day(millis: Column) -> Column:
-    """UTC calendar day of epoch milliseconds, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).cast("int"))
+    """UTC calendar day of epoch milliseconds, independent of the session zone; NULL if no date can hold it."""
+    return F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).try_cast("int"))

@@ -220,8 +220,9 @@ def funnel_status_by_day(hits: DataFrame, goals: Sequence[Goal], tiebreak: Seque
 
     Only sessions that matched a step are joined to their day; the others are
     what is left of the day's total, so no row per session and goal is made.
+    Sessions whose start no date can hold are left out.
     """
-    days = hits.groupBy("sessionid").agg(epoch_day(F.min("t")).alias("day"))
+    days = hits.groupBy("sessionid").agg(epoch_day(F.min("t")).alias("day")).where("day is not null")
     names = F.array(*[F.lit(g) for g, _ in goals]).cast("array<string>")
     totals = days.groupBy("day").agg(F.count(F.lit(1)).alias("total")).withColumn("goal", F.explode(names))
     status = _status(F.col("matched"), F.element_at(_goal_sizes(goals), F.col("goal")))
@@ -264,9 +265,10 @@ def conversion_by_referrer(sessions: DataFrame) -> DataFrame:
 
 
 def daily_visitors(hits: DataFrame, lg_k: int = 12) -> DataFrame:
-    """Approximate distinct visitors per UTC day from a HyperLogLog sketch."""
+    """Approximate distinct visitors per UTC day from a HyperLogLog sketch; hits whose day no date can hold are left out."""
     return (
         hits.where(F.col("userid").isNotNull() & (F.col("userid") != ""))
+        .where(epoch_day(F.col("t")).isNotNull())
         .groupBy(epoch_day(F.col("t")).alias("day"))
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userid", lg_k)).alias("visitors"))
     )
