@@ -177,7 +177,7 @@ class TextEncoder:
     What a chunk becomes is kept for later batches, up to ``keep`` chunks.
     """
 
-    def __init__(self, pairs: BytePairs, keep: int = 500_000):
+    def __init__(self, pairs: BytePairs, keep: int = 200_000):
         self.pairs, self.keep = pairs, keep
         self._forget()
 
@@ -240,7 +240,7 @@ def byte_pairs(spark: SparkSession, path: str) -> BytePairs:
     return BytePairs([r.value for r in spark.read.text(path).collect()])
 
 
-def _slices(batch: pa.RecordBatch, most: int = 12_000_000) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose texts add up to about ``most`` bytes."""
     lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
     groups = np.cumsum(lengths) // most
