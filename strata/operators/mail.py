@@ -166,6 +166,20 @@ def recipient_edges(mails: DataFrame) -> DataFrame:
     return e.groupBy("sender", "recipient", "kind").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def correspondence(mails: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(members, edges)`` of who writes to whom: addresses, and distinct messages from one to another.
+
+    Case doesn't matter, a message counts once for everybody it names, and mail to
+    oneself is no edge.  Empty addresses are left out.
+    """
+    m = distinct_messages(mails.select("path", "message_id", "from", "to", "x_cc", "x_bcc"))
+    named = F.array_distinct(F.transform(F.concat("to", "x_cc", "x_bcc"), lambda a: F.lower(a)))
+    m = materialize(m.select(F.lower("from").alias("source"), named.alias("named")), "correspondence")
+    everybody = m.select(F.explode(F.concat(F.array("source"), "named")).alias("member"))
+    edges = m.select("source", F.explode("named").alias("target")).where("source <> '' and target <> '' and source <> target")
+    return everybody.where("member <> ''").distinct(), edges.groupBy("source", "target").agg(F.count(F.lit(1)).alias("weight"))
+
+
 def duplicates(mails: DataFrame) -> DataFrame:
     """Messages filed at two or more paths, with the sorted paths."""
     return (

@@ -272,3 +272,25 @@ def daily_visitors(hits: DataFrame, lg_k: int = 12) -> DataFrame:
         .groupBy(epoch_day(F.col("t")).alias("day"))
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userid", lg_k)).alias("visitors"))
     )
+
+
+def visitor_journeys(sessions: DataFrame) -> DataFrame:
+    """One row per visitor: their sessions, and the visits and seconds until the first converted one.
+
+    Takes summaries with their ``flowstatus``.  Sessions are ordered by start, ties by id.
+    Nobody's sessions are sorted or collected: visits are those up to the first converted
+    session, counted after a join to it that splits for visitors with very many sessions.
+    """
+    at = F.struct("starttime", "sessionid", "referrer")
+    known = sessions.where(F.col("userid") != "").select("userid", "flowstatus", at.alias("at"))
+    known = materialize(known, "visitor_sessions")
+    ends = known.groupBy("userid").agg(
+        F.count(F.lit(1)).alias("sessions"), F.min("at").alias("first"), F.min(F.when(F.col("flowstatus") == 2, F.col("at"))).alias("converted")
+    )
+    until = known.join(ends.where("converted is not null").select("userid", "converted"), "userid").where(F.col("at") <= F.col("converted"))
+    visits = until.groupBy("userid").agg(F.count(F.lit(1)).alias("visits"))
+    return ends.join(visits, "userid", "left").select(
+        "userid", "sessions", F.col("first.starttime").alias("firststart"), F.col("first.referrer").alias("first_referrer"),
+        "visits", F.col("converted.starttime").alias("converted_start"), F.col("converted.referrer").alias("converted_referrer"),
+        F.expr("(cast(converted.starttime as decimal(20,0)) - first.starttime) div 1000").alias("waited"),
+    )

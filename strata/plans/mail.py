@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType, Ti
 
 from strata.context import work_path
 from strata.operators import mail as ml
+from strata.operators.influence import influence
 from strata.sources.files import list_files, read_files, scan_file_tree
 from strata.sources.store import append_new, write_table
 from strata.sources.tables import read_table
@@ -71,6 +72,11 @@ def mail_recipient_edges(spark: SparkSession, base: str) -> DataFrame:
     return ml.recipient_edges(_mails(spark, base))
 
 
+def mail_influence(spark: SparkSession, base: str, damping: float = 0.85) -> DataFrame:
+    """How influential everybody in the archive is: mail from influential senders counts more."""
+    return influence(*ml.correspondence(_mails(spark, base)), damping).withColumnRenamed("member", "address")
+
+
 def mail_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return ml.duplicates(_mails(spark, base))
 

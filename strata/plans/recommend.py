@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.context import work_path
 from strata.operators import ratings as rt
 from strata.operators import similarity as sim
+from strata.operators.evaluation import list_quality
 from strata.sources.store import write_table
 from strata.sources.tables import read_table
 
@@ -138,6 +139,17 @@ def user_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFra
     return write_table(sim.recommend_for_users(ratings, model, k), f"{root}/recommendations")
 
 
+def recommendation_quality(spark: SparkSession, base: str, cut: str = "2026-02-22T00:00:00Z", k: int = 10) -> DataFrame:
+    """Hits, precision and recall of recommendations made from ratings before ``cut`` on what users rated first after it."""
+    valid = read_table(spark, base, "ratings").where(F.col("rating").between(0, 5))
+    before = F.col("rated_at") < F.lit(cut).cast("timestamp")
+    root = work_path(spark, "recommendation_quality")
+    known = write_table(rt.validate_ratings(valid.where(before))[0], f"{root}/ratings")
+    later = valid.where(~before).select("user", "item").distinct().join(known, ["user", "item"], "left_anti")
+    model = write_table(sim.similarity_model(sim.pair_statistics(known)), f"{root}/similarity")
+    return list_quality(known, later, sim.recommend_for_users(known, model, k), k)
+
+
 def item_recommendations_from_baskets(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Baskets -> implicit ratings (stored) -> similarity model (stored) -> top-k neighbours."""
     root = work_path(spark, "basket_recommendations")

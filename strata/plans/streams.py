@@ -17,7 +17,8 @@ from strata.context import work_path
 from strata.sources.tables import table_path
 from strata.sources.topics import start_topic_sink, topic_stream
 from strata.streaming import messages as msg
-from strata.streaming.runner import AVAILABLE_NOW, finish, read_batches, start_batches, write_batch
+from strata.streaming import trends
+from strata.streaming.runner import AVAILABLE_NOW, finish, read_batches, read_last_batch, start_batches, write_batch
 from strata.streaming.state import (
     RunningCounts,
     Snapshots,
@@ -252,9 +253,53 @@ def live_tracking_sessions(spark: SparkSession, base: str, gap_ms: int = 1_800_0
     visits = msg.tracking_events(stream).where("t is not null").groupBy(window, "user").agg(F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("total"))
     rows = visits.select("user", F.col("first").alias("starttime"), F.expr("(last - first) div 1000").alias("timespent"), "total")
     finish(start_batches(rows, lambda b, i: write_batch(b, f"{root}/visits", i), f"{root}/_visits_checkpoint", trigger, "complete"))
-    written = read_batches(spark, f"{root}/visits", "user string, starttime bigint, timespent bigint, total bigint")
-    latest = written.agg(F.max("batch_id").alias("batch_id"))
-    return written.join(F.broadcast(latest), "batch_id", "left_semi").drop("batch_id")
+    return read_last_batch(spark, f"{root}/visits", "user string, starttime bigint, timespent bigint, total bigint")
+
+
+SITE_SQL = """
+select site, count(*) as events,
+       count(case when lower(trim(action)) = 'buy' then 1 end) as buys,
+       count(case when lower(trim(action)) = 'error' then 1 end) as errors
+from track group by site
+"""
+
+
+def stream_sql_report(spark: SparkSession, base: str, sql: str = SITE_SQL, trigger=None, root: str | None = None,
+                      max_files_per_trigger=None) -> DataFrame:
+    """The caller's SQL over the tracking stream, registered as table ``track``; by default events, purchases and errors per site.
+
+    ``track`` holds ``topic, site, action, user, ts, page`` as text.  The SQL has to
+    aggregate: its groups are kept in the state store, and each batch renews the result.
+    """
+    root = _root(spark, "sql_report", root)
+    records = _records(spark, base, topics=list(TRACK_TOPICS), max_files_per_trigger=max_files_per_trigger)
+    msg.text_table(records, ["site", "action", "user", "ts", "page"]).createOrReplaceTempView("track")
+    result = spark.sql(sql)
+    finish(start_batches(result, lambda b, i: write_batch(b, f"{root}/result", i), f"{root}/_checkpoint", trigger, "complete"))
+    return read_last_batch(spark, f"{root}/result", ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in result.schema))
+
+
+def stream_trending_classes(spark: SparkSession, base: str, k: int = 5, share: float = 0.001, hours: int = 24, trigger=None,
+                            root: str | None = None, max_files_per_trigger=None) -> DataFrame:
+    """The most frequent message classes of the last ``hours`` hours, for a window that starts at every full UTC hour.
+
+    The state store keeps a summary of each hour.  A batch writes the summaries that it
+    changed and renews the windows around them; of each window the latest row counts.
+    """
+    root = _root(spark, "trending_classes", root)
+    records = _records(spark, base, topics=[MESSAGE_TOPIC], max_files_per_trigger=max_files_per_trigger)
+    classes = msg.accepted_classes(records, F.floor(F.unix_seconds("ts") / 3600).alias("hour"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = spark.read.schema(trends.HOUR).parquet(write_batch(batch, f"{root}/hours", batch_id))
+        known = read_batches(spark, f"{root}/hours", trends.HOUR).where(F.col("batch_id") <= batch_id)
+        write_batch(trends.frequent_classes(latest_by_key(known, "hour", "summary"), changed, k, share, hours), f"{root}/windows", batch_id)
+
+    finish(start_batches(trends.hourly_summaries(classes), handle, f"{root}/_checkpoint", trigger, "update"))
+    windows = latest_by_key(read_batches(spark, f"{root}/windows", trends.WINDOW), "start", "top")
+    return windows.select("start", F.posexplode("top").alias("place", "c")).select(
+        F.timestamp_seconds(F.col("start") * 3600).alias("window_start"), (F.col("place") + 1).alias("rank"), "c.clas", (-F.col("c.less")).alias("count")
+    )
 
 
 def stream_distinct_count(spark: SparkSession, base: str, lg_k: int = 12, trigger=None,

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from strata.context import work_path
 from strata.operators import conversion as conv
+from strata.operators import search
 from strata.operators import sessions as ses
+from strata.operators.documents import distinct_documents, parse_documents
 from strata.operators.documents import extract_fields as _extract
 from strata.sources.store import write_table
 from strata.sources.tables import read_table
+from strata.streaming.messages import json_string
 
 # The page-view field spec: (column, source field, type).
 PAGEVIEW_SPEC = [
@@ -100,6 +103,18 @@ def conversion_by_referrer(spark: SparkSession, base: str) -> DataFrame:
     return ses.conversion_by_referrer(sessions_with_status(spark, base))
 
 
+def visitor_journeys(spark: SparkSession, base: str, goal: str = CHECKOUT) -> DataFrame:
+    """Every visitor's way to their first completed ``goal``."""
+    return ses.visitor_journeys(sessions_with_status(spark, base, goal))
+
+
+def site_search_results(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` best documents of the collection for every search typed on the site, by subject and body."""
+    docs = parse_documents(distinct_documents(read_table(spark, base, "collection_docs"))).where("valid")
+    text = F.concat_ws("\n", json_string(F.col("doc"), "subject"), json_string(F.col("doc"), "body"))
+    return search.best_documents(docs.select("doc_id", text.alias("text")), search.typed_searches(read_table(spark, base, "pageviews")), k)
+
+
 def session_exit_pages(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     return ses.exit_pages(ses.summarize_sessions(_hits(spark, base)), k)
 

@@ -6,7 +6,7 @@ one (``"12"`` is not an integer, ``12`` is not a string).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,10 +124,17 @@ def raw_payloads(records: DataFrame) -> DataFrame:
     )
 
 
-def accepted_classes(records: DataFrame) -> DataFrame:
-    """``clas`` of every record whose value is a JSON object with an integer ``clas``."""
+def accepted_classes(records: DataFrame, *more: Column) -> DataFrame:
+    """``clas`` of every record whose value is a JSON object with an integer ``clas``, and ``more`` columns of the record."""
     d = with_document(records)
-    return fence(d.select(json_integer(F.col("doc"), "clas").alias("clas"))).where(F.col("clas").isNotNull())
+    return fence(d.select(json_integer(F.col("doc"), "clas").alias("clas"), *more)).where(F.col("clas").isNotNull())
+
+
+def text_table(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``topic`` and the named fields of every record that is a JSON object; fields that aren't JSON strings are NULL."""
+    d = with_document(records)
+    read = fence(d.select("topic", "is_object", *[json_string(F.col("doc"), f).alias(f) for f in fields]))
+    return read.where("is_object").drop("is_object")
 
 
 def string_field(records: DataFrame, field: str) -> DataFrame:

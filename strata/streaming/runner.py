@@ -57,6 +57,13 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return rows.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
+def read_last_batch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What the latest batch wrote, for queries that write their whole result with each batch."""
+    written = read_batches(spark, folder, schema)
+    latest = written.agg(F.max("batch_id").alias("batch_id"))
+    return written.join(F.broadcast(latest), "batch_id", "left_semi").drop("batch_id")
+
+
 def finish(query: StreamingQuery) -> None:
     """Wait for a query started with an ``availableNow`` or ``once`` trigger."""
     query.awaitTermination()
