@@ -148,3 +148,16 @@ def test_rates_by_referrer(spark):
     sessions = spark.createDataFrame(rows, "referrer string, flowstatus int")
     got = {r.host: (r.sessions, r.converted, r.rate) for r in ses.conversion_by_referrer(sessions).collect()}
     assert got == {"a.example": (2, 1, 0.5), None: (2, 1, 0.5)}
+
+
+def test_journeys(spark):
+    rows = [
+        ("a", "s1", 1000, "r1", 0), ("a", "s2", 5000, None, 2), ("a", "s3", 9999, "r3", 2),
+        ("b", "s9", 7, "r9", 2), ("b", "s8", 7, "r8", 1), ("c", "s4", 3, "", 1), (None, "s5", 1, "r", 2), ("", "s6", 1, "r", 2),
+        ("d", "s7", -(2**63), None, 0), ("d", "s0", 2**63 - 1, "r0", 2),
+    ]
+    sessions = spark.createDataFrame(rows, "userid string, sessionid string, starttime long, referrer string, flowstatus int")
+    assert sorted(map(tuple, ses.visitor_journeys(sessions).collect())) == [
+        ("a", 3, 1000, "r1", 2, 5000, None, 4), ("b", 2, 7, "r8", 2, 7, "r9", 0), ("c", 1, 3, "", None, None, None, None),
+        ("d", 2, -(2**63), None, 2, 2**63 - 1, "r0", (2**64 - 1) // 1000),
+    ]
