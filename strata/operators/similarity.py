@@ -81,12 +81,10 @@ def corated_pairs(ratings: DataFrame, chunk: int = 2000) -> DataFrame:
     return pairs.join(n1, "i1").join(n2, "i2").select("user", "item1", "item2", "rating1", "rating2")
 
 
-def pair_statistics(ratings: DataFrame, chunk: int = 2000) -> DataFrame:
-    """Sufficient statistics per co-rated pair, plus both item supports."""
-    d = item_dictionary(ratings)
-    pairs = _encoded_pairs(ratings, d, chunk)
+def _encoded_statistics(ratings: DataFrame, dictionary: DataFrame, chunk: int) -> DataFrame:
+    """Counts and sums per co-rated pair ``i1, i2`` of item ids."""
     x, y = F.col("rating1").cast("bigint"), F.col("rating2").cast("bigint")
-    stats = pairs.groupBy("i1", "i2").agg(
+    return _encoded_pairs(ratings, dictionary, chunk).groupBy("i1", "i2").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(x * y).alias("sum_xy"),
         F.sum(x).alias("sum_x"),
@@ -94,13 +92,42 @@ def pair_statistics(ratings: DataFrame, chunk: int = 2000) -> DataFrame:
         F.sum(x * x).alias("sum_xx"),
         F.sum(y * y).alias("sum_yy"),
     )
-    s1 = d.select(F.col("iid").alias("i1"), F.col("item").alias("item1"), F.col("support").alias("support1"))
-    s2 = d.select(F.col("iid").alias("i2"), F.col("item").alias("item2"), F.col("support").alias("support2"))
-    return stats.join(s1, "i1").join(s2, "i2").select(
+
+
+def _named(pairs: DataFrame, dictionary: DataFrame, first: str = "item1", second: str = "item2") -> DataFrame:
+    """Pairs ``i1, i2`` with the names of both items and their supports."""
+    s1 = dictionary.select(F.col("iid").alias("i1"), F.col("item").alias(first), F.col("support").alias("support1"))
+    s2 = dictionary.select(F.col("iid").alias("i2"), F.col("item").alias(second), F.col("support").alias("support2"))
+    return pairs.join(s1, "i1").join(s2, "i2")
+
+
+def pair_statistics(ratings: DataFrame, chunk: int = 2000) -> DataFrame:
+    """Sufficient statistics per co-rated pair, plus both item supports."""
+    d = item_dictionary(ratings)
+    return _named(_encoded_statistics(ratings, d, chunk), d).select(
         "item1", "item2", "n", "sum_xy", "sum_x", "sum_y", "sum_xx", "sum_yy", "support1", "support2"
     )
 
 
+def nearest_items(ratings: DataFrame, k: int = 10, symmetric: bool = True, ascending: bool = False, chunk: int = 2000) -> DataFrame:
+    """What :func:`recommend` returns, straight from ratings.
+
+    Items are ranked by their ids, which follow the names' order, so only the ``k`` rows
+    left of each item are joined to names and supports.
+    """
+    d = item_dictionary(ratings)
+    scored = _encoded_statistics(ratings, d, chunk).select("i1", "i2", "n", pearson().alias("corr"), cosine().alias("cosine")).where("corr is not null")
+    if symmetric:
+        # one pass over the pairs, each turned both ways
+        ways = F.array(F.struct(F.col("i1").alias("a"), F.col("i2").alias("b")), F.struct(F.col("i2").alias("a"), F.col("i1").alias("b")))
+        scored = scored.select(F.explode(ways).alias("way"), "n", "corr", "cosine").select(F.col("way.a").alias("i1"), F.col("way.b").alias("i2"), "n", "corr", "cosine")
+    order = F.col("cosine").asc_nulls_last() if ascending else F.col("cosine").desc_nulls_last()
+    best = scored.withColumn("rank", F.row_number().over(Window.partitionBy("i1").orderBy(order, "i2"))).where(F.col("rank") <= k)
+    return _named(best, d, "item", "neighbour").select(
+        "item", "rank", "neighbour", "corr", regularized(F.col("corr")).alias("reg_corr"), "cosine", jaccard().alias("jaccard")
+    )
+
+
 def bought_together(lines: DataFrame, chunk: int = 2000) -> DataFrame:
     """Support, confidence and lift of every item pair, from transaction lines ``txn_id, item``."""
     lines = materialize(lines.select(F.col("txn_id").alias("user"), "item", F.lit(1).alias("rating")).distinct(), "basket_items")

@@ -109,11 +109,11 @@ def item_similarity_build(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recommend_items(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    return sim.recommend(_model(spark, base), k)
+    return sim.nearest_items(_kept_ratings(spark, base), k)
 
 
 def recommend_items_literal(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    return sim.recommend(_model(spark, base), k, symmetric=False, ascending=True)
+    return sim.nearest_items(_kept_ratings(spark, base), k, symmetric=False, ascending=True)
 
 
 def most_rated_item(ratings: DataFrame) -> str | None:
