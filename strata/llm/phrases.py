@@ -105,7 +105,7 @@ def _counted(texts: list[bytes], lang: str, numbers: _Vocabulary, longest: int,
             phrase = pc.binary_join_element_wise(*(words.take(pa.array(ids[at + k])) for k in range(size)), " ")
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(np.full(len(at), size, np.int32)), phrase, pa.array(part)], ["lang", "size", "phrase", "n"])
 
-    starts = np.flatnonzero(ids)
+    starts, known = np.flatnonzero(ids), np.ones(len(ids), bool)
     if before is None and len(starts):
         yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([0], pa.int32()), pa.array([""]), pa.array([len(starts)], pa.int64())], ["lang", "size", "phrase", "n"])
         yield from rows(1, *_distinct(ids, len(words), starts, 1))
@@ -118,8 +118,10 @@ def _counted(texts: list[bytes], lang: str, numbers: _Vocabulary, longest: int,
             starts = starts[inside[starts] & inside[starts + 1]]
             new = np.ones(len(starts), bool)
             if before is not None:
+                # A filter may hold a phrase by mistake and lack a word of it, so each size builds on the one before.
                 inside = held(before, size - 1)
-                new = ~(inside[starts] & inside[starts + 1])
+                known[starts] &= inside[starts] & inside[starts + 1]
+                new = ~known[starts]
         yield from rows(size, *_distinct(ids, len(words), starts[new], size))
 
 

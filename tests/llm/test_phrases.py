@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from strata.llm import phrases
+from strata.llm.hashing import WordHashes
 
 
 def brute(rows, longest, least, contained, top):
@@ -62,3 +64,23 @@ def test_counts_beyond_64_bits(spark, monkeypatch):
 def test_no_phrases(spark):
     for rows in ([], [(None, None)], [("en", "")]):
         assert phrases.collocations(spark.createDataFrame(rows, "lang string, text string")).count() == 0
+
+
+def test_filter_that_holds_a_phrase_by_mistake():
+    """A phrase is counted in one pass even if a filter held both of its halves before all of its words."""
+
+    def filter_of(*held):
+        bits = np.zeros(1 << 10, np.uint64)
+        for phrase in held:
+            words, _ = WordHashes().of([phrase.encode().split()])
+            for slot in np.concatenate(phrases._slots(phrases._phrase_hashes(words, len(words), "en"), len(bits) * 64)):
+                bits[slot >> np.uint64(6)] |= np.uint64(1) << (slot & np.uint64(63))
+        return bits
+
+    first = filter_of("b", "c", "a b", "b c")
+    second = first | filter_of("a")
+    counted = Counter()
+    for before, now in ((None, first), (first, second)):
+        for batch in phrases._counted([b"a b c"] * 2, "en", phrases._Vocabulary(), 3, before, now):
+            counted.update({r["phrase"]: r["n"] for r in batch.to_pylist() if r["size"] > 1})
+    assert counted == {"a b": 2, "b c": 2, "a b c": 2}
