@@ -48,13 +48,17 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The latest attempt of every batch output in a folder, with ``batch_id``; empty when nothing ran."""
+    """The latest attempt of every batch output in a folder, with ``batch_id``; empty when nothing ran.
+
+    The list of attempts, one row a batch, goes to the rows: dealt by batch, a batch would
+    be read by one task.
+    """
     try:
         rows = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(folder)
     except AnalysisException:
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
     latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return rows.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def read_last_batch(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -193,6 +193,19 @@ def test_replayed_batch_is_read_once(spark, tmp_path):
     assert len(os.listdir(os.path.join(folder, "batch_id=1"))) == 2  # nothing was removed
 
 
+def test_rows_of_a_batch_are_not_gathered(spark, tmp_path):
+    """However large a batch is, reading it back leaves its rows where they are."""
+    folder, limit = str(tmp_path / "out"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    write_batch(spark.range(5), folder, 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a batch too large to be sent around
+    try:
+        rows = read_batches(spark, folder, "id bigint")
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_step_before_the_index(spark, tmp_path):
     base = _landing(tmp_path, [[" View", "ERROR "], ["buy"]])
     got = {r.offset: r.fields for r in jobs.stream_transform_index(spark, base).collect()}
