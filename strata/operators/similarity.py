@@ -81,16 +81,41 @@ def corated_pairs(ratings: DataFrame, chunk: int = 2000) -> DataFrame:
     return pairs.join(n1, "i1").join(n2, "i2").select("user", "item1", "item2", "rating1", "rating2")
 
 
+def _company(ratings: DataFrame, dictionary: DataFrame, chunk: int) -> DataFrame:
+    """``i, x, others, ys``: each rating with the other items of its user that come after it, and their ratings.
+
+    Items come in order of support, so every pair is listed with the rarer of the two
+    and a popular item has short lists.  A list holds ``chunk`` items at most.
+    """
+    r = ratings.join(dictionary.select("item", "iid", "support"), "item").select("user", "iid", "support", F.col("rating").cast("bigint").alias("x"))
+    place = F.row_number().over(Window.partitionBy("user").orderBy("support", "iid")) - 1
+    r = r.select("user", "iid", "x", place.alias("place")).withColumn("block", F.floor(F.col("place") / chunk).cast("int"))
+    lists = r.groupBy("user", "block").agg(F.sort_array(F.collect_list(F.struct("place", "iid", "x"))).alias("list"))
+    lists = lists.select("user", F.col("block").alias("b"), F.col("list.iid").alias("others"), F.col("list.x").alias("ys"))
+    last = r.groupBy("user").agg(F.max("block").alias("last"))
+    each = r.join(last, "user").select("user", "iid", "x", "place", "block", F.explode(F.sequence("block", "last")).alias("b"))
+    start = F.when(F.col("block") == F.col("b"), F.col("place") % chunk + 2).otherwise(1)
+    after = lambda c: F.slice(c, start, F.lit(chunk)).alias(c)
+    return each.join(lists, ["user", "b"]).select(F.col("iid").alias("i"), "x", after("others"), after("ys")).where(F.size("others") > 0)
+
+
 def _encoded_statistics(ratings: DataFrame, dictionary: DataFrame, chunk: int) -> DataFrame:
-    """Counts and sums per co-rated pair ``i1, i2`` of item ids."""
-    x, y = F.col("rating1").cast("bigint"), F.col("rating2").cast("bigint")
-    return _encoded_pairs(ratings, dictionary, chunk).groupBy("i1", "i2").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(x * y).alias("sum_xy"),
-        F.sum(x).alias("sum_x"),
-        F.sum(y).alias("sum_y"),
-        F.sum(x * x).alias("sum_xx"),
-        F.sum(y * y).alias("sum_yy"),
+    """Counts and sums per co-rated pair ``i1, i2`` of item ids.
+
+    Lists are shuffled instead of pairs, which takes a fraction of the bytes; pairs are
+    made and summed where all lists of an item meet.
+    """
+    lists = _company(ratings, dictionary, chunk).repartition("i")
+    pairs = lists.select("i", "x", F.explode(F.arrays_zip("others", "ys")).alias("o")).select("i", "x", F.col("o.others").alias("j"), F.col("o.ys").alias("y")).where("i <> j")
+    x, y = F.col("x"), F.col("y")
+    sums = pairs.groupBy("i", "j").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x * y).alias("sum_xy"),
+        F.sum(x).alias("x"), F.sum(y).alias("y"), F.sum(x * x).alias("xx"), F.sum(y * y).alias("yy"),
+    )
+    first = lambda a, b: F.when(F.col("i") < F.col("j"), F.col(a)).otherwise(F.col(b))
+    return sums.select(
+        first("i", "j").alias("i1"), first("j", "i").alias("i2"), "n", "sum_xy",
+        first("x", "y").alias("sum_x"), first("y", "x").alias("sum_y"), first("xx", "yy").alias("sum_xx"), first("yy", "xx").alias("sum_yy"),
     )
 
 

@@ -27,6 +27,13 @@ def test_similarity_fixture(ratings, chunk):
     assert bag(got) == bag(MODEL)
 
 
+def test_pairs_are_made_after_the_shuffle(ratings):
+    """Lists of items travel, not every pair with its sums."""
+    stats = sim._encoded_statistics(ratings, sim.item_dictionary(ratings), 2000)
+    after_pairing = stats._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert "HashAggregate" in after_pairing and "Exchange" not in after_pairing
+
+
 def test_corated_pairs_count(ratings):
     assert sim.corated_pairs(ratings, chunk=1).count() == 3 + 3 + 6
 
