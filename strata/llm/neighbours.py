@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -85,26 +86,41 @@ def parities(items: np.ndarray) -> bytes:
     return np.packbits((np.bincount((items & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(bool)).tobytes()
 
 
-def _shingled(docs: DataFrame, n: int, percent: int | None) -> DataFrame:
-    """``(doc_id, n_shingles, digest, sketch, items)``: signatures, or the n-grams themselves without ``percent``."""
+def _shingle_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Each batch with the n-grams of its texts."""
+    hashes = WordHashes()
+    for batch in batches:
+        if len(hashes) > 200_000:
+            hashes = WordHashes()
+        yield batch, [shingles(hashes.of([text.lower().split()])[0], n) for text in batch["text"].cast(pa.binary()).to_pylist()]
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+
+
+def _digests(docs: DataFrame, n: int) -> DataFrame:
+    """``(doc_id, n_shingles, digest, sketch)``: what tells equal sets of n-grams, and how far others differ at least."""
+
+    def read(batches):
+        for batch, sets in _shingle_sets(batches, n):
+            sizes, digests = [len(x) for x in sets], [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
+            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(map(parities, sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "sketch"])
+
+    return _texts(docs).mapInArrow(read, "doc_id long, n_shingles long, digest binary, sketch binary")
+
+
+def _shingled(docs: DataFrame, n: int, percent: int | None = None) -> DataFrame:
+    """``(doc_id, items)``: signatures, or the n-grams themselves without ``percent``."""
 
     def read(batches):
-        hashes = WordHashes()
-        for batch in batches:
-            if len(hashes) > 200_000:
-                hashes = WordHashes()
-            sizes, digests, sketches, items = [], [], [], []
-            for text in batch["text"].cast(pa.binary()).to_pylist():
-                found = shingles(hashes.of([text.lower().split()])[0], n)
-                sizes.append(len(found))
-                sketches.append(None if percent is None else parities(found))
-                digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                items.append((found if percent is None else signatures(found, percent) if len(found) else found).view(np.int64))
+        for batch, sets in _shingle_sets(batches, n):
+            items = [(x if percent is None or not len(x) else signatures(x, percent)).view(np.int64) for x in sets]
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, items)]).astype(np.int32), np.concatenate([*items, np.zeros(0, np.int64)]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()), lists], ["doc_id", "n_shingles", "digest", "sketch", "items"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "items"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    return rows.mapInArrow(read, "doc_id long, n_shingles long, digest binary, sketch binary, items array<long>")
+    return _texts(docs).mapInArrow(read, "doc_id long, items array<long>")
 
 
 def _ranked(shared: DataFrame) -> DataFrame:
@@ -259,8 +275,8 @@ def similar_pairs(docs: DataFrame, sized: DataFrame, shared: DataFrame, n: int,
     pairs = _plausible(_with_pivots(_ranked(shared)), sized, percent, most, steps)
     steps.clear(shared)
     members = pairs.select(F.col("place.id").alias("doc_id")).union(pairs.select("pivot.id")).distinct()
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).where("doc_id is not null")
-    sets = _shingled(maybe_in(rows, id_filter(members)), n, None).select("doc_id", "items")
+    rows = _texts(docs).where("doc_id is not null")
+    sets = _shingled(maybe_in(rows, id_filter(members)), n)
     if not rows.groupBy("doc_id").count().where("count > 1").isEmpty():
         sets = sets.dropDuplicates(["doc_id"])
     sets = steps.write(sets, "pivot_sets")
@@ -328,14 +344,16 @@ def similar_texts(docs: DataFrame, n: int, percent: int, most: int = 2_000) -> D
     depend on it.
     """
     steps = Steps()
-    signed = steps.write(_shingled(docs, n, percent), "signatures")
-    rows = steps.write(signed.drop("items"), "text_digests")
+    rows = steps.write(_digests(docs, n), "text_digests")
     classes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    firsts = signed.join(classes, (signed["digest"] == classes["digest"]) & (signed["doc_id"] == classes["first"]), "left_semi")
-    keyed = firsts.select(F.explode("items").alias("key"), F.col("doc_id").alias("id"))
-    shared = steps.write(keyed.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("key"))).where("n > 1"), "shared_signatures")
-    steps.clear(signed)
-    sized = rows.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
+    firsts = classes.select(F.col("first").alias("doc_id"))
+    # Most signatures belong to one text only.  They are made on the way into the one shuffle that finds the others,
+    # never written, and the bit filter keeps copies out without a shuffle of their own.
+    signed = _shingled(maybe_in(_texts(docs).where("doc_id is not null"), id_filter(firsts)), n, percent)
+    keyed = signed.select(F.explode("items").alias("key"), F.col("doc_id").alias("id"))
+    repeated = keyed.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("key"))).where("n > 1")
+    shared = steps.write(repeated.join(firsts.withColumnRenamed("doc_id", "id"), "id", "left_semi").select("key", "id", "n"), "shared_signatures")
+    sized = rows.join(firsts, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
     links = similar_pairs(docs, sized, shared, n, percent, steps, most)
     if links is not None:
         groups = components(links)

@@ -243,6 +243,23 @@ def test_id_filter(spark):
     assert maybe_in(rows, id_filter(rows.limit(0))).count() == 0
 
 
+def test_unrelated_texts_write_little(spark, tmp_path, monkeypatch):
+    """What only one text has is looked at on the way, not written."""
+    written = []
+
+    def write(df, path):
+        df.write.parquet(f"{tmp_path}/{len(written)}")
+        written.append(sum(f.stat().st_size for f in (tmp_path / str(len(written))).glob("*.parquet")))
+        return spark.read.parquet(f"{tmp_path}/{len(written) - 1}")
+
+    monkeypatch.setattr("strata.llm.common.write_table", write)
+    rnd = random.Random(6)
+    rows = [(i, " ".join(f"{rnd.getrandbits(40):x}" for _ in range(300))) for i in range(200)]
+    found = neighbours.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    assert all(r.component_id == r.doc_id for r in found.collect())
+    assert 0 < max(written) < sum(len(text) for _, text in rows) / 10
+
+
 def test_parities_miss_no_similar_pair():
     rnd = np.random.default_rng(9)
     sets = []
