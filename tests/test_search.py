@@ -44,3 +44,25 @@ def test_ranking_against_plain_python(spark):
 def test_no_documents(spark):
     searches = spark.createDataFrame([("elm", ["elm"])], "search string, terms array<string>")
     assert search.best_documents(spark.createDataFrame([], "doc_id string, text string"), searches).collect() == []
+
+
+def test_blocks_of_documents_and_searches(spark):
+    rnd = random.Random(3)
+    words = [f"w{i}" for i in range(150)]
+    texts = [(f"d{i:03}", " ".join(rnd.choices(words, range(1, 151), k=rnd.randrange(40)))) for i in range(300)]
+    texts += [(f"copy{i:03}", "w9 w9 w8") for i in range(50)] + [("all", " ".join(words)), (None, "w9 w9 w8")]
+    wanted = [[w] for w in words] + [sorted(rnd.sample(words, 3)) for _ in range(50)] + [sorted(words)]
+    docs = spark.createDataFrame(texts, "doc_id string, text string")
+    searches = spark.createDataFrame([(" ".join(t), t) for t in wanted], "search string, terms array<string>")
+    whole = search.best_documents(docs, searches)
+    parts = search.best_documents(docs, searches, postings=500, together=20)
+    assert sorted(map(str, parts.collect())) == sorted(map(str, whole.collect()))
+    assert [r.doc_id for r in whole.where("search = 'w9'").orderBy("rank").collect()] == [None, *(f"copy{i:03}" for i in range(9))]
+
+
+def test_documents_are_not_joined_with_searches(spark, capsys):
+    texts = spark.createDataFrame([("d1", "elm oak"), ("d2", "elm")], "doc_id string, text string")
+    searches = spark.createDataFrame([("elm", ["elm"])], "search string, terms array<string>")
+    search.best_documents(texts, searches).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "Join" not in plan
