@@ -81,34 +81,43 @@ def corated_pairs(ratings: DataFrame, chunk: int = 2000) -> DataFrame:
     return pairs.join(n1, "i1").join(n2, "i2").select("user", "item1", "item2", "rating1", "rating2")
 
 
-def _company(ratings: DataFrame, dictionary: DataFrame, chunk: int) -> DataFrame:
-    """``i, x, others, ys``: each rating with the other items of its user that come after it, and their ratings.
+def _company(ratings: DataFrame, dictionary: DataFrame, chunk: int, parts: int) -> DataFrame:
+    """``part, own, others, ys``: for each part of a user's items, all items that come after the first of them, and their ratings.
 
-    Items come in order of support, so every pair is listed with the rarer of the two
-    and a popular item has short lists.  A list holds ``chunk`` items at most.
+    ``own`` holds the items of the part as ``start, i, x``, with the place in ``others`` from
+    which on they are paired.  Items come in order of support, so every pair is made with the
+    rarer of the two.  A list holds ``chunk`` items at most.
     """
     r = ratings.join(dictionary.select("item", "iid", "support"), "item").select("user", "iid", "support", F.col("rating").cast("bigint").alias("x"))
     place = F.row_number().over(Window.partitionBy("user").orderBy("support", "iid")) - 1
-    r = r.select("user", "iid", "x", place.alias("place")).withColumn("block", F.floor(F.col("place") / chunk).cast("int"))
+    last = F.floor((F.count(F.lit(1)).over(Window.partitionBy("user")) - 1) / chunk).cast("int")
+    r = r.select("user", "iid", "x", place.alias("place"), last.alias("last")).withColumn("block", F.floor(F.col("place") / chunk).cast("int"))
     lists = r.groupBy("user", "block").agg(F.sort_array(F.collect_list(F.struct("place", "iid", "x"))).alias("list"))
     lists = lists.select("user", F.col("block").alias("b"), F.col("list.iid").alias("others"), F.col("list.x").alias("ys"))
-    last = r.groupBy("user").agg(F.max("block").alias("last"))
-    each = r.join(last, "user").select("user", "iid", "x", "place", "block", F.explode(F.sequence("block", "last")).alias("b"))
-    start = F.when(F.col("block") == F.col("b"), F.col("place") % chunk + 2).otherwise(1)
-    after = lambda c: F.slice(c, start, F.lit(chunk)).alias(c)
-    return each.join(lists, ["user", "b"]).select(F.col("iid").alias("i"), "x", after("others"), after("ys")).where(F.size("others") > 0)
+    each = r.select("user", "iid", "x", "place", "block", F.explode(F.sequence("block", "last")).alias("b"))
+    start = F.when(F.col("block") == F.col("b"), F.col("place") % chunk + 2).otherwise(1).cast("int")
+    part = F.pmod(F.xxhash64("iid"), F.lit(parts)).cast("int")
+    own = each.groupBy("user", "b", part.alias("part")).agg(F.collect_list(F.struct(start.alias("start"), F.col("iid").alias("i"), "x")).alias("own"))
+    first = F.array_min("own.start")
+    after = lambda c: F.slice(c, first, F.lit(chunk)).alias(c)
+    moved = F.transform("own", lambda o: F.struct((o["start"] - first + 1).alias("start"), o["i"].alias("i"), o["x"].alias("x")))
+    return own.join(lists, ["user", "b"]).select("part", moved.alias("own"), after("others"), after("ys")).where(F.size("others") > 0)
 
 
 def _encoded_statistics(ratings: DataFrame, dictionary: DataFrame, chunk: int) -> DataFrame:
     """Counts and sums per co-rated pair ``i1, i2`` of item ids.
 
-    Lists are shuffled instead of pairs, which takes a fraction of the bytes; pairs are
-    made and summed where all lists of an item meet.
+    Items are dealt into parts, and a user's list is shuffled once to each part that has
+    items of it, instead of with each item or as pairs.  Pairs are made and summed where
+    all lists of a part meet.
     """
-    lists = _company(ratings, dictionary, chunk).repartition("i")
-    pairs = lists.select("i", "x", F.explode(F.arrays_zip("others", "ys")).alias("o")).select("i", "x", F.col("o.others").alias("j"), F.col("o.ys").alias("y")).where("i <> j")
+    parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = _company(ratings, dictionary, chunk, parts).repartitionById(parts, F.col("part"))
+    each = lists.select("part", F.explode("own").alias("own"), "others", "ys").select("part", "own.*", "others", "ys")
+    pairs = each.select("part", "i", "x", "start", "ys", F.posexplode(F.slice("others", F.col("start"), F.lit(chunk))).alias("at", "j"))
+    pairs = pairs.select("part", "i", "x", "j", F.get("ys", F.col("at") + F.col("start") - 1).alias("y")).where("i <> j")
     x, y = F.col("x"), F.col("y")
-    sums = pairs.groupBy("i", "j").agg(
+    sums = pairs.groupBy("part", "i", "j").agg(
         F.count(F.lit(1)).alias("n"), F.sum(x * y).alias("sum_xy"),
         F.sum(x).alias("x"), F.sum(y).alias("y"), F.sum(x * x).alias("xx"), F.sum(y * y).alias("yy"),
     )

@@ -139,3 +139,10 @@ def test_user_recommendations_match_brute_force(spark, odd):
         best = sorted((-round(s, 9), j) for j, s in scores.items() if j not in own and round(s, 9) > 0)[:10]
         want += [(user, n, j, -s) for n, (s, j) in enumerate(best, 1)]
     assert bag(recommend.user_recommendations(spark, odd).collect()) == bag(want)
+
+
+def test_a_large_basket_is_listed_once_a_part(spark):
+    ratings = spark.range(1_000).selectExpr("'u' as user", "concat('i', lpad(id, 4, '0')) as item", "cast(id % 5 as int) as rating")
+    lists = sim._company(ratings, sim.item_dictionary(ratings), 300, 8)
+    assert lists.selectExpr("sum(size(others) + size(own))").first()[0] <= 8 * 1_000 + 4 * 1_000
+    assert sim.pair_statistics(ratings, chunk=300).count() == 1_000 * 999 // 2
