@@ -50,13 +50,15 @@ def _run_split(spark, stream, name, decode, parts, trigger=None, root=None):
 
     The decoded batch is persisted so every output filters materialised
     columns (a filter on a decoded column would otherwise be pushed below the
-    decoding and parse every record again).  Returns the output folders.
+    decoding and parse every record again).  Its records are spread over all
+    tasks first, as a file with one large row group is read by one task only.
+    Returns the output folders.
     """
     root = _root(spark, name, root)
     folders = {p: f"{root}/{p}" for p in parts}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch).persist()
+        decoded = decode(batch.repartition("kpartition", "offset")).persist()
         for p, fn in parts.items():
             write_batch(fn(decoded), folders[p], batch_id)
         decoded.unpersist()

@@ -249,3 +249,8 @@ def test_running_counts_are_compacted(spark, tmp_path):
         counts.add(rows, batch)
         assert {r.valu: r["count"] for r in counts.add(rows, batch).collect()} == {"always": batch + 1, f"v{batch}": 2}  # the batch is replayed
     assert {r.valu: r["count"] for r in counts.before(5).collect()} == {"always": 5, **{f"v{b}": 2 for b in range(5)}}
+
+
+def test_one_row_group_is_decoded_by_several_tasks(spark, sf001, tmp_path):
+    jobs.stream_decode_messages(spark, sf001, root=str(tmp_path))
+    assert len(list(tmp_path.glob("messages/**/*.parquet"))) > 1
