@@ -254,3 +254,8 @@ def test_running_counts_are_compacted(spark, tmp_path):
 def test_one_row_group_is_decoded_by_several_tasks(spark, sf001, tmp_path):
     jobs.stream_decode_messages(spark, sf001, root=str(tmp_path))
     assert len(list(tmp_path.glob("messages/**/*.parquet"))) > 1
+
+
+def test_one_row_group_is_indexed_by_several_tasks(spark, sf001, tmp_path):
+    jobs.message_stream_index(spark, sf001, root=str(tmp_path))
+    assert len(list(tmp_path.glob("collection/**/*.parquet"))) > 1
