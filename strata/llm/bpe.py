@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from strata.llm.common import slices
 from strata.sources.tables import read_table
 
 
@@ -240,20 +241,10 @@ def byte_pairs(spark: SparkSession, path: str) -> BytePairs:
     return BytePairs([r.value for r in spark.read.text(path).collect()])
 
 
-def _slices(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose texts add up to about ``most`` bytes."""
-    lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-    groups = np.cumsum(lengths) // most
-    cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
-    for a, b in zip(cuts, cuts[1:]):
-        if b > a:
-            yield batch.slice(a, b - a)
-
-
 def _encode(pairs: BytePairs, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = TextEncoder(pairs)
     for batch in batches:
-        for part in _slices(batch):
+        for part in slices(batch):
             sizes, ids = encoder.encode_batch(pc.fill_null(part["text"], "").to_pylist())
             tokens = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids.astype(np.int32))
             rest = part.drop_columns(["text"])

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,17 +101,27 @@ def id_filter(ids: DataFrame) -> np.ndarray:
     return bits
 
 
-def maybe_in(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """The rows whose ``doc_id`` is in an :func:`id_filter`, and few others."""
-    hashed, columns = unused(docs, "id_hash"), docs.columns
+def passes(batch: pa.RecordBatch, bits: np.ndarray) -> pa.RecordBatch:
+    """The rows that an :func:`id_filter` lets pass by the batch's last column, the ``xxhash64`` of their ids; without that column."""
+    slot = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64) & np.uint64(len(bits) * 64 - 1)
+    held = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    return batch.select(batch.schema.names[:-1]).filter(pa.array(held))
 
-    def keep(batches):
-        for batch in batches:
-            slot = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64) & np.uint64(len(bits) * 64 - 1)
-            held = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-            yield batch.filter(pa.array(held)).select(columns)
 
-    return docs.withColumn(hashed, F.xxhash64("doc_id")).mapInArrow(keep, docs.schema)
+def maybe_in(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+    """The rows whose ``doc_id`` is in an :func:`id_filter`, and few others."""
+    hashed = docs.withColumn(unused(docs, "id_hash"), F.xxhash64("doc_id"))
+    return hashed.mapInArrow(lambda batches: (passes(batch, bits) for batch in batches), docs.schema)
+
+
+def slices(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose texts add up to about ``most`` bytes."""
+    lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    groups = np.cumsum(lengths) // most
+    cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from strata.llm.common import Steps, id_filter, maybe_in, shuffle_partitions, text_or_empty, unused, written
+from strata.llm.common import Steps, id_filter, passes, shuffle_partitions, slices, text_or_empty, unused, written
 from strata.llm.components import components, stars
 from strata.llm.hashing import WordHashes, mixed, runs
 from strata.sources.tables import read_table
@@ -87,10 +87,10 @@ def parities(items: np.ndarray) -> bytes:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Each batch with the n-grams of its texts."""
+    """Each batch, a few MB of text at a time, with the n-grams of its texts."""
     hashes = WordHashes()
-    for batch in batches:
-        if len(hashes) > 200_000:
+    for batch in (part for whole in batches for part in slices(whole)):
+        if len(hashes) > 100_000:
             hashes = WordHashes()
         yield batch, [shingles(hashes.of([text.lower().split()])[0], n) for text in batch["text"].cast(pa.binary()).to_pylist()]
 
@@ -111,16 +111,20 @@ def _digests(docs: DataFrame, n: int) -> DataFrame:
     return _texts(docs).mapInArrow(read, "doc_id long, n_shingles long, digest binary, sketch binary")
 
 
-def _shingled(docs: DataFrame, n: int, percent: int | None = None) -> DataFrame:
-    """``(doc_id, items)``: signatures, or the n-grams themselves without ``percent``."""
+def _shingled(docs: DataFrame, ids: np.ndarray, n: int, percent: int | None = None) -> DataFrame:
+    """``(doc_id, items)``: signatures, or the n-grams themselves without ``percent``.
+
+    Only documents that pass the :func:`id_filter` ``ids`` are read.  They are picked where
+    their n-grams are made, as each further Python step of a task is a process with its own memory.
+    """
 
     def read(batches):
-        for batch, sets in _shingle_sets(batches, n):
+        for batch, sets in _shingle_sets((passes(batch, ids) for batch in batches), n):
             items = [(x if percent is None or not len(x) else signatures(x, percent)).view(np.int64) for x in sets]
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, items)]).astype(np.int32), np.concatenate([*items, np.zeros(0, np.int64)]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "items"])
 
-    return _texts(docs).mapInArrow(read, "doc_id long, items array<long>")
+    return _texts(docs).withColumn("id_hash", F.xxhash64("doc_id")).mapInArrow(read, "doc_id long, items array<long>")
 
 
 def _ranked(shared: DataFrame) -> DataFrame:
@@ -276,7 +280,7 @@ def similar_pairs(docs: DataFrame, sized: DataFrame, shared: DataFrame, n: int,
     steps.clear(shared)
     members = pairs.select(F.col("place.id").alias("doc_id")).union(pairs.select("pivot.id")).distinct()
     rows = _texts(docs).where("doc_id is not null")
-    sets = _shingled(maybe_in(rows, id_filter(members)), n)
+    sets = _shingled(rows, id_filter(members), n)
     if not rows.groupBy("doc_id").count().where("count > 1").isEmpty():
         sets = sets.dropDuplicates(["doc_id"])
     sets = steps.write(sets, "pivot_sets")
@@ -349,7 +353,7 @@ def similar_texts(docs: DataFrame, n: int, percent: int, most: int = 2_000) -> D
     firsts = classes.select(F.col("first").alias("doc_id"))
     # Most signatures belong to one text only.  They are made on the way into the one shuffle that finds the others,
     # never written, and the bit filter keeps copies out without a shuffle of their own.
-    signed = _shingled(maybe_in(_texts(docs).where("doc_id is not null"), id_filter(firsts)), n, percent)
+    signed = _shingled(_texts(docs).where("doc_id is not null"), id_filter(firsts), n, percent)
     keyed = signed.select(F.explode("items").alias("key"), F.col("doc_id").alias("id"))
     repeated = keyed.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("key"))).where("n > 1")
     shared = steps.write(repeated.join(firsts.withColumnRenamed("doc_id", "id"), "id", "left_semi").select("key", "id", "n"), "shared_signatures")

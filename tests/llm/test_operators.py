@@ -243,6 +243,18 @@ def test_id_filter(spark):
     assert maybe_in(rows, id_filter(rows.limit(0))).count() == 0
 
 
+def test_a_task_has_one_python_step_at_most(spark, monkeypatch):
+    """Each further one is a process of its own with its own memory."""
+    from strata.sources.store import write_table
+
+    plans = []
+    monkeypatch.setattr("strata.llm.common.write_table", lambda df, path: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write_table(df, path))
+    rows = [(i, " ".join(f"w{j}" for j in range(60)) + f" {i}") for i in range(9)]
+    found = neighbours.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)
+    assert {r.component_id for r in found.collect()} == {0}
+    assert max(plan.count("MapInArrow") for plan in plans) == 1
+
+
 def test_unrelated_texts_write_little(spark, tmp_path, monkeypatch):
     """What only one text has is looked at on the way, not written."""
     written = []
