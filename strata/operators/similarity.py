@@ -104,14 +104,15 @@ def _company(ratings: DataFrame, dictionary: DataFrame, chunk: int, parts: int)
     return own.join(lists, ["user", "b"]).select("part", moved.alias("own"), after("others"), after("ys")).where(F.size("others") > 0)
 
 
-def _encoded_statistics(ratings: DataFrame, dictionary: DataFrame, chunk: int) -> DataFrame:
+def _encoded_statistics(ratings: DataFrame, dictionary: DataFrame, chunk: int, most: int = 48) -> DataFrame:
     """Counts and sums per co-rated pair ``i1, i2`` of item ids.
 
     Items are dealt into parts, and a user's list is shuffled once to each part that has
     items of it, instead of with each item or as pairs.  Pairs are made and summed where
-    all lists of a part meet.
+    all lists of a part meet.  Long lists go to every part, so there are ``most`` parts at
+    most: what is shuffled grows with the ratings only, not with the shuffle partitions too.
     """
-    parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(most, int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     lists = _company(ratings, dictionary, chunk, parts).repartitionById(parts, F.col("part"))
     each = lists.select("part", F.explode("own").alias("own"), "others", "ys").select("part", "own.*", "others", "ys")
     pairs = each.select("part", "i", "x", "start", "ys", F.posexplode(F.slice("others", F.col("start"), F.lit(chunk))).alias("at", "j"))

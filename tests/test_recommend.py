@@ -146,3 +146,18 @@ def test_a_large_basket_is_listed_once_a_part(spark):
     lists = sim._company(ratings, sim.item_dictionary(ratings), 300, 8)
     assert lists.selectExpr("sum(size(others) + size(own))").first()[0] <= 8 * 1_000 + 4 * 1_000
     assert sim.pair_statistics(ratings, chunk=300).count() == 1_000 * 999 // 2
+
+
+def test_more_shuffle_partitions_ship_no_more_lists(spark, monkeypatch):
+    ratings = spark.range(1_000).selectExpr("'u' as user", "concat('i', lpad(id, 4, '0')) as item", "cast(id % 5 as int) as rating")
+    made, company, dictionary = [], sim._company, sim.item_dictionary(ratings)
+    monkeypatch.setattr(sim, "_company", lambda *args: made.append(company(*args)) or made[-1])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (100, 400):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            sim._encoded_statistics(ratings, dictionary, 2000)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    few, many = (lists.selectExpr("sum(size(others))").first()[0] for lists in made)
+    assert few == many
