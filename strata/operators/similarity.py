@@ -16,11 +16,18 @@ is why it is handled explicitly rather than left to adaptive skew-join handling.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.sources.store import materialize
 
+SUMS = "i bigint, j bigint, n bigint, sum_xy bigint, x bigint, y bigint, xx bigint, yy bigint"
+
 
 def item_support(ratings: DataFrame) -> DataFrame:
     """Each rating with ``support`` = number of ratings of its item."""
@@ -88,7 +95,7 @@ def _company(ratings: DataFrame, dictionary: DataFrame, chunk: int, parts: int)
     which on they are paired.  Items come in order of support, so every pair is made with the
     rarer of the two.  A list holds ``chunk`` items at most.
     """
-    r = ratings.join(dictionary.select("item", "iid", "support"), "item").select("user", "iid", "support", F.col("rating").cast("bigint").alias("x"))
+    r = ratings.join(dictionary.select("item", "iid", "support"), "item").select("user", "iid", "support", F.coalesce(F.col("rating").cast("bigint"), F.lit(0)).alias("x"))
     place = F.row_number().over(Window.partitionBy("user").orderBy("support", "iid")) - 1
     last = F.floor((F.count(F.lit(1)).over(Window.partitionBy("user")) - 1) / chunk).cast("int")
     r = r.select("user", "iid", "x", place.alias("place"), last.alias("last")).withColumn("block", F.floor(F.col("place") / chunk).cast("int"))
@@ -104,24 +111,76 @@ def _company(ratings: DataFrame, dictionary: DataFrame, chunk: int, parts: int)
     return own.join(lists, ["user", "b"]).select("part", moved.alias("own"), after("others"), after("ys")).where(F.size("others") > 0)
 
 
-def _encoded_statistics(ratings: DataFrame, dictionary: DataFrame, chunk: int, most: int = 48) -> DataFrame:
+def _pair_sums(step: int):
+    """What sums the lists of a part, item by item, for ``mapInArrow``: rows of ``SUMS``.
+
+    Lists are kept as numbers until the part has ended.  The sums of one item with all others
+    are held at a time, and about ``step`` pairs are made at once.
+    """
+
+    def flat(lists: pa.Array) -> np.ndarray:
+        return lists.flatten().to_numpy(zero_copy_only=False)
+
+    def small(x: np.ndarray) -> np.ndarray:
+        return x.astype(np.promote_types(np.min_scalar_type(x.min()), np.min_scalar_type(x.max())))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, others, ys, held = [], [], [], 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lengths = pc.list_value_length(batch["others"]).to_numpy()
+            stops, each = held + np.cumsum(lengths, dtype=np.int64), pc.list_value_length(batch["own"]).to_numpy()
+            start, i, x = (c.to_numpy(zero_copy_only=False) for c in batch["own"].flatten().flatten())
+            own.append((i, x, np.repeat(stops - lengths, each) + start - 1, np.repeat(stops, each)))
+            others.append(flat(batch["others"]))
+            ys.append(small(flat(batch["ys"])))
+            held = int(stops[-1])
+        if not held:
+            return
+        items, xs, starts, stops = (np.concatenate(c) for c in zip(*own))
+        ids = np.unique(np.concatenate([np.unique(o) for o in others]))
+        others, ys = np.concatenate([np.searchsorted(ids, o).astype(np.int32) for o in others]), np.concatenate(ys)
+        order = np.argsort(items, kind="stable")
+        order = order[stops[order] > starts[order]]
+        sums, rows, ready = np.zeros((6, len(ids)), np.int64), [], 0
+        for entries in np.split(order, np.flatnonzero(np.diff(items[order])) + 1) if len(order) else ():
+            lengths = stops[entries] - starts[entries]
+            steps = np.cumsum(lengths) // max(step, len(ids))
+            for e, n in ((entries[steps == k], lengths[steps == k]) for k in np.unique(steps)):
+                at = np.arange(n.sum()) + np.repeat(starts[e] - np.cumsum(n) + n, n)
+                j, x, y = others[at], np.repeat(xs[e], n), ys[at].astype(np.int64)
+                for total, value in zip(sums, (1, x * y, x, y, x * x, y * y)):
+                    np.add.at(total, j, value)
+            # few pairs are sorted, as looking through all items would cost more
+            met = np.flatnonzero(sums[0]) if lengths.sum() > len(ids) // 16 else np.unique(j)
+            other = met[ids[met] != items[entries[0]]]
+            rows.append((np.full(len(other), items[entries[0]]), ids[other], *sums[:, other]))
+            sums[:, met] = 0
+            ready += len(other)
+            if ready > 100_000:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], names)
+                rows, ready = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], names)
+
+    names = SUMS.replace(" bigint", "").split(", ")
+    return summed
+
+
+def _encoded_statistics(ratings: DataFrame, dictionary: DataFrame, chunk: int, most: int = 48, share: int = 1_000_000) -> DataFrame:
     """Counts and sums per co-rated pair ``i1, i2`` of item ids.
 
     Items are dealt into parts, and a user's list is shuffled once to each part that has
     items of it, instead of with each item or as pairs.  Pairs are made and summed where
-    all lists of a part meet.  Long lists go to every part, so there are ``most`` parts at
-    most: what is shuffled grows with the ratings only, not with the shuffle partitions too.
+    all lists of a part meet, so no pair is shuffled, sorted or spilled.  Long lists go to
+    every part, so there are ``most`` parts at most, or one for each ``share`` ratings if
+    these are more: a part has to fit a task's memory.
     """
-    parts = min(most, int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    total = dictionary.agg(F.sum("support")).first()[0] or 0
+    parts = max(min(most, int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))), -(-total // share))
     lists = _company(ratings, dictionary, chunk, parts).repartitionById(parts, F.col("part"))
-    each = lists.select("part", F.explode("own").alias("own"), "others", "ys").select("part", "own.*", "others", "ys")
-    pairs = each.select("part", "i", "x", "start", "ys", F.posexplode(F.slice("others", F.col("start"), F.lit(chunk))).alias("at", "j"))
-    pairs = pairs.select("part", "i", "x", "j", F.get("ys", F.col("at") + F.col("start") - 1).alias("y")).where("i <> j")
-    x, y = F.col("x"), F.col("y")
-    sums = pairs.groupBy("part", "i", "j").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x * y).alias("sum_xy"),
-        F.sum(x).alias("x"), F.sum(y).alias("y"), F.sum(x * x).alias("xx"), F.sum(y * y).alias("yy"),
-    )
+    sums = lists.select("own", "others", "ys").mapInArrow(_pair_sums(chunk * chunk), SUMS)
     first = lambda a, b: F.when(F.col("i") < F.col("j"), F.col(a)).otherwise(F.col(b))
     return sums.select(
         first("i", "j").alias("i1"), first("j", "i").alias("i2"), "n", "sum_xy",

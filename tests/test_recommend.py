@@ -30,8 +30,8 @@ def test_similarity_fixture(ratings, chunk):
 def test_pairs_are_made_after_the_shuffle(ratings):
     """Lists of items travel, not every pair with its sums."""
     stats = sim._encoded_statistics(ratings, sim.item_dictionary(ratings), 2000)
-    after_pairing = stats._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
-    assert "HashAggregate" in after_pairing and "Exchange" not in after_pairing
+    after_pairing, *before = stats._jdf.queryExecution().executedPlan().toString().split("MapInArrow")
+    assert before and not any(step in after_pairing for step in ("Exchange", "Aggregate", "Sort"))
 
 
 def test_corated_pairs_count(ratings):
@@ -161,3 +161,12 @@ def test_more_shuffle_partitions_ship_no_more_lists(spark, monkeypatch):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     few, many = (lists.selectExpr("sum(size(others))").first()[0] for lists in made)
     assert few == many
+
+
+def test_popular_items_are_summed_in_steps(spark):
+    rows = [(f"u{u}", f"i{i}", (u * i) % 6) for u in range(30) for i in range(5)]
+    got = sim.pair_statistics(spark.createDataFrame(rows, "user string, item string, rating int"), chunk=2).collect()
+    stars = lambda i: [(u * i) % 6 for u in range(30)]
+    want = [(f"i{a}", f"i{b}", 30, sum(x * y for x, y in zip(stars(a), stars(b))), sum(stars(a)), sum(stars(b)),
+             sum(x * x for x in stars(a)), sum(y * y for y in stars(b)), 30, 30) for a in range(5) for b in range(a + 1, 5)]
+    assert bag(got) == bag(want)
