@@ -188,6 +188,24 @@ def _encoded_statistics(ratings: DataFrame, dictionary: DataFrame, chunk: int, m
     )
 
 
+def _at_hand(items: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """A written table with a row per item, sent to every task unless it is long: pairs needn't be shuffled to meet it."""
+    return F.broadcast(items) if items.count() <= most else items
+
+
+def _contenders(pairs: DataFrame, item: str, other: str, score: str, k: int) -> DataFrame:
+    """``pairs`` without most of those that can't be among the ``k`` of highest score of their item.
+
+    Ranking sorts its rows, and all pairs are too many for that.  The others of an item are
+    dealt into groups: ``k`` of them score at least as high as the ``k``-th best group does.
+    """
+    group = F.pmod(F.xxhash64(other), F.lit(2 * k))
+    best = pairs.where(F.col(score).isNotNull()).groupBy(item, group.alias("group")).agg(F.max(score).alias("best"))
+    least = best.groupBy(item).agg(F.get(F.sort_array(F.collect_list("best"), asc=False), F.lit(k - 1)).alias("least")).where("least is not null")
+    least = _at_hand(materialize(least, "least_scores"))
+    return pairs.join(least, item, "left").where(F.col("least").isNull() | (F.col(score) >= F.col("least"))).drop("least")
+
+
 def _named(pairs: DataFrame, dictionary: DataFrame, first: str = "item1", second: str = "item2") -> DataFrame:
     """Pairs ``i1, i2`` with the names of both items and their supports."""
     s1 = dictionary.select(F.col("iid").alias("i1"), F.col("item").alias(first), F.col("support").alias("support1"))
@@ -215,7 +233,8 @@ def nearest_items(ratings: DataFrame, k: int = 10, symmetric: bool = True, ascen
         # one pass over the pairs, each turned both ways
         ways = F.array(F.struct(F.col("i1").alias("a"), F.col("i2").alias("b")), F.struct(F.col("i2").alias("a"), F.col("i1").alias("b")))
         scored = scored.select(F.explode(ways).alias("way"), "n", "corr", "cosine").select(F.col("way.a").alias("i1"), F.col("way.b").alias("i2"), "n", "corr", "cosine")
-    order = F.col("cosine").asc_nulls_last() if ascending else F.col("cosine").desc_nulls_last()
+    scored = _contenders(scored.withColumn("score", -F.col("cosine") if ascending else F.col("cosine")), "i1", "i2", "score", k)
+    order = F.col("score").desc_nulls_last()
     best = scored.withColumn("rank", F.row_number().over(Window.partitionBy("i1").orderBy(order, "i2"))).where(F.col("rank") <= k)
     return _named(best, d, "item", "neighbour").select(
         "item", "rank", "neighbour", "corr", regularized(F.col("corr")).alias("reg_corr"), "cosine", jaccard().alias("jaccard")

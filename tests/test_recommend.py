@@ -163,6 +163,17 @@ def test_more_shuffle_partitions_ship_no_more_lists(spark, monkeypatch):
     assert few == many
 
 
+def test_few_pairs_are_ranked(spark):
+    """All that can be among the best stay, ties included, and rows without score where there are few others."""
+    pairs = spark.range(6_000).selectExpr("id % 2 as item", "id as other", "cast(id * 7919 % 1000 as double) as score")
+    few = spark.createDataFrame([(2, n, None if n else 0.5) for n in range(4)], "item bigint, other bigint, score double")
+    kept = sim._contenders(pairs.unionByName(few), "item", "other", "score", 10).collect()
+    for item in (0, 1):
+        rows = sorted(((-float(n * 7919 % 1000), n) for n in range(item, 6_000, 2)))
+        assert sorted((-r.score, r.other) for r in kept if r.item == item)[:10] == rows[:10]
+    assert len([r for r in kept if r.item == 2]) == 4 and len(kept) < 600
+
+
 def test_popular_items_are_summed_in_steps(spark):
     rows = [(f"u{u}", f"i{i}", (u * i) % 6) for u in range(30) for i in range(5)]
     got = sim.pair_statistics(spark.createDataFrame(rows, "user string, item string, rating int"), chunk=2).collect()
