@@ -330,7 +330,7 @@ def recommend_for_users(ratings: DataFrame, model: DataFrame, k: int = 10, near:
         "item", "neighbour", F.round("cosine", 9).cast("decimal(10,9)").alias("sim")
     )
     nearest = Window.partitionBy("item").orderBy(F.col("sim").desc(), "neighbour")
-    alike = alike.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= near).drop("rank")
+    alike = _contenders(alike, "item", "neighbour", "sim", near).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= near).drop("rank")
     votes = ratings.select("user", "item", "rating").join(alike, "item").groupBy("user", F.col("neighbour").alias("item")).agg(
         F.sum(F.col("rating") * F.col("sim")).cast("double").alias("score")
     )

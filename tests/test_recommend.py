@@ -181,3 +181,11 @@ def test_popular_items_are_summed_in_steps(spark):
     want = [(f"i{a}", f"i{b}", 30, sum(x * y for x, y in zip(stars(a), stars(b))), sum(stars(a)), sum(stars(b)),
              sum(x * x for x in stars(a)), sum(y * y for y in stars(b)), 30, 30) for a in range(5) for b in range(a + 1, 5)]
     assert bag(got) == bag(want)
+
+
+def test_only_contenders_are_ranked_for_users(spark, ratings, monkeypatch):
+    seen, contenders = [], sim._contenders
+    monkeypatch.setattr(sim, "_contenders", lambda *args: seen.append(args[-1]) or contenders(*args))
+    model = sim.similarity_model(sim.pair_statistics(ratings))
+    got = sim.recommend_for_users(ratings, model, near=3).collect()
+    assert [(r.user, r.rank, r.item) for r in got] == [("u4", 1, "b"), ("u4", 2, "c")] and seen == [3]
