@@ -208,6 +208,7 @@ def _contenders(pairs: DataFrame, item: str, other: str, score: str, k: int) ->
 
 def _named(pairs: DataFrame, dictionary: DataFrame, first: str = "item1", second: str = "item2") -> DataFrame:
     """Pairs ``i1, i2`` with the names of both items and their supports."""
+    dictionary = _at_hand(dictionary)
     s1 = dictionary.select(F.col("iid").alias("i1"), F.col("item").alias(first), F.col("support").alias("support1"))
     s2 = dictionary.select(F.col("iid").alias("i2"), F.col("item").alias(second), F.col("support").alias("support2"))
     return pairs.join(s1, "i1").join(s2, "i2")

@@ -189,3 +189,13 @@ def test_only_contenders_are_ranked_for_users(spark, ratings, monkeypatch):
     model = sim.similarity_model(sim.pair_statistics(ratings))
     got = sim.recommend_for_users(ratings, model, near=3).collect()
     assert [(r.user, r.rank, r.item) for r in got] == [("u4", 1, "b"), ("u4", 2, "c")] and seen == [3]
+
+
+def test_pairs_are_not_shuffled_for_names(spark, ratings):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = sim.pair_statistics(ratings)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan.split("MapInArrow")[0]
