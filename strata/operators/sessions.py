funnel_status_by_day: walk all funnels in one pass over the hits

Symptom: funnel_status_by_day read its page views three times and the hits that match a step once more for each step, and shuffled 769 MB for a table of about 34 MB.
Evidence: at 1.01 million page views it read 11,771,907 rows, with 8 sort-merge joins and 29 exchanges, and took 1576 CPU seconds a GB.
Fix: each hour of a session is walked by running minimums over its sorted hits, then its hours are followed in order; days and statuses come from the same rows, so nothing is joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1050 -> 528 s, shuffle 7.98 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 0.30 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 327 -> 241 MB; at 6 GB of input CPU 4788 -> 1551 s, shuffle 47.99 -> 10.14 GB, spill 0.00 -> 0.00 GB, read 21.81 -> 1.79 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1088 -> 445 s, shuffle 7.06 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 0.29 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 294 -> 241 MB.

@@ -5,17 +5,17 @@ A hit carries ``sessionid``, ``t`` (epoch milliseconds), ``pageurl``,
 ``t`` and then by the tie-break columns (NULL first), so a session's order is a
 total order and never depends on how the rows were shuffled.
 
-Nothing here collects a session into an array: a session of one monitoring
+Nothing here collects a session's hits into an array: a session of one monitoring
 robot can hold a large share of all hits.  Summaries are plain aggregates
-(partial aggregation happens before the shuffle), and the funnel walk is a short
-series of join + ``min`` rounds, one per funnel step.
+(partial aggregation happens before the shuffle), and the funnel walk passes once
+over the hits of every hour of a session, then over its hours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import epoch_day, parse_integer, url_host
@@ -74,82 +74,65 @@ def goals_from_table(goals: DataFrame) -> list[Goal]:
     return [(r["goal"], list(r["steps"] or [])) for r in goals.select("goal", "steps").collect()]
 
 
-def _step_matches(goals: Sequence[Goal]) -> Column:
-    """Array of (goal, step) pairs whose prefix the hit's URL matches."""
-    cands = [
-        F.when(F.col("pageurl").startswith(F.lit(step)), F.struct(F.lit(g).alias("goal"), F.lit(j).alias("step")))
-        for g, steps in goals
-        for j, step in enumerate(steps, start=1)
-    ]
-    return F.filter(F.array(*cands), lambda x: x.isNotNull())
+def _step_matches(url: Column, goals: Sequence[Goal]) -> dict[str, list[Column]]:
+    """For every goal, whether ``url`` starts with its step 1, 2 and so on; a goal listed twice takes either URL."""
+    found: dict[str, list[Column]] = {}
+    for goal, steps in goals:
+        known = found.setdefault(goal, [])
+        for j, step in enumerate(steps):
+            match = url.startswith(F.lit(step))
+            known[j:j + 1] = [known[j] | match if j < len(known) else match]
+    return found
 
 
 def matched_steps(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence[str] = TIEBREAK,
-                  chunk: int = 100_000) -> DataFrame:
+                  chunk: int = 3_600_000, unmatched: bool = False) -> DataFrame:
     """Greedy in-order funnel walk: ``(sessionid, goal, matched)`` for sessions with a match.
 
     Step ``j`` is matched by the first hit after the hit that matched step
-    ``j - 1`` whose URL starts with the step.  The walk state of every
-    (session, goal) that matched step 1 is carried through one round per
-    further step: a left join to the hits matching that step, later than the
-    state's position, and a ``min`` over them.  The plan is a linear chain of
-    ``steps`` join + aggregate pairs; no session is collected into an array.
-
-    A session with more than ``chunk`` candidate hits (a robot, a reused id)
-    would make one long task of every round, so its candidates are spread over
-    ``ceil(n / chunk)`` salt buckets and its state row is replicated once per
-    bucket; the ``min`` after the join merges the buckets again.
-    Sessions without any matched step give no row.
+    ``j - 1`` whose URL starts with the step.  The hits are read and sorted
+    once, however many goals and steps there are.
+
+    A session is cut into slices of ``chunk`` milliseconds that are walked side
+    by side, so one with very many hits (a robot, a reused id) is no long task.
+    A slice doesn't know how many steps were matched before it.  It therefore
+    tells for every step how many that must be for the slice to reach the step;
+    then the slices of a session are followed in order.
+
+    Sessions without any matched step give no row.  With ``unmatched``, every
+    session gives a row for every goal, and the time of its first hit as ``starttime``.
+    Hits without a session id are nobody's way through the site and match one step at most.
     """
-    goals = [(g, list(s)) for g, s in goals if len(s) > 0]
-    depth = max((len(s) for _, s in goals), default=0)
-    if depth == 0:
-        return hits.sparkSession.createDataFrame([], "sessionid string, goal string, matched int")
-    cand = (
-        hits.select("sessionid", hit_key(tiebreak).alias("key"), F.explode(_step_matches(goals)).alias("m"))
-        .select("sessionid", F.col("m.goal").alias("goal"), F.col("m.step").alias("step"), "key")
+    order = [*dict.fromkeys([*tiebreak, "pageurl"])]
+    # Hits that tie up to the page match the same steps: once copies are gone, their order doesn't matter.
+    key = hit_key(order[:order.index("pageurl") + 1])
+    hits = hits.select("sessionid", "t", *order).distinct().select("sessionid", F.expr(f"t div {chunk}").alias("slice"), key.alias("at"))
+    before = Window.partitionBy("sessionid", "slice").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+
+    matches = _step_matches(F.col("at.pageurl"), goals)
+    # need[g][j]: the least number of steps matched before the slice with which it reaches step j + 1 of goal g.
+    need = [[F.min(F.when(steps[0], F.lit(0)))] if steps else [] for steps in matches.values()]
+    for j in range(1, max(map(len, matches.values()), default=0)):
+        longer = {g: steps for g, steps in enumerate(matches.values()) if len(steps) > j}
+        hits = hits.withColumns({f"need_{g}_{j}": F.coalesce(need[g][-1].over(before), F.lit(j)) for g in longer})
+        for g, steps in longer.items():
+            need[g].append(F.min(F.when(steps[j], F.col(f"need_{g}_{j}"))))
+    slices = hits.groupBy("sessionid", "slice").agg(F.min("at.t").alias("starttime"), *[
+        F.array(*[F.coalesce(x, F.lit(j)) for j, x in enumerate(steps, start=1)]).cast("array<int>").alias(f"need_{g}")
+        for g, steps in enumerate(need)
+    ])
+    sessions = slices.groupBy("sessionid").agg(
+        F.min("starttime").alias("starttime"),
+        F.sort_array(F.collect_list(F.struct("slice", *[f"need_{g}" for g in range(len(need))]))).alias("slices"),
     )
-    hot = (
-        cand.groupBy("sessionid").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > chunk)
-        .select("sessionid", F.ceil(F.col("n") / F.lit(chunk)).cast("int").alias("nb"))
-    )
-    # Every round reads the candidates; writing them once computes them once.
-    cand = materialize(cand.join(hot, "sessionid", "left").select(
-        "sessionid", "goal", "step", "key",
-        F.pmod(F.xxhash64(F.col("key")), F.coalesce(F.col("nb"), F.lit(1))).cast("int").alias("salt"),
-        F.coalesce(F.col("nb"), F.lit(1)).alias("nb"),
-    ), "funnel_candidates")
-    state = (
-        cand.where(F.col("step") == 1)
-        .groupBy("sessionid", "goal")
-        .agg(F.min("key").alias("pos"), F.max("nb").alias("nb"))
-        .withColumn("matched", F.lit(1))
-    )
-    for j in range(2, depth + 1):
-        c = cand.where(F.col("step") == j).select(
-            F.col("sessionid").alias("c_sid"), F.col("goal").alias("c_goal"), F.col("salt").alias("c_salt"),
-            F.col("key").alias("c_key"),
-        )
-        replicas = state.select("*", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("salt"))
-        cond = (
-            (F.col("sessionid") == F.col("c_sid"))
-            & (F.col("goal") == F.col("c_goal"))
-            & (F.col("salt") == F.col("c_salt"))
-            & (F.col("matched") == j - 1)
-            & (F.col("c_key") > F.col("pos"))
-        )
-        nxt = replicas.join(c, cond, "left").groupBy("sessionid", "goal", "pos", "matched", "nb").agg(
-            F.min("c_key").alias("npos")
-        )
-        state = nxt.select(
-            "sessionid",
-            "goal",
-            F.coalesce(F.col("npos"), F.col("pos")).alias("pos"),
-            F.when(F.col("npos").isNotNull(), F.lit(j)).otherwise(F.col("matched")).alias("matched"),
-            "nb",
-        )
-    return state.select("sessionid", "goal", F.col("matched").cast("int").alias("matched"))
+
+    def walked(g: int) -> Column:
+        matched = F.reduce("slices", F.lit(0), lambda m, s: F.size(F.filter(s[f"need_{g}"], lambda n: n <= m)))
+        return F.when(F.col("sessionid").isNull(), F.least(matched, F.lit(1))).otherwise(matched)
+
+    ways = F.array(*[F.struct(F.lit(goal).alias("goal"), walked(g).alias("matched")) for g, goal in enumerate(matches)])
+    found = sessions.select("sessionid", "starttime", F.inline(ways.cast("array<struct<goal:string,matched:int>>")))
+    return found if unmatched else found.where("matched > 0").drop("starttime")
 
 
 def _status(matched: Column, nsteps: Column) -> Column:
@@ -166,6 +149,13 @@ def _goal_sizes(goals: Sequence[Goal]) -> Column:
     return F.create_map(*[x for g, s in goals for x in (F.lit(g), F.lit(len(s)))])
 
 
+def _every_status(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence[str]) -> DataFrame:
+    """``(sessionid, starttime, goal, flowstatus)`` of every session and goal; hits without a session id have status 0."""
+    matched = F.when(F.col("sessionid").isNotNull(), F.col("matched"))
+    status = _status(matched, F.element_at(_goal_sizes(goals), F.col("goal")))
+    return matched_steps(hits, goals, tiebreak, unmatched=True).select("sessionid", "starttime", "goal", status.alias("flowstatus"))
+
+
 def funnel_status(
     hits: DataFrame, goals: Sequence[Goal], goal: str, sessions: DataFrame | None = None,
     tiebreak: Sequence[str] = TIEBREAK,
@@ -218,22 +208,19 @@ def funnel_step_reach(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence
 def funnel_status_by_day(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence[str] = TIEBREAK) -> DataFrame:
     """Sessions per goal, UTC day of their first hit and status: ``not_entered, entered, completed``.
 
-    Only sessions that matched a step are joined to their day; the others are
-    what is left of the day's total, so no row per session and goal is made.
     Sessions whose start no date can hold are left out.
     """
-    days = hits.groupBy("sessionid").agg(epoch_day(F.min("t")).alias("day")).where("day is not null")
-    names = F.array(*[F.lit(g) for g, _ in goals]).cast("array<string>")
-    totals = days.groupBy("day").agg(F.count(F.lit(1)).alias("total")).withColumn("goal", F.explode(names))
-    status = _status(F.col("matched"), F.element_at(_goal_sizes(goals), F.col("goal")))
-    reached = (
-        matched_steps(hits, goals, tiebreak).join(days, "sessionid").select("goal", "day", status.alias("status"))
+    status = F.col("flowstatus")
+    return (
+        _every_status(hits, goals, tiebreak)
+        .withColumn("day", epoch_day(F.col("starttime")))
+        .where("day is not null")
         .groupBy("goal", "day")
-        .agg(F.count_if(F.col("status") == 1).alias("entered"), F.count_if(F.col("status") == 2).alias("completed"))
-    )
-    entered, completed = F.coalesce("entered", F.lit(0)), F.coalesce("completed", F.lit(0))
-    return totals.join(reached, ["goal", "day"], "left").select(
-        "goal", "day", (F.col("total") - entered - completed).alias("not_entered"), entered.alias("entered"), completed.alias("completed")
+        .agg(
+            F.count_if(status == 0).alias("not_entered"),
+            F.count_if(status == 1).alias("entered"),
+            F.count_if(status == 2).alias("completed"),
+        )
     )
 
 
@@ -245,8 +232,6 @@ def exit_pages(summary: DataFrame, k: int = 20) -> DataFrame:
         .orderBy(F.col("sessions").desc(), F.col("exitpage").asc())
         .limit(k)
     )
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("sessions").desc(), F.col("exitpage").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "exitpage", "sessions")
 

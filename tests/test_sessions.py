@@ -1,5 +1,7 @@
-import pytest
+import random
 
+import pytest
+from pyspark.sql import functions as F
 
 from strata.operators import conversion as conv
 from strata.operators import sessions as ses
@@ -126,6 +128,37 @@ def test_salted_walk_matches_plain_walk(spark, sf001):
     assert bag(plain) == bag(salted)
 
 
+def test_walk_matches_plain_loop(spark):
+    """Many short made-up sessions, walked hit by hit; hits share times, come twice, and some have no page or session."""
+    rng, urls = random.Random(5), ["/a", "/b", "/c", "/ab", "/x", None]
+    rows = [(f"h{i}", rng.choice([*"pqrstuvw", None]), None, rng.choice(urls), None, rng.randint(-9, 9)) for i in range(60)]
+    goals = [("abc", ["/a", "/b", "/c"]), ("aba", ["/a", "/b", "/a", "/x"]), ("aa", ["/a", "/a"]), ("none", [])]
+    want = []
+    for session in {r[1] for r in rows}:
+        ordered = sorted((t, url or "", i) for i, s, _, url, _, t in rows if s == session)
+        for goal, steps in goals:
+            n = 0
+            for _, url, _ in ordered:
+                n += n < len(steps) and url.startswith(steps[n])
+            want.append((session, goal, n if session else min(n, 1)))
+    df = spark.createDataFrame(rows + rows[:20], "hit_id string, sessionid string, userid string, pageurl string, referrer string, t long")
+    for chunk in (1, 4, 1000):
+        assert bag(ses.matched_steps(df, goals, chunk=chunk).collect()) == bag(x for x in want if x[2])
+        every = ses.matched_steps(df, goals, chunk=chunk, unmatched=True)
+        assert bag(every.drop("starttime").collect()) == bag(want)
+
+
+def test_days_of_funnels_read_hits_once(spark, sf001):
+    plan = web.funnel_status_by_day(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_funnels_without_session_id_or_goals(spark, hits):
+    lost = hits.withColumn("sessionid", F.lit(None).cast("string"))
+    assert bag(ses.funnel_status_by_day(lost, GOALS[:1]).drop("day").collect()) == [("buy", 1, 0, 0)]
+    assert ses.funnel_status_by_day(hits, []).collect() == ses.matched_steps(hits, []).collect() == []
+
+
 def test_status_by_day(spark, hits):
     late = spark.createDataFrame([("n1", "s9", "u9", "/cart", None, 86_399_999), ("n2", "s9", "u9", "/pay", None, 86_400_001),
                                   ("n3", "s10", "u9", "/pay", None, 86_400_000)], hits.schema)
