funnel_status_all: take every session from the funnel walk itself

Symptom: funnel_status_all read the page views a second time to list all sessions, and joined every session and goal to the result of the walk.
Evidence: before the walk became one pass, it read 10,761,907 rows for 1.01 million page views, shuffled 788 MB and took 2053 CPU seconds a GB; the one-pass walk alone left the second scan and the join.
Fix: the walk already meets every session, so it also gives those that matched no step; only sessions chosen by the caller are still joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1098 -> 415 s, shuffle 8.20 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 0.30 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 327 -> 241 MB; at 6 GB of input CPU 4097 -> 1394 s, shuffle 49.28 -> 10.08 GB, spill 0.00 -> 0.00 GB, read 21.32 -> 1.79 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 903 -> 401 s, shuffle 7.27 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 0.29 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 294 -> 241 MB.

@@ -179,7 +179,7 @@ def funnel_status_all(
 ) -> DataFrame:
     """Status of every session against every goal (goals without steps give 0)."""
     if sessions is None:
-        sessions = hits.select("sessionid").distinct()
+        return _every_status(hits, goals, tiebreak).drop("starttime")
     names = [g for g, _ in goals]
     grid = sessions.select("sessionid", F.explode(F.array(*[F.lit(g) for g in names]).cast("array<string>")).alias("goal"))
     m = matched_steps(hits, goals, tiebreak)

@@ -148,8 +148,9 @@ def test_walk_matches_plain_loop(spark):
         assert bag(every.drop("starttime").collect()) == bag(want)
 
 
-def test_days_of_funnels_read_hits_once(spark, sf001):
-    plan = web.funnel_status_by_day(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("name", ["funnel_status_by_day", "funnel_status_all"])
+def test_funnels_of_all_sessions_read_hits_once(spark, sf001, name):
+    plan = getattr(web, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
@@ -159,6 +160,14 @@ def test_funnels_without_session_id_or_goals(spark, hits):
     assert ses.funnel_status_by_day(hits, []).collect() == ses.matched_steps(hits, []).collect() == []
 
 
+def test_status_of_chosen_sessions(spark, hits):
+    chosen = spark.createDataFrame([("s1",), ("s1",), ("unseen",), (None,)], "sessionid string")
+    got = ses.funnel_status_all(hits, GOALS[:1], chosen).collect()
+    assert bag(got) == bag([("s1", "buy", 2), ("s1", "buy", 2), ("unseen", "buy", 0), (None, "buy", 0)])
+    lost = ses.funnel_status_all(hits.withColumn("sessionid", F.lit(None).cast("string")), GOALS[:1])
+    assert bag(lost.collect()) == bag([(None, "buy", 0)])
+
+
 def test_status_by_day(spark, hits):
     late = spark.createDataFrame([("n1", "s9", "u9", "/cart", None, 86_399_999), ("n2", "s9", "u9", "/pay", None, 86_400_001),
                                   ("n3", "s10", "u9", "/pay", None, 86_400_000)], hits.schema)
