funnel_step_reach: leave out hits that match no step before the shuffle

Symptom: funnel_step_reach read the page views twice and the matching hits again for every step, and shuffled hits that no funnel asks for.
Evidence: before the walk became one pass, it read 9,751,907 rows for 1.01 million page views, shuffled 756 MB and took 1449 CPU seconds a GB; the first shuffle held 1,007,264 hits, though only 613,565 match a step.
Fix: where only sessions with a matched step are wanted, hits that match none are filtered out at the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 380 s, shuffle 7.85 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 0.30 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 327 -> 191 MB; at 6 GB of input CPU 3599 -> 1180 s, shuffle 47.20 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 20.84 -> 1.79 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 503 -> 386 MB; with hot keys, at 1 GB of input CPU 814 -> 396 s, shuffle 6.93 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 0.29 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 294 -> 156 MB.

@@ -14,6 +14,8 @@ over the hits of every hour of a session, then over its hours.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,10 +101,14 @@ def matched_steps(hits: DataFrame, goals: Sequence[Goal], tiebreak: Sequence[str
     tells for every step how many that must be for the slice to reach the step;
     then the slices of a session are followed in order.
 
-    Sessions without any matched step give no row.  With ``unmatched``, every
+    Sessions without any matched step give no row, and hits that match no step
+    are left out before anything is shuffled.  With ``unmatched``, every
     session gives a row for every goal, and the time of its first hit as ``starttime``.
     Hits without a session id are nobody's way through the site and match one step at most.
     """
+    if not unmatched:
+        steps = [step for known in _step_matches(F.col("pageurl"), goals).values() for step in known]
+        hits = hits.where(reduce(or_, steps, F.lit(False)))
     order = [*dict.fromkeys([*tiebreak, "pageurl"])]
     # Hits that tie up to the page match the same steps: once copies are gone, their order doesn't matter.
     key = hit_key(order[:order.index("pageurl") + 1])

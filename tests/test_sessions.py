@@ -160,6 +160,16 @@ def test_funnels_without_session_id_or_goals(spark, hits):
     assert ses.funnel_status_by_day(hits, []).collect() == ses.matched_steps(hits, []).collect() == []
 
 
+def test_step_reach_reads_matching_hits_once(spark, sf001):
+    plan = web.funnel_step_reach(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "StringStartsWith(pageurl,/basket)" in plan
+
+
+def test_goal_listed_twice_takes_either_step(hits):
+    got = ses.matched_steps(hits, [("buy", ["/home"]), ("buy", ["/cart", "/pay"])]).collect()
+    assert bag(got) == bag([("s1", "buy", 2), ("s2", "buy", 1), ("s3", "buy", 1), ("s4", "buy", 1), ("s5", "buy", 2)])
+
+
 def test_status_of_chosen_sessions(spark, hits):
     chosen = spark.createDataFrame([("s1",), ("s1",), ("unseen",), (None,)], "sessionid string")
     got = ses.funnel_status_all(hits, GOALS[:1], chosen).collect()
